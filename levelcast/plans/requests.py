@@ -340,3 +340,30 @@ def request_template(spark: SparkSession, base: str, bundle_id: str = "v1",
         cols.append(c.alias(f))
     return spark.range(n).select(*cols)
 
+
+
+def apply_request_edits(spark: SparkSession, base: str) -> DataFrame:
+    """The request table after the edit table's winning edits."""
+    from levelcast.operators.edits import apply_edits
+    return apply_edits(read_requests(spark, base), read_table(spark, base, "request_edits"))
+
+
+def edit_and_score_requests(spark: SparkSession, base: str, bundle_id: str = "v1",
+                            run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Apply the edits, then score the edited requests as score_requests."""
+    bundle = load_bundle(spark, base, bundle_id)
+    edited = apply_request_edits(spark, base)
+    return scored_output(scored_frame(edited, bundle, run_date), bundle)
+
+
+def edit_and_score_requests_job(spark: SparkSession, base: str, out: str,
+                                bundle_id: str = "v1",
+                                run_date: str = DEFAULT_RUN_DATE) -> dict:
+    """Write the edited request table, then score it from that table (which
+    also cuts the lineage of the edit join)."""
+    bundle = load_bundle(spark, base, bundle_id)
+    apply_request_edits(spark, base).write.mode("overwrite").parquet(f"{out}/edited")
+    edited = spark.read.parquet(f"{out}/edited")
+    scored_output(scored_frame(edited, bundle, run_date), bundle) \
+        .write.mode("overwrite").parquet(f"{out}/scored")
+    return {"edited": f"{out}/edited", "scored": f"{out}/scored"}
