@@ -12,6 +12,8 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ from levelcast.sources.bundles import Bundle, BundleError, Node
 PROBA = "_proba"
 POSITION = "_position"
 
+# Ensembles up to this many nodes are compiled into expressions; larger ones
+# (fitted forests) would exceed the JVM's 64 KB method limit in generated
+# code, so they are evaluated by a vectorised NumPy traversal over Arrow
+# batches instead.
+EXPRESSION_NODE_LIMIT = 400
+
 
 def tree_expression(nodes: dict[int, Node], split_rule: str,
                     feature: callable, root: int = 0) -> Column:
@@ -46,14 +54,31 @@ def tree_expression(nodes: dict[int, Node], split_rule: str,
     return build(root, 0)
 
 
+def node_count(bundle: Bundle) -> int:
+    return sum(len(nodes) for nodes in bundle.trees.values())
+
+
 def with_probabilities(df: DataFrame, bundle: Bundle, feature: callable,
                        out: str = PROBA) -> DataFrame:
     """Add ``out``: one probability per class, in class_ids order.
 
-    ``feature(name)`` returns the model input column for a feature name. The
-    work is split over three projections (leaf arrays, class margins,
-    probabilities) so that no tree is evaluated twice.
+    ``feature(name)`` returns the model input column for a feature name.
+    Small ensembles are compiled into expressions; large ones go through
+    :func:`vectorised_scorer`.
     """
+    if node_count(bundle) > EXPRESSION_NODE_LIMIT:
+        used = sorted({n.feature for nodes in bundle.trees.values() for n in nodes.values()
+                       if n.leaf is None and n.feature is not None})
+        scorer = vectorised_scorer(bundle, used)
+        return df.withColumn(out, scorer(*[feature(f).cast("double") for f in used]))
+    return compiled_probabilities(df, bundle, feature, out)
+
+
+def compiled_probabilities(df: DataFrame, bundle: Bundle, feature: callable,
+                           out: str = PROBA) -> DataFrame:
+    """The ensemble as column expressions, split over three projections
+    (leaf arrays, class margins, probabilities) so that no tree is evaluated
+    twice."""
     k = len(bundle.class_ids)
     tree_ids = sorted(bundle.trees)
     leaf_cols = {f"_leaf_{t}": tree_expression(bundle.trees[t], bundle.split_rule, feature)
@@ -76,6 +101,89 @@ def with_probabilities(df: DataFrame, bundle: Bundle, feature: callable,
     return df.withColumn(out, proba).drop(*margins)
 
 
+def _dense_trees(bundle: Bundle, used: list[str]) -> list[dict]:
+    """Each tree as dense NumPy arrays indexed by position (root first)."""
+    index = {f: i for i, f in enumerate(used)}
+    out = []
+    for t in sorted(bundle.trees):
+        nodes = bundle.trees[t]
+        ids = [0] + sorted(n for n in nodes if n != 0)
+        pos = {n: i for i, n in enumerate(ids)}
+        k = len(bundle.class_ids)
+        feat = np.full(len(ids), -1, dtype=np.int64)
+        thr = np.full(len(ids), np.nan)
+        left = np.arange(len(ids))
+        right = np.arange(len(ids))
+        miss = np.zeros(len(ids), dtype=bool)
+        leaf = np.zeros((len(ids), k))
+        for n, i in pos.items():
+            node = nodes[n]
+            if node.leaf is not None:
+                leaf[i] = node.leaf
+            else:
+                feat[i] = index[node.feature]
+                thr[i] = np.nan if node.threshold is None else node.threshold
+                left[i], right[i] = pos[node.left], pos[node.right]
+                miss[i] = node.missing_left
+        out.append({"feat": feat, "thr": thr, "left": left, "right": right,
+                    "miss": miss, "leaf": leaf})
+    return out
+
+
+def _depth(tree: dict) -> int:
+    depth, frontier = 0, [0]
+    while True:
+        nxt = [c for i in frontier if tree["feat"][i] >= 0
+               for c in (tree["left"][i], tree["right"][i])]
+        if not nxt:
+            return depth
+        depth, frontier = depth + 1, nxt
+
+
+def vectorised_scorer(bundle: Bundle, used: list[str]):
+    """A pandas UDF (Arrow batches) returning the probability array.
+
+    Every row of a batch walks all trees together: one NumPy step per tree
+    level. NULL inputs arrive as NaN and take the missing side; a NaN
+    threshold sends the row right, as in the compiled form.
+    """
+    dense = _dense_trees(bundle, used)
+    depths = [_depth(t) for t in dense]
+    less_equal = bundle.split_rule == "le"
+    softmax = bundle.combine == "softmax"
+    if bundle.combine not in ("softmax", "mean"):
+        raise BundleError(f"unknown combine rule {bundle.combine!r}")
+
+    @F.pandas_udf("array<double>")
+    def score_batch(*cols: pd.Series) -> pd.Series:
+        x = np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in cols]) \
+            if cols else np.zeros((0, 0))
+        n = x.shape[0] if cols else 0
+        rows = np.arange(n)
+        margins = np.zeros((n, len(bundle.class_ids)))
+        for tree, depth in zip(dense, depths):
+            node = np.zeros(n, dtype=np.int64)
+            for _ in range(depth):
+                f = tree["feat"][node]
+                split = f >= 0
+                v = x[rows, np.where(split, f, 0)] if cols else np.zeros(n)
+                t = tree["thr"][node]
+                with np.errstate(invalid="ignore"):
+                    cmp = v <= t if less_equal else v < t
+                go_left = np.where(np.isnan(v), tree["miss"][node], cmp)
+                nxt = np.where(go_left, tree["left"][node], tree["right"][node])
+                node = np.where(split, nxt, node)
+            margins += tree["leaf"][node]
+        if softmax:
+            e = np.exp(margins - margins.max(axis=1, keepdims=True))
+            p = e / e.sum(axis=1, keepdims=True)
+        else:
+            p = margins / margins.sum(axis=1, keepdims=True)
+        return pd.Series(list(p))
+
+    return score_batch
+
+
 def argmax_position(proba: Column | str = PROBA) -> Column:
     """1-based position of the largest probability; the earliest wins ties."""
     p = F.col(proba) if isinstance(proba, str) else proba
