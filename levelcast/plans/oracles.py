@@ -224,3 +224,96 @@ def backtest_sql(bundle: str = "v1", cutoff: str = "2023-12-31") -> str:
             + render("tree_walk", bundle=bundle)
             + "\nSELECT h.price_level AS actual, s.prediksi, count(*)::BIGINT AS rows"
               " FROM scored s JOIN hrows h USING (request_id) GROUP BY ALL")
+
+
+TOP_IMPORTANCE_SQL = """
+SELECT bundle_id, rank::INTEGER AS rank, feature AS Fitur, importance AS Importance FROM (
+  SELECT *, row_number() OVER (PARTITION BY bundle_id ORDER BY importance DESC, position) AS rank
+  FROM (SELECT DISTINCT * FROM bundle_features) WHERE importance IS NOT NULL)
+WHERE rank <= 12"""
+
+DECODED_LABELS_SQL = """
+SELECT m.bundle_id, m.position::INTEGER AS position, m.class_id::INTEGER AS class_id, v.value AS label
+FROM (SELECT bundle_id, generate_subscripts(class_ids, 1) AS position, unnest(class_ids) AS class_id
+      FROM (SELECT DISTINCT bundle_id, class_ids FROM bundle_models)) m
+LEFT JOIN (SELECT DISTINCT bundle_id, value, code FROM bundle_vocab WHERE field = 'price_level') v
+  ON v.bundle_id = m.bundle_id AND v.code = m.class_id"""
+
+BUNDLE_SUMMARY_SQL = """
+SELECT m.bundle_id, coalesce(m.task_type, 'classification') AS task,
+  coalesce(m.target, 'price_level') AS target,
+  coalesce(c.classes, []::VARCHAR[]) AS classes,
+  coalesce(f.n_features, 0)::INTEGER AS n_features,
+  coalesce(f.features, []::VARCHAR[]) AS features
+FROM bundle_models m
+LEFT JOIN (SELECT bundle_id, list(value ORDER BY code) AS classes
+           FROM (SELECT DISTINCT * FROM bundle_vocab) WHERE field = 'price_level'
+           GROUP BY ALL) c USING (bundle_id)
+LEFT JOIN (SELECT bundle_id, count(*) AS n_features, list(feature ORDER BY position) AS features
+           FROM (SELECT DISTINCT * FROM bundle_features) GROUP BY ALL) f USING (bundle_id)"""
+
+DEDUPED_REQUESTS_SQL = "SELECT DISTINCT * FROM score_requests"
+
+REQUEST_DATES_SQL = """
+SELECT DISTINCT tanggal, month(tanggal)::INTEGER AS month, weekofyear(tanggal)::INTEGER AS week,
+  day(tanggal)::INTEGER AS day, (isodow(tanggal) - 1)::INTEGER AS day_of_week
+FROM score_requests WHERE tanggal IS NOT NULL"""
+
+NEGATIVE_PRICES_SQL = """
+SELECT request_id, col AS "column" FROM (
+  SELECT DISTINCT request_id, mode, harga_lag_1, harga_lag_7, harga_lag_30 FROM score_requests)
+UNPIVOT (v FOR col IN (harga_lag_1, harga_lag_7, harga_lag_30))
+WHERE v < 0 AND (col = 'harga_lag_1' OR mode <> 'standard')"""
+
+
+def request_defaults_sql(bundle: str = "v1", run_date: str = "2024-03-15") -> str:
+    """fill_request_defaults."""
+    return _scored(bundle, run_date, None, """
+SELECT r.request_id, coalesce(r.komoditas, d.dk) AS komoditas,
+  coalesce(r.provinsi, d.dp) AS provinsi, coalesce(r.tanggal, DATE '""" + run_date + """') AS tanggal
+FROM req r, dflt d""")
+
+
+def imputed_means_sql(bundle: str = "v1") -> str:
+    """impute_feature_means: NULL numeric inputs take scaler means."""
+    return _scored(bundle, "2024-03-15", None, """
+SELECT * FROM (
+  SELECT r.request_id, u.feature, coalesce(u.raw, s.mean) AS v
+  FROM (SELECT DISTINCT * FROM score_requests) r0
+  JOIN (SELECT * FROM (SELECT DISTINCT request_id, harga_lag_1, harga_lag_7, harga_lag_30,
+          kurs_usdidr, kurs_myrusd, kurs_sgdusd, kurs_thbusd, google_trend, global_crude_oil,
+          global_natural_gas, global_coal, global_palm_oil, global_sugar, global_wheat
+          FROM score_requests)
+        UNPIVOT INCLUDE NULLS (raw FOR feature IN (COLUMNS(* EXCLUDE (request_id))))) u
+    ON u.request_id = r0.request_id
+  JOIN sc s USING (feature)
+  JOIN (SELECT DISTINCT request_id FROM score_requests) r ON r.request_id = r0.request_id)
+PIVOT (first(v) FOR feature IN ('harga_lag_1', 'harga_lag_7', 'harga_lag_30', 'kurs_usdidr',
+  'kurs_myrusd', 'kurs_sgdusd', 'kurs_thbusd', 'google_trend', 'global_crude_oil',
+  'global_natural_gas', 'global_coal', 'global_palm_oil', 'global_sugar', 'global_wheat'))""")
+
+
+def estimated_lags_sql(bundle: str = "v1") -> str:
+    """estimate_standard_lags."""
+    return _scored(bundle, "2024-03-15", "standard",
+                   "SELECT request_id, harga_lag_1, harga_lag_7, harga_lag_30 FROM x")
+
+
+def standardized_features_sql(bundle: str = "v2") -> str:
+    """standardize_features: advanced requests, imputed, then z-scores."""
+    return _scored(bundle, "2024-03-15", "advanced", """
+SELECT * FROM (SELECT request_id, feature, (v - mean) / scale AS z FROM filled)
+PIVOT (first(z) FOR feature IN ('harga_lag_1', 'harga_lag_7', 'harga_lag_30', 'kurs_usdidr',
+  'kurs_myrusd', 'kurs_sgdusd', 'kurs_thbusd', 'google_trend', 'global_crude_oil',
+  'global_natural_gas', 'global_coal', 'global_palm_oil', 'global_sugar', 'global_wheat'))""")
+
+
+def unknown_request_names_sql(bundle: str = "v1") -> str:
+    """reject_unknown_categories: raw value and the first 12 valid values."""
+    return _scored(bundle, "2024-03-15", None, """
+SELECT n.request_id, f.field, CASE f.field WHEN 'komoditas' THEN coalesce(n.komoditas, d.dk)
+                                          ELSE coalesce(n.provinsi, d.dp) END AS value,
+  (SELECT list(value ORDER BY code)[1:12] FROM voc WHERE voc.field = f.field) AS examples
+FROM norm n, dflt d, (VALUES ('komoditas'), ('provinsi')) f(field)
+WHERE (f.field = 'komoditas' AND n.k_n NOT IN (SELECT value FROM voc WHERE field = 'komoditas'))
+   OR (f.field = 'provinsi' AND n.p_n NOT IN (SELECT value FROM voc WHERE field = 'provinsi'))""")

@@ -23,7 +23,7 @@ import datetime
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -370,3 +370,27 @@ def write_bundle(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -
         df = tables[name]
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[name].fields]
         df.select(*cols).coalesce(1).write.mode("overwrite").parquet(table_path(path, name))
+
+
+def top_feature_importance(spark: SparkSession, base: str, n: int = 12) -> DataFrame:
+    """The ``n`` most important inputs per bundle, largest first, ties by
+    position, numbered from 1; a bundle without importances has no rows."""
+    feats = read_table(spark, base, "bundle_features").distinct().filter(
+        F.col("importance").isNotNull())
+    w = Window.partitionBy("bundle_id").orderBy(F.desc("importance"), F.asc("position"))
+    return (feats.withColumn("rank", F.row_number().over(w).cast("int"))
+            .filter(F.col("rank") <= n)
+            .select("bundle_id", "rank", F.col("feature").alias("Fitur"),
+                    F.col("importance").alias("Importance")))
+
+
+def decode_labels(spark: SparkSession, base: str) -> DataFrame:
+    """Per bundle and 1-based probability position: class id and label."""
+    models = read_table(spark, base, "bundle_models").select("bundle_id", "class_ids").distinct()
+    labels = (read_table(spark, base, "bundle_vocab").distinct()
+              .filter(F.col("field") == schema.LEVEL_FIELD)
+              .select("bundle_id", F.col("code").alias("class_id"), F.col("value").alias("label")))
+    return (models.select("bundle_id", F.posexplode("class_ids").alias("pos", "class_id"))
+            .join(labels, ["bundle_id", "class_id"], "left")
+            .select("bundle_id", (F.col("pos") + 1).cast("int").alias("position"),
+                    "class_id", "label"))

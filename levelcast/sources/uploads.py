@@ -57,10 +57,15 @@ def headers(lines: DataFrame) -> DataFrame:
 
 def field_map(header: Column, values: Column) -> Column:
     """header name -> field text; null tokens and missing trailing fields are
-    NULL."""
-    idx = F.sequence(F.lit(1), F.size(header))
-    vals = F.transform(idx, lambda i: null_token(F.try_element_at(values, i)))
-    return F.map_from_arrays(header, vals)
+    NULL, fields beyond the header are dropped.
+
+    ``values`` should be a column reference: the lambda only sees array
+    elements, so the split is never re-evaluated per field.
+    """
+    mapped = F.transform(values, null_token)
+    missing = F.greatest(F.size(header) - F.size(values), F.lit(0))
+    padded = F.concat(mapped, F.array_repeat(F.lit(None).cast("string"), missing))
+    return F.map_from_arrays(header, F.slice(padded, 1, F.size(header)))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -74,8 +79,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     h = headers(lines).filter(~F.col("duplicate_header"))
     data = lines.filter(F.col("line_no") > 0)
     return (data.join(h, "upload_id")
+            .select("upload_id", "line_no", "header", "date_column",
+                    split_fields(F.col("line")).alias("_values"))
             .select("upload_id", "line_no",
-                    field_map(F.col("header"), split_fields(F.col("line"))).alias("fields"),
+                    field_map(F.col("header"), F.col("_values")).alias("fields"),
                     "header", "date_column"))
 
 

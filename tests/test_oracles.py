@@ -83,3 +83,37 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name, query, sql, key):
 def test_broken_bundle_fails_scoring(spark, odd):
     with pytest.raises(bundles.BundleError, match="missing_child_node"):
         requests.predict_probabilities(spark, odd)
+
+
+MORE_CASES = [
+    ("describe_bundles", bundles.describe_bundles, oracles.BUNDLE_SUMMARY_SQL, ["bundle_id"]),
+    ("top_feature_importance", bundles.top_feature_importance, oracles.TOP_IMPORTANCE_SQL,
+     ["bundle_id", "rank"]),
+    ("decode_labels", bundles.decode_labels, oracles.DECODED_LABELS_SQL, ["bundle_id", "position"]),
+    ("dedupe_requests", requests.dedupe_requests_query, oracles.DEDUPED_REQUESTS_SQL,
+     ["request_id"]),
+    ("calendar_features", requests.calendar_features, oracles.REQUEST_DATES_SQL, ["tanggal"]),
+    ("reject_negative_prices", requests.reject_negative_prices, oracles.NEGATIVE_PRICES_SQL,
+     ["request_id", "column"]),
+    ("fill_request_defaults", requests.fill_request_defaults, oracles.request_defaults_sql(),
+     ["request_id"]),
+    ("impute_feature_means", requests.impute_feature_means, oracles.imputed_means_sql(),
+     ["request_id"]),
+    ("estimate_standard_lags", requests.estimate_standard_lags, oracles.estimated_lags_sql(),
+     ["request_id"]),
+    ("standardize_features", requests.standardize_features, oracles.standardized_features_sql(),
+     ["request_id"]),
+    ("reject_unknown_categories", requests.reject_unknown_categories,
+     oracles.unknown_request_names_sql(), ["request_id", "field"]),
+]
+
+
+@pytest.mark.parametrize("name,query,sql,key", MORE_CASES, ids=[c[0] for c in MORE_CASES])
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_bundle_and_request_helpers(spark, request, folder, name, query, sql, key):
+    base = request.getfixturevalue(folder)
+    if folder == "odd" and name == "standardize_features":
+        with pytest.raises(bundles.BundleError):
+            query(spark, base)
+        return
+    assert_rows_match(query(spark, base), duck(base), sql, key)
