@@ -21,9 +21,11 @@ def render(name: str, **params) -> str:
     return Template(_text(name)).safe_substitute(**params)
 
 
-def _scored(bundle: str, run_date: str, mode: str | None, tail: str) -> str:
+def _scored(bundle: str, run_date: str, mode: str | None, tail: str,
+            requests: str = "score_requests") -> str:
     mode_filter = "true" if mode is None else f"mode = '{mode}'"
-    return (render("prepared_requests", bundle=bundle, run_date=run_date, mode_filter=mode_filter)
+    return (render("prepared_requests", bundle=bundle, run_date=run_date, mode_filter=mode_filter,
+                   requests=requests)
             + "\n" + render("tree_walk", bundle=bundle) + "\n" + tail)
 
 
@@ -317,3 +319,96 @@ SELECT n.request_id, f.field, CASE f.field WHEN 'komoditas' THEN coalesce(n.komo
 FROM norm n, dflt d, (VALUES ('komoditas'), ('provinsi')) f(field)
 WHERE (f.field = 'komoditas' AND n.k_n NOT IN (SELECT value FROM voc WHERE field = 'komoditas'))
    OR (f.field = 'provinsi' AND n.p_n NOT IN (SELECT value FROM voc WHERE field = 'provinsi'))""")
+
+
+def _uploads(bundle: str, tail: str) -> str:
+    return render("upload_lines", bundle=bundle) + "\nunused AS (SELECT 1)\n" + tail
+
+
+PARSED_UPLOADS_SQL = _uploads("v1", """
+SELECT upload_id, line_no, MAP(header, vals) AS fields FROM ok_lines""")
+
+UPLOAD_DATES_SQL = _uploads("v1", """
+SELECT upload_id, line_no, date_column,
+  CASE WHEN regexp_matches(vals[list_position(header, date_column)],
+                           '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$')
+       THEN TRY_CAST(vals[list_position(header, date_column)][1:10] AS DATE) END AS tanggal
+FROM ok_lines WHERE date_column IS NOT NULL""")
+
+
+def upload_numbers_sql(bundle: str = "v1") -> str:
+    """coerce_upload_numbers: infinities are flagged and NULL."""
+    return _uploads(bundle, """
+SELECT upload_id, line_no, feature, CASE WHEN is_infinite THEN NULL ELSE value END AS value,
+  is_infinite
+FROM numbers WHERE present""")
+
+
+def rejected_uploads_sql(bundle: str = "v1") -> str:
+    """reject_bad_uploads."""
+    return _uploads(bundle, "SELECT upload_id, reason FROM verdicts WHERE reason IS NOT NULL")
+
+
+def upload_features_sql(bundle: str = "v1") -> str:
+    """prepare_upload_features (the v1 feature order)."""
+    return _uploads(bundle, """
+SELECT * FROM (
+  SELECT c.*, z.feature, z.z FROM calendar c JOIN zs z USING (upload_id, line_no))
+PIVOT (first(z) FOR feature IN ('harga_lag_1', 'harga_lag_7', 'harga_lag_30', 'kurs_usdidr',
+  'kurs_myrusd', 'kurs_sgdusd', 'kurs_thbusd', 'google_trend', 'global_crude_oil',
+  'global_natural_gas', 'global_coal', 'global_palm_oil', 'global_sugar', 'global_wheat'))""")
+
+
+def upload_scores_sql(bundle: str = "v1") -> str:
+    """score_uploads: accepted lines through the tree walk, no imputation."""
+    return _uploads(bundle, """
+valid AS (
+  SELECT upload_id, line_no, CAST(upload_id AS VARCHAR) || '|' || CAST(line_no AS VARCHAR) AS request_id,
+    NULL::DATE AS t_used, NULL AS k_n, NULL AS p_n
+  FROM calendar),
+inputs AS (
+  SELECT CAST(upload_id AS VARCHAR) || '|' || CAST(line_no AS VARCHAR) AS request_id, feature, z FROM zs
+  UNION ALL
+  SELECT CAST(upload_id AS VARCHAR) || '|' || CAST(line_no AS VARCHAR), f, v
+  FROM calendar
+  UNPIVOT INCLUDE NULLS (v FOR f IN (komoditas, provinsi, month, week, day, day_of_week))),
+""").replace("\nunused AS (SELECT 1)\n", "\n") + render("tree_walk", bundle=bundle) + """
+SELECT v.upload_id, v.line_no, s.prediksi, s.proba_Rendah, s.proba_Sedang, s.proba_Tinggi
+FROM scored s JOIN valid v USING (request_id)"""
+
+
+EDITED_REQUESTS_SQL = """
+SELECT coalesce(r.request_id, w.request_id) AS request_id,
+  CASE WHEN w.op = 'upsert' THEN coalesce(r.submitted_at, w.edited_at) ELSE r.submitted_at END
+    AS submitted_at,
+  CASE WHEN w.op = 'upsert' THEN w.mode ELSE r.mode END AS mode,
+  CASE WHEN w.op = 'upsert' THEN w.komoditas ELSE r.komoditas END AS komoditas,
+  CASE WHEN w.op = 'upsert' THEN w.provinsi ELSE r.provinsi END AS provinsi,
+  CASE WHEN w.op = 'upsert' THEN w.tanggal ELSE r.tanggal END AS tanggal,
+  CASE WHEN w.op = 'upsert' THEN w.harga_lag_1 ELSE r.harga_lag_1 END AS harga_lag_1,
+  CASE WHEN w.op = 'upsert' THEN w.harga_lag_7 ELSE r.harga_lag_7 END AS harga_lag_7,
+  CASE WHEN w.op = 'upsert' THEN w.harga_lag_30 ELSE r.harga_lag_30 END AS harga_lag_30,
+  CASE WHEN w.op = 'upsert' THEN w.kurs_usdidr ELSE r.kurs_usdidr END AS kurs_usdidr,
+  CASE WHEN w.op = 'upsert' THEN w.kurs_myrusd ELSE r.kurs_myrusd END AS kurs_myrusd,
+  CASE WHEN w.op = 'upsert' THEN w.kurs_sgdusd ELSE r.kurs_sgdusd END AS kurs_sgdusd,
+  CASE WHEN w.op = 'upsert' THEN w.kurs_thbusd ELSE r.kurs_thbusd END AS kurs_thbusd,
+  CASE WHEN w.op = 'upsert' THEN w.google_trend ELSE r.google_trend END AS google_trend,
+  CASE WHEN w.op = 'upsert' THEN w.global_crude_oil ELSE r.global_crude_oil END AS global_crude_oil,
+  CASE WHEN w.op = 'upsert' THEN w.global_natural_gas ELSE r.global_natural_gas END AS global_natural_gas,
+  CASE WHEN w.op = 'upsert' THEN w.global_coal ELSE r.global_coal END AS global_coal,
+  CASE WHEN w.op = 'upsert' THEN w.global_palm_oil ELSE r.global_palm_oil END AS global_palm_oil,
+  CASE WHEN w.op = 'upsert' THEN w.global_sugar ELSE r.global_sugar END AS global_sugar,
+  CASE WHEN w.op = 'upsert' THEN w.global_wheat ELSE r.global_wheat END AS global_wheat
+FROM (SELECT DISTINCT * FROM score_requests) r
+FULL OUTER JOIN (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+                                              ORDER BY edited_at DESC, edit_id DESC) AS rn
+                 FROM request_edits) WHERE rn = 1) w
+  ON w.request_id = r.request_id
+WHERE w.op IS NULL OR w.op = 'upsert'"""
+
+
+def edited_scores_sql(bundle: str = "v1", run_date: str = "2024-03-15") -> str:
+    """edit_and_score_requests: the edited table scored as score_requests."""
+    return _scored(bundle, run_date, None, "SELECT * FROM scored",
+                   requests="(" + EDITED_REQUESTS_SQL + ")")

@@ -10,7 +10,7 @@ dflt AS (
              (SELECT value FROM voc WHERE field = 'komoditas' ORDER BY code LIMIT 1)) AS dk,
     coalesce((SELECT value FROM voc WHERE field = 'provinsi' AND value = 'dki jakarta'),
              (SELECT value FROM voc WHERE field = 'provinsi' ORDER BY code LIMIT 1)) AS dp),
-req AS (SELECT DISTINCT * FROM score_requests),
+req AS (SELECT DISTINCT * FROM ${requests}),
 norm AS (
   SELECT r.*,
     lower(regexp_replace(coalesce(r.komoditas, d.dk),

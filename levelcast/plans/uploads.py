@@ -90,7 +90,7 @@ def file_verdicts(lines: DataFrame, header_rows: DataFrame, bundle: Bundle) -> D
     facts = _line_facts(lines, bundle)
     agg = facts.groupBy("upload_id").agg(
         *[F.bool_and(f"_{f}_int").alias(f"{f}_codes") for f in schema.CATEGORY_FEATURES],
-        *[F.bool_or(F.col(f"_{f}_unknown") & ~F.col(f"_{f}_int")).alias(f"_{f}_maybe_unknown")
+        *[F.bool_or(f"_{f}_unknown").alias(f"_{f}_maybe_unknown")
           for f in schema.CATEGORY_FEATURES],
         F.bool_or("_inf").alias("_any_inf"))
     v = header_rows.join(agg, "upload_id", "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from levelcast.plans import exports, history, oracles, requests, training
+from levelcast.plans import exports, history, oracles, requests, training, uploads
 from levelcast.sources import bundles
 from tests.conftest import assert_rows_match, duck
 
@@ -117,3 +117,29 @@ def test_bundle_and_request_helpers(spark, request, folder, name, query, sql, ke
             query(spark, base)
         return
     assert_rows_match(query(spark, base), duck(base), sql, key)
+
+
+UPLOAD_AND_EDIT_CASES = [
+    ("parse_uploads", uploads.parse_uploads, oracles.PARSED_UPLOADS_SQL, ["upload_id", "line_no"]),
+    ("parse_upload_dates", uploads.parse_upload_dates, oracles.UPLOAD_DATES_SQL,
+     ["upload_id", "line_no"]),
+    ("coerce_upload_numbers", uploads.coerce_upload_numbers, oracles.upload_numbers_sql(),
+     ["upload_id", "line_no", "feature"]),
+    ("reject_bad_uploads", uploads.reject_bad_uploads, oracles.rejected_uploads_sql(),
+     ["upload_id"]),
+    ("prepare_upload_features", uploads.prepare_upload_features, oracles.upload_features_sql(),
+     ["upload_id", "line_no"]),
+    ("score_uploads", uploads.score_uploads, oracles.upload_scores_sql(), ["upload_id", "line_no"]),
+    ("apply_request_edits", requests.apply_request_edits, oracles.EDITED_REQUESTS_SQL,
+     ["request_id"]),
+    ("edit_and_score_requests", requests.edit_and_score_requests, oracles.edited_scores_sql(),
+     ["request_id"]),
+]
+
+
+@pytest.mark.parametrize("name,query,sql,key", UPLOAD_AND_EDIT_CASES,
+                         ids=[c[0] for c in UPLOAD_AND_EDIT_CASES])
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_uploads_and_edits(spark, request, folder, name, query, sql, key):
+    base = request.getfixturevalue(folder)
+    assert_rows_match(query(spark, base), duck(base), sql, key)
