@@ -66,7 +66,7 @@ def scored_output(scored: DataFrame, bundle: Bundle) -> DataFrame:
 def rejected_output(scored: DataFrame) -> DataFrame:
     """Rejected requests with their first reason and all of them."""
     return (scored.filter(~is_valid())
-            .select("request_id", F.col(REASONS)[0].alias("reason"),
+            .select("request_id", F.get(F.col(REASONS), 0).alias("reason"),
                     F.col(REASONS).alias("reasons")))
 
 
@@ -94,7 +94,7 @@ def score_requests_job(spark: SparkSession, base: str, out: str, bundle_id: str
         F.col("_tanggal").alias("tanggal"), F.col("_komoditas").alias("komoditas"),
         F.col("_provinsi").alias("provinsi"), "prediksi",
         *trees.probability_columns(bundle),
-        F.col(REASONS)[0].alias("reason"), F.col(REASONS).alias("reasons"),
+        F.get(F.col(REASONS), 0).alias("reason"), F.col(REASONS).alias("reasons"),
         F.when(is_valid(), F.lit("scored")).otherwise(F.lit("rejected")).alias("status"))
     both.write.mode("overwrite").partitionBy("status").parquet(out)
     return {"scored": f"{out}/status=scored", "rejected": f"{out}/status=rejected"}

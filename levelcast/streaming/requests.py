@@ -46,7 +46,7 @@ def start_request_stream(spark: SparkSession, base: str, out: str, bundle_id: st
         scored_output(batch, bundle).write.mode("overwrite").parquet(
             f"{out}/scored/batch={batch_id}")
         (batch.filter(~is_valid())
-         .select("request_id", F.col(REASONS)[0].alias("reason"), F.col(REASONS).alias("reasons"))
+         .select("request_id", F.get(F.col(REASONS), 0).alias("reason"), F.col(REASONS).alias("reasons"))
          .write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}"))
         batch.unpersist()
 
