@@ -140,6 +140,53 @@ def _depth(tree: dict) -> int:
         depth, frontier = depth + 1, nxt
 
 
+def forest_probabilities(dense: list[dict], depths: list[int], x: np.ndarray,
+                         less_equal: bool, softmax: bool, k: int) -> np.ndarray:
+    """Class probabilities for a batch ``x`` (rows x used features; NaN is
+    missing) from dense trees."""
+    n = x.shape[0]
+    rows = np.arange(n)
+    margins = np.zeros((n, k))
+    for tree, depth in zip(dense, depths):
+        node = np.zeros(n, dtype=np.int64)
+        for _ in range(depth):
+            f = tree["feat"][node]
+            split = f >= 0
+            v = x[rows, np.where(split, f, 0)] if x.shape[1] else np.full(n, np.nan)
+            t = tree["thr"][node]
+            with np.errstate(invalid="ignore"):
+                cmp = v <= t if less_equal else v < t
+            go_left = np.where(np.isnan(v), tree["miss"][node], cmp)
+            nxt = np.where(go_left, tree["left"][node], tree["right"][node])
+            node = np.where(split, nxt, node)
+        margins += tree["leaf"][node]
+    if softmax:
+        e = np.exp(margins - margins.max(axis=1, keepdims=True))
+        return e / e.sum(axis=1, keepdims=True)
+    return margins / margins.sum(axis=1, keepdims=True)
+
+
+class BundleTreeModel:
+    """A bundle's trees behind the ``predict_proba`` / ``predict`` /
+    ``classes_`` interface of common Python classifiers; the default model of
+    :func:`levelcast.operators.custom.score_with_model`."""
+
+    def __init__(self, bundle: Bundle, features: list[str]):
+        self.features = list(features)
+        self.classes_ = np.array(bundle.class_ids)
+        self._dense = _dense_trees(bundle, self.features)
+        self._depths = [_depth(t) for t in self._dense]
+        self._le = bundle.split_rule == "le"
+        self._softmax = bundle.combine == "softmax"
+
+    def predict_proba(self, x: np.ndarray) -> np.ndarray:
+        return forest_probabilities(self._dense, self._depths, np.asarray(x, dtype="float64"),
+                                    self._le, self._softmax, len(self.classes_))
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return self.classes_[np.argmax(self.predict_proba(x), axis=1)]
+
+
 def vectorised_scorer(bundle: Bundle, used: list[str]):
     """A pandas UDF (Arrow batches) returning the probability array.
 
@@ -158,28 +205,8 @@ def vectorised_scorer(bundle: Bundle, used: list[str]):
     def score_batch(*cols: pd.Series) -> pd.Series:
         x = np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in cols]) \
             if cols else np.zeros((0, 0))
-        n = x.shape[0] if cols else 0
-        rows = np.arange(n)
-        margins = np.zeros((n, len(bundle.class_ids)))
-        for tree, depth in zip(dense, depths):
-            node = np.zeros(n, dtype=np.int64)
-            for _ in range(depth):
-                f = tree["feat"][node]
-                split = f >= 0
-                v = x[rows, np.where(split, f, 0)] if cols else np.zeros(n)
-                t = tree["thr"][node]
-                with np.errstate(invalid="ignore"):
-                    cmp = v <= t if less_equal else v < t
-                go_left = np.where(np.isnan(v), tree["miss"][node], cmp)
-                nxt = np.where(go_left, tree["left"][node], tree["right"][node])
-                node = np.where(split, nxt, node)
-            margins += tree["leaf"][node]
-        if softmax:
-            e = np.exp(margins - margins.max(axis=1, keepdims=True))
-            p = e / e.sum(axis=1, keepdims=True)
-        else:
-            p = margins / margins.sum(axis=1, keepdims=True)
-        return pd.Series(list(p))
+        return pd.Series(list(forest_probabilities(dense, depths, x, less_equal, softmax,
+                                                   len(bundle.class_ids))))
 
     return score_batch
 

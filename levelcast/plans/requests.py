@@ -367,3 +367,23 @@ def edit_and_score_requests_job(spark: SparkSession, base: str, out: str,
     scored_output(scored_frame(edited, bundle, run_date), bundle) \
         .write.mode("overwrite").parquet(f"{out}/scored")
     return {"edited": f"{out}/edited", "scored": f"{out}/scored"}
+
+
+def score_custom_model(spark: SparkSession, base: str, model=None, bundle_id: str = "v1",
+                       run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+    """Score the prepared requests with a caller's model object.
+
+    Without ``model`` the bundle's own trees are wrapped in that interface,
+    which reproduces score_requests through the Python path.
+    """
+    from levelcast.operators.custom import score_with_model
+    from levelcast.operators.trees import BundleTreeModel
+    bundle = load_bundle(spark, base, bundle_id)
+    prepared = prepare_requests(read_requests(spark, base), bundle, run_date).filter(is_valid())
+    features = list(bundle.features)
+    model = model if model is not None else BundleTreeModel(bundle, features)
+    scored = score_with_model(prepared, model, features, bundle, feature_getter)
+    proba = [c for c in scored.columns if c.startswith("proba_")]
+    return scored.select("request_id", F.col("_tanggal").alias("tanggal"),
+                         F.col("_komoditas").alias("komoditas"),
+                         F.col("_provinsi").alias("provinsi"), "prediksi", *proba)
