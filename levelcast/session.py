@@ -42,17 +42,15 @@ def work_dir(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Written tables that cut lineage, job outputs of the self-checking queries
-    and streaming checkpoints live below it. When the setting is unset (a local
-    run or a test) a private folder is created and recorded in the session, so
-    later calls reuse it.
+    and streaming checkpoints live below it. When the setting is unset (a
+    local run or a test) a private folder is created and registered as the
+    checkpoint folder, so later calls reuse it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="levelcast-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="levelcast-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
+    elif spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path
 

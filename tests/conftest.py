@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
 
-from levelcast.session import build_session
+from levelcast.session import build_session, work_dir
 
 TABLES = ["score_requests", "request_edits", "market_trades", "indicator_ticks",
           "upload_lines", "bundle_models", "bundle_features", "bundle_vocab",
@@ -22,8 +21,7 @@ def spark():
                       extra={"spark.driver.memory": "6g",
                              "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="levelcast-test-"))
+    work_dir(s)
     yield s
 
 
