@@ -35,12 +35,13 @@ def input_col(feature: str) -> Column:
 def dedupe_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id.
 
-    Resent copies are equal in every column, so a plain ``distinct`` over the
-    request columns is exact; it runs as a hash aggregate with a map-side
-    partial step, so copies are merged before the shuffle.
+    Resent copies are equal in every column, so a ``distinct`` over the
+    request columns is exact. Hash-partitioning by request_id first (a
+    uniform key) satisfies the distinct without a second exchange and leaves
+    the rows partitioned for a later join on request_id.
     """
     cols = [c for c in schema.REQUEST_COLUMNS if c in requests.columns]
-    return requests.select(*cols).distinct()
+    return requests.select(*cols).repartition("request_id").distinct()
 
 
 def is_standard(mode: Column | None = None) -> Column:

@@ -16,6 +16,7 @@ from levelcast.operators import levels, trades, trees
 from levelcast.operators.categories import code_of, distinct_names
 from levelcast.operators.lags import lag_coverage, with_price_lags
 from levelcast.sources.bundles import Bundle, BundleError, load_bundle
+from levelcast.session import materialize
 from levelcast.sources.tables import read_table
 
 DEFAULT_CUTOFF = "2023-12-31"
@@ -165,7 +166,7 @@ def attach_indicators(spark: SparkSession, base: str) -> DataFrame:
 def label_price_levels(spark: SparkSession, base: str,
                        cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Every daily price labelled by its commodity's training terciles."""
-    prices = build_daily_prices(spark, base).select(*PRICE_KEYS, "harga")
+    prices = materialize(build_daily_prices(spark, base).select(*PRICE_KEYS, "harga"))
     return levels.label_levels(prices, levels.tercile_cuts(prices, cutoff)).select(
         *PRICE_KEYS, "harga", "price_level")
 
@@ -173,7 +174,7 @@ def label_price_levels(spark: SparkSession, base: str,
 def label_price_levels_job(spark: SparkSession, base: str, out: str,
                            cutoff: str = DEFAULT_CUTOFF) -> dict:
     """Store the cut points (with the cutoff) and the labelled prices."""
-    prices = build_daily_prices(spark, base).select(*PRICE_KEYS, "harga")
+    prices = materialize(build_daily_prices(spark, base).select(*PRICE_KEYS, "harga"))
     cuts_path = f"{out}/cuts"
     levels.tercile_cuts(prices, cutoff).write.mode("overwrite").parquet(cuts_path)
     cuts = spark.read.parquet(cuts_path)
@@ -196,7 +197,8 @@ def labelled_features(spark: SparkSession, base: str, cutoff: str = DEFAULT_CUTO
     is needed; the cut table is a small per-commodity aggregate.
     """
     prices = prices if prices is not None else build_daily_prices(spark, base)
-    prices = prices.select(*PRICE_KEYS, "harga")
+    # Read by the cut points and by the lags: computed once.
+    prices = materialize(prices.select(*PRICE_KEYS, "harga"))
     cuts = levels.tercile_cuts(prices, cutoff)
     lagged = with_price_lags(prices)
     daily = ind.daily_indicators(ind.latest_readings(

@@ -60,3 +60,11 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     base = work_dir(spark)
     stamp = f"{os.getpid()}-{int.from_bytes(os.urandom(6), 'big'):012x}"
     return f"{base.rstrip('/')}/{name}-{stamp}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared folder, for small derived tables that several branches of a
+    plan read (so the large input behind them is scanned once)."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
