@@ -79,14 +79,34 @@ def score_requests(spark: SparkSession, base: str, bundle_id: str = "v1",
     return scored_output(scored, bundle)
 
 
+class UnknownCategoryError(ValueError):
+    """A request names a commodity or province the bundle does not know."""
+
+
+def check_known_categories(spark: SparkSession, base: str, bundle_id: str = "v1",
+                           run_date: str = DEFAULT_RUN_DATE) -> None:
+    """Strict mode: fail when any request has an unknown name. The message
+    names the value, the field and up to 12 valid values."""
+    first = reject_unknown_categories(spark, base, bundle_id, run_date).limit(1).collect()
+    if first:
+        r = first[0]
+        raise UnknownCategoryError(
+            f"value {r['value']!r} for {r['field']!r} is unknown; valid values include: "
+            f"{', '.join(r['examples'])} ...")
+
+
 def score_requests_job(spark: SparkSession, base: str, out: str, bundle_id: str = "v1",
-                       run_date: str = DEFAULT_RUN_DATE, mode: str | None = None) -> dict:
+                       run_date: str = DEFAULT_RUN_DATE, mode: str | None = None,
+                       strict: bool = False) -> dict:
     """Score requests and write ``out/scored`` and ``out/rejected``.
 
     Both tables come from one pass over the input: the rows are written once,
     partitioned by status, and the two folders are exposed under their names.
+    In strict mode an unknown name fails the job before anything is written.
     Returns the two paths.
     """
+    if strict:
+        check_known_categories(spark, base, bundle_id, run_date)
     bundle = load_bundle(spark, base, bundle_id)
     scored = scored_frame(read_requests(spark, base, mode), bundle, run_date)
     both = scored.select(
@@ -348,6 +368,12 @@ def apply_request_edits(spark: SparkSession, base: str) -> DataFrame:
     return apply_edits(read_requests(spark, base), read_table(spark, base, "request_edits"))
 
 
+def apply_request_edits_job(spark: SparkSession, base: str, out: str) -> str:
+    """Write the edited request table to ``out``."""
+    apply_request_edits(spark, base).write.mode("overwrite").parquet(out)
+    return out
+
+
 def edit_and_score_requests(spark: SparkSession, base: str, bundle_id: str = "v1",
                             run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Apply the edits, then score the edited requests as score_requests."""
