@@ -80,6 +80,36 @@ def price_sums(valid: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("n_trades"))
 
 
+def valid_price_sums(trades: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums and counts of distinct valid trades per ``keys``, with names
+    normalised.
+
+    Validity that depends on the trade alone (a set day, positive quantity
+    and amount, set names) is checked per row. The trades are then
+    aggregated per raw name spelling, so the Unicode-aware normalisation runs
+    once per raw (names, day) group rather than once per trade; the groups
+    are normalised, those with an empty name dropped, and re-aggregated by
+    the normalised key. Both aggregations combine map-side first.
+    """
+    extra = [k for k in keys if k not in ("komoditas", "provinsi", "tanggal")]
+    cols = ["trade_id", "komoditas", "provinsi", "tanggal", "quantity_kg", "amount_idr"] + extra
+    no_nan = lambda c: F.nanvl(c, F.lit(None).cast("double"))
+    rows = (trades.select(*cols)
+            .filter(F.col("komoditas").isNotNull() & F.col("provinsi").isNotNull()
+                    & F.col("tanggal").isNotNull()
+                    & (no_nan("quantity_kg") > 0) & (no_nan("amount_idr") > 0))
+            .distinct())
+    raw_keys = extra + ["komoditas", "provinsi", "tanggal"]
+    by_spelling = price_sums(rows, raw_keys)
+    named = (by_spelling.withColumns({"komoditas": normalize_name("komoditas"),
+                                      "provinsi": normalize_name("provinsi")})
+             .filter((F.col("komoditas") != "") & (F.col("provinsi") != "")))
+    return named.groupBy(*keys).agg(
+        F.sum("sum_amount").alias("sum_amount"),
+        F.sum("sum_quantity").alias("sum_quantity"),
+        F.sum("n_trades").alias("n_trades"))
+
+
 def prices_from_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
     return sums.select(*keys, (F.col("sum_amount") / F.col("sum_quantity")).alias("harga"),
                        F.col("n_trades").cast("bigint").alias("n_trades"))
@@ -88,11 +118,14 @@ def prices_from_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
 def daily_prices(trades: DataFrame) -> DataFrame:
     """Quantity-weighted price per normalised (komoditas, provinsi, tanggal)."""
     keys = ["komoditas", "provinsi", "tanggal"]
-    return prices_from_sums(price_sums(valid_trades(trades), keys), keys)
+    return prices_from_sums(valid_price_sums(trades, keys), keys)
 
 
 def market_daily_prices(trades: DataFrame) -> DataFrame:
-    """Quantity-weighted price per market, normalised komoditas and day."""
+    """Quantity-weighted price per market, normalised komoditas and day.
+
+    Per market the raw spellings hardly repeat within a day, so names are
+    normalised per trade here rather than per raw group."""
     keys = ["market_id", "komoditas", "tanggal"]
     return prices_from_sums(price_sums(valid_trades(trades), keys), keys)
 

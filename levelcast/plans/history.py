@@ -57,7 +57,7 @@ def build_daily_prices_job(spark: SparkSession, base: str, out: str) -> dict:
     """Write the daily price table (with its sums, so later runs can merge
     late trades without re-reading old ones) and the quarantined trades."""
     raw = read_trades(spark, base)
-    sums = trades.price_sums(trades.valid_trades(raw), PRICE_KEYS)
+    sums = trades.valid_price_sums(raw, PRICE_KEYS)
     sums.write.mode("overwrite").parquet(f"{out}/daily")
     trades.quarantine(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
     return {"daily": f"{out}/daily", "quarantine": f"{out}/quarantine"}
@@ -90,7 +90,7 @@ def merge_late_trades_job(spark: SparkSession, raw: DataFrame, store: str,
     if previous_run is not None:
         arrived = arrived & (F.col("ingested_at") >= F.lit(previous_run).cast("timestamp_ntz"))
     new = raw.filter(arrived)
-    delta = trades.price_sums(trades.valid_trades(new), PRICE_KEYS)
+    delta = trades.valid_price_sums(new, PRICE_KEYS)
     target = f"{store}/run={_run_tag(current_run)}"
     if previous_run is None:
         merged = delta
