@@ -13,6 +13,7 @@ join that adaptive execution can broadcast or split for skew.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,7 +200,8 @@ def score_uploads_job(spark: SparkSession, base: str, out: str, bundle_id: str =
     bundle = load_bundle(spark, base, bundle_id)
     raw = read_lines(spark, base)
     header_rows = up.headers(raw)
-    lines = up.parse_lines(raw)
+    # Parsed once: the verdicts, the scores and the files all read it.
+    lines = up.parse_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
     verdicts = file_verdicts(lines, header_rows, bundle)
     verdicts.filter(F.col("reason").isNotNull()).select("upload_id", "reason") \
         .write.mode("overwrite").parquet(f"{out}/failed")
@@ -223,4 +225,5 @@ def score_uploads_job(spark: SparkSession, base: str, out: str, bundle_id: str =
      .sortWithinPartitions("upload_id", "line_no")
      .select("upload_id", "value")
      .write.mode("overwrite").partitionBy("upload_id").text(f"{out}/files"))
+    lines.unpersist()
     return {"files": f"{out}/files", "failed": f"{out}/failed", "counts": f"{out}/counts"}

@@ -214,3 +214,11 @@ def test_large_ensemble_scores_like_compiled_expression(spark, bundle, monkeypat
     for rid, r in compiled.items():
         assert vectorised[rid]["prediksi"] == r["prediksi"]
         assert vectorised[rid][trees.PROBA] == pytest.approx(r[trees.PROBA], abs=1e-12)
+
+
+def test_python_and_dataframe_bundle_checks_agree(spark, odd, small):
+    from levelcast.sources.bundles import _collect_bundle_rows, bundle_problem
+    for base in (small, odd):
+        for row in check_bundles(spark, base).collect():
+            rows = _collect_bundle_rows(spark, base, row["bundle_id"])
+            assert bundle_problem(rows) == row["problem"]

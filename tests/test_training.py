@@ -77,3 +77,29 @@ def test_boosting_lowers_training_loss(spark, medium, tmp_path):
     assert model["split_rule"] == "lt" and model["combine"] == "softmax"
     losses = spark.read.parquet(f"{res['bundle']}/_losses")
     assert losses.count() == 9
+
+
+def test_routed_export_scores_like_the_fitted_forest(spark, forest):
+    from pyspark.ml.classification import RandomForestClassificationModel
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    from levelcast.operators import ensembles as ens
+    from levelcast.operators import trees
+
+    bundle = load_bundle(spark, forest["bundle"], forest["bundle_id"])
+    model = RandomForestClassificationModel.load(f"{forest['bundle']}/_mllib_model")
+    train = spark.read.parquet(os.path.join(os.path.dirname(forest["bundle"]), "rows", "train"))
+    rows = training.encoded(train, bundle)
+    stats = ens.commodity_stats(rows)
+    used = [f for f in bundle.features if f in training.MODEL_INPUTS]
+    x = VectorAssembler(inputCols=ens.model_features(used), outputCol="_x").transform(
+        rows.withColumns(ens.relative_columns(stats)))
+    direct = model.transform(x).select(
+        *history.PRICE_KEYS, vector_to_array("probability").alias("p"))
+    exported = trees.with_probabilities(rows, bundle, lambda f: F.col("_in_" + f)).select(
+        *history.PRICE_KEYS, F.col(trees.PROBA).alias("q"))
+    both = direct.join(exported, history.PRICE_KEYS).collect()
+    assert len(both) == rows.count()
+    far = [r for r in both if max(abs(a - b) for a, b in zip(r["p"], r["q"])) > 1e-9]
+    assert len(far) <= len(both) // 100, far[:3]
