@@ -20,7 +20,7 @@ from levelcast.functions.text import normalize_name
 from levelcast.operators import trees
 from levelcast.operators.categories import examples, with_defaults
 from levelcast.operators.requests import (
-    REASONS, dedupe_requests, feature_getter, is_standard, is_valid, mode_values,
+    REASONS, dedupe_requests, feature_getter, is_valid, mode_values,
     negative_lag_columns, prepare_requests)
 from levelcast.sources.bundles import Bundle, load_bundle
 from levelcast.sources.tables import read_table
