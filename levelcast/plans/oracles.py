@@ -412,3 +412,69 @@ def edited_scores_sql(bundle: str = "v1", run_date: str = "2024-03-15") -> str:
     """edit_and_score_requests: the edited table scored as score_requests."""
     return _scored(bundle, run_date, None, "SELECT * FROM scored",
                    requests="(" + EDITED_REQUESTS_SQL + ")")
+
+
+BUNDLE_CHECKS_SQL = """
+WITH m AS (SELECT DISTINCT * FROM bundle_models),
+f AS (SELECT DISTINCT * FROM bundle_features),
+v AS (SELECT DISTINCT * FROM bundle_vocab),
+s AS (SELECT DISTINCT * FROM bundle_scaler),
+t AS (SELECT DISTINCT * FROM bundle_trees),
+checks AS (
+  SELECT m.bundle_id,
+    CASE
+      WHEN NOT EXISTS (SELECT 1 FROM f WHERE f.bundle_id = m.bundle_id) THEN 'no_features'
+      WHEN NOT EXISTS (SELECT 1 FROM v WHERE v.bundle_id = m.bundle_id) THEN 'no_vocabulary'
+      WHEN NOT EXISTS (SELECT 1 FROM s WHERE s.bundle_id = m.bundle_id) THEN 'no_scaler'
+      WHEN NOT EXISTS (SELECT 1 FROM t WHERE t.bundle_id = m.bundle_id) THEN 'no_trees'
+      WHEN NOT EXISTS (SELECT 1 FROM s WHERE s.bundle_id = m.bundle_id AND s.feature IS NOT NULL)
+        THEN 'empty_scaler'
+      WHEN EXISTS (SELECT 1 FROM f WHERE f.bundle_id = m.bundle_id
+                     AND f.feature NOT IN ('komoditas', 'provinsi', 'month', 'week', 'day', 'day_of_week')
+                     AND f.feature NOT IN (SELECT feature FROM s WHERE s.bundle_id = m.bundle_id
+                                                                   AND feature IS NOT NULL))
+        THEN 'unknown_feature'
+      WHEN (SELECT count(DISTINCT field) FROM v WHERE v.bundle_id = m.bundle_id
+              AND field IN ('komoditas', 'provinsi', 'price_level')) < 3
+        THEN 'missing_vocabulary_field'
+      WHEN NOT list_has_all(coalesce((SELECT list(code) FROM v WHERE v.bundle_id = m.bundle_id
+                                        AND field = 'price_level'), []), m.class_ids)
+        THEN 'class_without_label'
+      WHEN EXISTS (SELECT 1 FROM t p WHERE p.bundle_id = m.bundle_id AND p.leaf IS NULL
+                     AND (NOT EXISTS (SELECT 1 FROM t c WHERE c.bundle_id = p.bundle_id
+                                        AND c.tree = p.tree AND c.node = p.left_node)
+                          OR NOT EXISTS (SELECT 1 FROM t c WHERE c.bundle_id = p.bundle_id
+                                           AND c.tree = p.tree AND c.node = p.right_node)))
+        THEN 'missing_child_node'
+      WHEN EXISTS (SELECT 1 FROM t WHERE t.bundle_id = m.bundle_id AND t.leaf IS NOT NULL
+                     AND len(t.leaf) <> len(m.class_ids))
+        THEN 'leaf_width_mismatch'
+    END AS problem
+  FROM m)
+SELECT bundle_id, problem IS NULL AS ok, problem FROM checks"""
+
+
+def probability_map_sql(bundle: str = "v2", run_date: str = "2024-03-15") -> str:
+    """probability_map: label -> probability per valid request."""
+    return _scored(bundle, run_date, None,
+                   "SELECT request_id, MAP(list(label ORDER BY pos), list(p ORDER BY pos)) "
+                   "AS probabilities FROM class_ranks GROUP BY request_id")
+
+
+def request_template_sql(bundle: str = "v1", n: int = 20, run_date: str = "2024-03-15") -> str:
+    """write_request_template for a bundle whose features are the 20 standard
+    inputs in their usual order."""
+    mean = lambda f: (f"(SELECT DISTINCT mean FROM bundle_scaler WHERE bundle_id = '{bundle}' "
+                      f"AND feature = '{f}') AS {f}")
+    numeric = ",\n  ".join(mean(f) for f in [
+        "harga_lag_1", "harga_lag_7", "harga_lag_30", "kurs_usdidr", "kurs_myrusd",
+        "kurs_sgdusd", "kurs_thbusd", "google_trend", "global_crude_oil",
+        "global_natural_gas", "global_coal", "global_palm_oil", "global_sugar",
+        "global_wheat"])
+    d = f"DATE '{run_date}'"
+    return f"""
+SELECT 'beras medium' AS komoditas, 'dki jakarta' AS provinsi,
+  month({d})::INTEGER AS month, weekofyear({d})::INTEGER AS week, day({d})::INTEGER AS day,
+  (isodow({d}) - 1)::INTEGER AS day_of_week,
+  {numeric}
+FROM range({n})"""

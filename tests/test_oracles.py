@@ -143,3 +143,20 @@ UPLOAD_AND_EDIT_CASES = [
 def test_uploads_and_edits(spark, request, folder, name, query, sql, key):
     base = request.getfixturevalue(folder)
     assert_rows_match(query(spark, base), duck(base), sql, key)
+
+
+def test_bundle_checks_match_reference_sql(spark, small, odd):
+    for base in (small, odd):
+        assert_rows_match(bundles.check_bundles(spark, base), duck(base),
+                          oracles.BUNDLE_CHECKS_SQL, ["bundle_id"])
+
+
+def test_probability_map_matches_reference_sql(spark, small):
+    assert_rows_match(requests.probability_map(spark, small), duck(small),
+                      oracles.probability_map_sql(), ["request_id"])
+
+
+def test_request_template_matches_reference_sql(spark, small):
+    got = requests.request_template(spark, small)
+    expected = duck(small).sql(oracles.request_template_sql()).fetchall()
+    assert [tuple(r) for r in got.collect()] == expected
