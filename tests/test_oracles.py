@@ -160,3 +160,24 @@ def test_request_template_matches_reference_sql(spark, small):
     got = requests.request_template(spark, small)
     expected = duck(small).sql(oracles.request_template_sql()).fetchall()
     assert [tuple(r) for r in got.collect()] == expected
+
+
+def test_approx_terciles_within_rank_error(spark, data_root):
+    import bisect
+    import os
+    base = os.path.join(data_root, "sf0.01")
+    got = {r["komoditas"]: r for r in history.approx_price_terciles(spark, base).collect()}
+    prices = history.build_daily_prices(spark, base).filter("tanggal <= '2023-12-31'")
+    by_commodity: dict = {}
+    for r in prices.select("komoditas", "harga").collect():
+        by_commodity.setdefault(r["komoditas"], []).append(r["harga"])
+    assert got.keys() == by_commodity.keys()
+    for k, values in by_commodity.items():
+        values.sort()
+        n = len(values)
+        assert got[k]["n"] == n and got[k]["q1"] <= got[k]["q2"]
+        for q, p in ((got[k]["q1"], 1 / 3), (got[k]["q2"], 2 / 3)):
+            assert q in values
+            lo, hi = bisect.bisect_left(values, q), bisect.bisect_right(values, q)
+            target = p * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
