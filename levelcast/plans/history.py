@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def validate_trades(spark: SparkSession, base: str) -> DataFrame:
 
 def quarantine_trades_job(spark: SparkSession, base: str, out: str) -> str:
     """Write the distinct trades that fail validation, with their status."""
-    trades.quarantine(read_trades(spark, base)).write.mode("overwrite").parquet(out)
+    trades.quarantine(read_trades(spark, base)).write.mode("errorifexists").parquet(out)
     return out
 
 
@@ -58,8 +59,8 @@ def build_daily_prices_job(spark: SparkSession, base: str, out: str) -> dict:
     late trades without re-reading old ones) and the quarantined trades."""
     raw = read_trades(spark, base)
     sums = trades.valid_price_sums(raw, PRICE_KEYS)
-    sums.write.mode("overwrite").parquet(f"{out}/daily")
-    trades.quarantine(raw).write.mode("overwrite").parquet(f"{out}/quarantine")
+    sums.write.mode("errorifexists").parquet(f"{out}/daily")
+    trades.quarantine(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return {"daily": f"{out}/daily", "quarantine": f"{out}/quarantine"}
 
 
@@ -75,27 +76,36 @@ def _run_tag(ts: str) -> str:
 
 def merge_late_trades_job(spark: SparkSession, raw: DataFrame, store: str,
                           previous_run: str | None, current_run: str) -> str:
-    """Bring the stored daily table up to ``current_run``.
-
-    The store holds one folder per run (``run=<time>``) with per-key sums and
-    a ``runs`` log naming each finished run. This run aggregates only the
-    trades with previous_run <= ingested_at < current_run, full-outer-joins
-    those sums with the previous run's table on (komoditas, provinsi,
-    tanggal), so untouched days are copied unchanged, affected days are
-    updated and new days inserted, then writes the new folder and finally
-    appends to the log. A rerun after a stop rewrites the same folder from
-    the same inputs, so it gives the same table.
+    """Bring the stored daily table up to ``current_run``; returns the folder
+    holding the run's table.
+
+    The store keeps, per run, per-key sums in a folder of its own and a
+    ``runs`` log naming each finished run and its folder. This run
+    aggregates only the trades with previous_run <= ingested_at <
+    current_run and full-outer-joins those sums with the previous run's table
+    on (komoditas, provinsi, tanggal): untouched days are copied unchanged,
+    affected days updated, new days inserted. Each attempt writes a fresh
+    folder and the log entry is added last, so nothing is ever overwritten: a
+    rerun of a finished run returns its logged folder, and a rerun after a
+    stop starts a new attempt from the same inputs and gives the same table.
     """
+    done = _logged_run(spark, store, current_run)
+    if done is not None:
+        return done
     arrived = F.col("ingested_at") < F.lit(current_run).cast("timestamp_ntz")
     if previous_run is not None:
         arrived = arrived & (F.col("ingested_at") >= F.lit(previous_run).cast("timestamp_ntz"))
     new = raw.filter(arrived)
     delta = trades.valid_price_sums(new, PRICE_KEYS)
-    target = f"{store}/run={_run_tag(current_run)}"
+    attempt = f"{int.from_bytes(os.urandom(6), 'big'):012x}"
+    target = f"{store}/run={_run_tag(current_run)}/attempt={attempt}"
     if previous_run is None:
         merged = delta
     else:
-        old = spark.read.parquet(f"{store}/run={_run_tag(previous_run)}")
+        previous = _logged_run(spark, store, previous_run)
+        if previous is None:
+            raise ValueError(f"run {previous_run} has not finished in {store}")
+        old = spark.read.parquet(previous)
         merged = (old.alias("o").join(delta.alias("d"), PRICE_KEYS, "full_outer")
                   .select(*PRICE_KEYS,
                           (F.coalesce("o.sum_amount", F.lit(0.0))
@@ -104,9 +114,9 @@ def merge_late_trades_job(spark: SparkSession, raw: DataFrame, store: str,
                            + F.coalesce("d.sum_quantity", F.lit(0.0))).alias("sum_quantity"),
                           (F.coalesce("o.n_trades", F.lit(0))
                            + F.coalesce("d.n_trades", F.lit(0))).alias("n_trades")))
-    merged.write.mode("overwrite").parquet(target)
-    trades.quarantine(new).write.mode("overwrite").parquet(
-        f"{store}/quarantine/run={_run_tag(current_run)}")
+    merged.write.mode("errorifexists").parquet(target)
+    trades.quarantine(new).write.mode("errorifexists").parquet(
+        f"{store}/quarantine/run={_run_tag(current_run)}/attempt={attempt}")
     log = spark.createDataFrame(
         [(previous_run, current_run, target)],
         "previous_run string, current_run string, path string")
@@ -114,6 +124,16 @@ def merge_late_trades_job(spark: SparkSession, raw: DataFrame, store: str,
     return target
 
 
+def _logged_run(spark: SparkSession, store: str, run: str) -> str | None:
+    """The folder of a finished run, from the store's log (None if absent)."""
+    from levelcast.sources.tables import is_directory
+    if not is_directory(spark, f"{store}/runs"):
+        return None
+    rows = (spark.read.schema("previous_run string, current_run string, path string")
+            .json(f"{store}/runs").filter(F.col("current_run") == run).limit(1).collect())
+    return rows[0]["path"] if rows else None
+
+
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     return trades.prices_from_sums(spark.read.parquet(path), PRICE_KEYS)
 
@@ -176,9 +196,9 @@ def label_price_levels_job(spark: SparkSession, base: str, out: str,
     """Store the cut points (with the cutoff) and the labelled prices."""
     prices = materialize(build_daily_prices(spark, base).select(*PRICE_KEYS, "harga"))
     cuts_path = f"{out}/cuts"
-    levels.tercile_cuts(prices, cutoff).write.mode("overwrite").parquet(cuts_path)
+    levels.tercile_cuts(prices, cutoff).write.mode("errorifexists").parquet(cuts_path)
     cuts = spark.read.parquet(cuts_path)
-    levels.label_levels(prices, cuts).write.mode("overwrite").parquet(f"{out}/labels")
+    levels.label_levels(prices, cuts).write.mode("errorifexists").parquet(f"{out}/labels")
     return {"cuts": cuts_path, "labels": f"{out}/labels"}
 
 
@@ -230,7 +250,7 @@ def build_training_set(spark: SparkSession, base: str,
 
 def build_training_set_job(spark: SparkSession, base: str, out: str,
                            cutoff: str = DEFAULT_CUTOFF) -> str:
-    build_training_set(spark, base, cutoff).write.mode("overwrite").parquet(out)
+    build_training_set(spark, base, cutoff).write.mode("errorifexists").parquet(out)
     return out
 
 
@@ -276,7 +296,7 @@ def score_price_history(spark: SparkSession, base: str, bundle_id: str = "v1") -
 
 def score_price_history_job(spark: SparkSession, base: str, out: str,
                             bundle_id: str = "v1") -> str:
-    score_price_history(spark, base, bundle_id).write.mode("overwrite").parquet(out)
+    score_price_history(spark, base, bundle_id).write.mode("errorifexists").parquet(out)
     return out
 
 

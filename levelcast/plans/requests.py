@@ -116,7 +116,7 @@ def score_requests_job(spark: SparkSession, base: str, out: str, bundle_id: str
         *trees.probability_columns(bundle),
         F.get(F.col(REASONS), 0).alias("reason"), F.col(REASONS).alias("reasons"),
         F.when(is_valid(), F.lit("scored")).otherwise(F.lit("rejected")).alias("status"))
-    both.write.mode("overwrite").partitionBy("status").parquet(out)
+    both.write.mode("errorifexists").partitionBy("status").parquet(out)
     return {"scored": f"{out}/status=scored", "rejected": f"{out}/status=rejected"}
 
 
@@ -370,7 +370,7 @@ def apply_request_edits(spark: SparkSession, base: str) -> DataFrame:
 
 def apply_request_edits_job(spark: SparkSession, base: str, out: str) -> str:
     """Write the edited request table to ``out``."""
-    apply_request_edits(spark, base).write.mode("overwrite").parquet(out)
+    apply_request_edits(spark, base).write.mode("errorifexists").parquet(out)
     return out
 
 
@@ -388,10 +388,10 @@ def edit_and_score_requests_job(spark: SparkSession, base: str, out: str,
     """Write the edited request table, then score it from that table (which
     also cuts the lineage of the edit join)."""
     bundle = load_bundle(spark, base, bundle_id)
-    apply_request_edits(spark, base).write.mode("overwrite").parquet(f"{out}/edited")
+    apply_request_edits(spark, base).write.mode("errorifexists").parquet(f"{out}/edited")
     edited = spark.read.parquet(f"{out}/edited")
     scored_output(scored_frame(edited, bundle, run_date), bundle) \
-        .write.mode("overwrite").parquet(f"{out}/scored")
+        .write.mode("errorifexists").parquet(f"{out}/scored")
     return {"edited": f"{out}/edited", "scored": f"{out}/scored"}
 
 

@@ -204,11 +204,11 @@ def score_uploads_job(spark: SparkSession, base: str, out: str, bundle_id: str =
     lines = up.parse_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
     verdicts = file_verdicts(lines, header_rows, bundle)
     verdicts.filter(F.col("reason").isNotNull()).select("upload_id", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/failed")
+        .write.mode("errorifexists").parquet(f"{out}/failed")
     scored = trees.score(upload_inputs(lines, verdicts, bundle), bundle,
                          lambda f: F.col("_in_" + f))
     scored.groupBy("upload_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows")) \
-        .write.mode("overwrite").parquet(f"{out}/counts")
+        .write.mode("errorifexists").parquet(f"{out}/counts")
     proba = trees.probability_columns(bundle)
     new_names = ["prediksi", *proba]
     kept = F.filter(F.col("header"), lambda h: ~_is_result_column(h))
@@ -224,6 +224,6 @@ def score_uploads_job(spark: SparkSession, base: str, out: str, bundle_id: str =
     (text.repartitionByRange("upload_id", "line_no")
      .sortWithinPartitions("upload_id", "line_no")
      .select("upload_id", "value")
-     .write.mode("overwrite").partitionBy("upload_id").text(f"{out}/files"))
+     .write.mode("errorifexists").partitionBy("upload_id").text(f"{out}/files"))
     lines.unpersist()
     return {"files": f"{out}/files", "failed": f"{out}/failed", "counts": f"{out}/counts"}

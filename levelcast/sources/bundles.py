@@ -369,7 +369,7 @@ def write_bundle(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -
     for name in BUNDLE_TABLES:
         df = tables[name]
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[name].fields]
-        df.select(*cols).coalesce(1).write.mode("overwrite").parquet(table_path(path, name))
+        df.select(*cols).coalesce(1).write.mode("errorifexists").parquet(table_path(path, name))
 
 
 def top_feature_importance(spark: SparkSession, base: str, n: int = 12) -> DataFrame:

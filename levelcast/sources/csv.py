@@ -22,7 +22,7 @@ READ_OPTIONS = dict(WRITE_OPTIONS, multiLine="true", mode="FAILFAST")
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as CSV files with a header into folder ``path``."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
     return path
 
 

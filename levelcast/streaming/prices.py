@@ -6,9 +6,11 @@ day keeps every day open for at least 90 days after its latest arrival, and
 lets Spark drop the state of older days. Resent copies are equal in every
 column and are removed with ``dropDuplicatesWithinWatermark`` on trade_id,
 also across micro-batches. The aggregation runs in update mode; every
-micro-batch appends the new totals of the days it changed to a change log
-(``out/changes/batch=<id>``, rewritten whole on replay, so restarts neither
-lose nor double count), and the current table is the latest entry per day.
+micro-batch appends the new totals of the days it changed, tagged with its
+batch id, to a change log (``out/changes``), and the current table is the
+entry of the latest batch per day. A batch replayed after a restart appends
+the same totals under the same id again, so readers still see one value
+per day: restarts neither lose nor double count, and nothing is overwritten.
 Invalid trades go to ``out/quarantine`` from a second, stateless query.
 """
 
@@ -58,7 +60,7 @@ def start_price_stream(spark: SparkSession, base: str, out: str,
         (batch.select("komoditas", "provinsi", F.to_date("day_ts").alias("tanggal"),
                       "sum_amount", "sum_quantity", "n_trades",
                       F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}"))
+         .write.mode("append").parquet(f"{out}/changes"))
 
     agg_writer = (totals.writeStream.outputMode("update").foreachBatch(write_changes)
                   .option("checkpointLocation", f"{out}/_checkpoint/prices"))

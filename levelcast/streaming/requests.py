@@ -5,11 +5,10 @@ bundle is loaded once, when the query starts). Resent copies of a request are
 equal in every column, submitted_at included, so a watermark on submitted_at
 with ``dropDuplicatesWithinWatermark`` delivers each request_id once even when
 its copies land in different micro-batches, while the dedupe state stays
-bounded. ``foreachBatch`` writes each batch's scored rows and rejects into
-folders named by batch id with overwrite, so a batch replayed after a restart
-rewrites the same files: the checkpoint plus idempotent writes give
-exactly-once output. Rejected requests go to the side output and never block
-the stream.
+bounded. Scored rows and rejects (with their reasons) go to one file sink
+partitioned by status; the file sink's own log with the checkpoint gives
+exactly-once output across restarts, and nothing is ever overwritten.
+Rejected requests land in their side partition and never block the stream.
 """
 
 from __future__ import annotations
@@ -17,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from levelcast.operators import trees
 from levelcast.operators.requests import REASONS, is_valid
-from levelcast.plans.requests import DEFAULT_RUN_DATE, scored_frame, scored_output
+from levelcast.plans.requests import DEFAULT_RUN_DATE, scored_frame
 from levelcast.session import new_output_dir
 from levelcast.sources.bundles import load_bundle
 from levelcast.sources.tables import stream_table
@@ -30,8 +30,8 @@ RESEND_WINDOW = "2 days"
 def start_request_stream(spark: SparkSession, base: str, out: str, bundle_id: str = "v1",
                          run_date: str = DEFAULT_RUN_DATE, source: DataFrame | None = None,
                          max_files: int | None = None, available_now: bool = True):
-    """Start the scoring stream; scored rows go to ``out/scored/batch=<id>``,
-    rejects to ``out/rejected/batch=<id>``, state to ``out/_checkpoint``."""
+    """Start the scoring stream; rows go to ``out/requests/status=scored``
+    and ``status=rejected``, state to ``out/_checkpoint``."""
     bundle = load_bundle(spark, base, bundle_id)
     requests = source if source is not None else stream_table(
         spark, base, "score_requests", max_files=max_files)
@@ -40,24 +40,27 @@ def start_request_stream(spark: SparkSession, base: str, out: str, bundle_id: st
               .withWatermark("_event_ts", RESEND_WINDOW)
               .dropDuplicatesWithinWatermark(["request_id"]))
     scored = scored_frame(unique, bundle, run_date)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        scored_output(batch, bundle).write.mode("overwrite").parquet(
-            f"{out}/scored/batch={batch_id}")
-        (batch.filter(~is_valid())
-         .select("request_id", F.get(F.col(REASONS), 0).alias("reason"), F.col(REASONS).alias("reasons"))
-         .write.mode("overwrite").parquet(f"{out}/rejected/batch={batch_id}"))
-        batch.unpersist()
-
-    writer = (scored.writeStream.foreachBatch(write_batch)
+    rows = scored.select(
+        "request_id",
+        F.col("_tanggal").alias("tanggal"), F.col("_komoditas").alias("komoditas"),
+        F.col("_provinsi").alias("provinsi"), "prediksi",
+        *trees.probability_columns(bundle),
+        F.get(F.col(REASONS), 0).alias("reason"), F.col(REASONS).alias("reasons"),
+        F.when(is_valid(), F.lit("scored")).otherwise(F.lit("rejected")).alias("status"))
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .partitionBy("status")
+              .option("path", f"{out}/requests")
               .option("checkpointLocation", f"{out}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_stream_output(spark: SparkSession, out: str, kind: str = "scored") -> DataFrame:
-    return spark.read.parquet(f"{out}/{kind}").drop("batch")
+    """Scored rows (``kind='scored'``) or the rejects with their reasons."""
+    rows = spark.read.parquet(f"{out}/requests").filter(F.col("status") == kind)
+    if kind == "scored":
+        return rows.drop("reason", "reasons", "status")
+    return rows.select("request_id", "reason", "reasons")
 
 
 def score_request_stream(spark: SparkSession, base: str, bundle_id: str = "v1",

@@ -63,14 +63,18 @@ def test_merge_rerun_gives_same_table(spark, small, tmp_path):
     raw = history.read_trades(spark, small)
     history.merge_late_trades_job(spark, raw, store, None, "2024-07-01")
     first = history.merge_late_trades_job(spark, raw, store, "2024-07-01", "2025-06-01")
-    a = history.read_store(spark, first).collect()
-    # A rerun of the same run after a stop rewrites the same folder.
-    again = history.merge_late_trades_job(spark, raw, store, "2024-07-01", "2025-06-01")
-    b = history.read_store(spark, again).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
-    full = history.build_daily_prices(spark, small)
-    assert full.count() == len(a)
-    assert len(history.runs_log(spark, store)) == 3
+    # A rerun of a finished run finds it in the log and changes nothing.
+    assert history.merge_late_trades_job(spark, raw, store, "2024-07-01", "2025-06-01") == first
+    assert len(history.runs_log(spark, store)) == 2
+    # A rerun after a stop (no log entry yet) starts a fresh attempt from
+    # the same inputs and gives the same table.
+    other = str(tmp_path / "other")
+    history.merge_late_trades_job(spark, raw, other, None, "2024-07-01")
+    again = history.merge_late_trades_job(spark, raw, other, "2024-07-01", "2025-06-01")
+    a = sorted(map(tuple, history.read_store(spark, first).collect()))
+    b = sorted(map(tuple, history.read_store(spark, again).collect()))
+    assert a == b
+    assert history.build_daily_prices(spark, small).count() == len(a)
 
 
 def test_edit_job_writes_edited_table(spark, small, tmp_path):
