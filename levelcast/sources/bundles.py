@@ -33,9 +33,11 @@ from levelcast.sources.tables import read_table, table_path
 BUNDLE_TABLES = ["bundle_models", "bundle_features", "bundle_vocab",
                  "bundle_scaler", "bundle_trees"]
 
-# Upper bound on the rows one bundle may hold in any table before it is
-# refused; it keeps the driver-side copy and the compiled plan small.
-MAX_BUNDLE_ROWS = 200_000
+# Upper bound on the rows one bundle may hold before it is refused; it keeps
+# the driver-side copy bounded. A fitted forest stores at most
+# trees x (2^(depth+1) - 1) nodes per commodity behind its router
+# (40 x 511 x commodities with the default fit), whatever the data size.
+MAX_BUNDLE_ROWS = 1_000_000
 
 MODELS_SCHEMA = T.StructType([
     T.StructField("bundle_id", T.StringType()),
