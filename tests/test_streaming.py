@@ -64,6 +64,11 @@ def test_request_stream_equals_batch_over_batches_and_restart(spark, small, tmp_
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
     assert got.select("request_id").distinct().count() == got.count()
+    rejected = request_stream.read_stream_output(spark, out, "rejected")
+    counts = requests.count_scored_rows(spark, small).first()
+    assert rejected.count() == counts["rejected"]
+    assert rejected.select("request_id").distinct().count() == counts["rejected"]
+    assert rejected.filter(F.col("reason").isNull()).count() == 0
 
 
 def test_price_stream_equals_batch(spark, small, tmp_path):
