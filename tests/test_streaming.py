@@ -88,3 +88,6 @@ def test_price_stream_equals_batch(spark, small, tmp_path):
     assert joined.filter(F.col("g.n_trades") != F.col("e.n_trades")).count() == 0
     quarantined = spark.read.parquet(f"{out}/quarantine")
     assert quarantined.select("trade_id").distinct().count() == quarantined.count()
+    batch = history.validate_trades(spark, small).filter(F.col("status") != "ok")
+    assert quarantined.select("trade_id", "status").exceptAll(batch).count() == 0
+    assert batch.exceptAll(quarantined.select("trade_id", "status")).count() == 0
