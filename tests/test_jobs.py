@@ -34,8 +34,13 @@ def test_upload_job_writes_each_accepted_file(spark, small, tmp_path):
     out = str(tmp_path / "up")
     paths = uploads.score_uploads_job(spark, small, out)
     counts = {r["upload_id"]: r["rows"] for r in spark.read.parquet(paths["counts"]).collect()}
-    failed = {r["upload_id"] for r in spark.read.parquet(paths["failed"]).collect()}
+    failed_rows = spark.read.parquet(paths["failed"])
+    failed = {r["upload_id"] for r in failed_rows.collect()}
     assert not (set(counts) & failed)
+    assert failed_rows.exceptAll(uploads.reject_bad_uploads(spark, small)).count() == 0
+    assert uploads.reject_bad_uploads(spark, small).exceptAll(failed_rows).count() == 0
+    scored = uploads.score_uploads(spark, small).groupBy("upload_id").count().collect()
+    assert {r["upload_id"]: r["count"] for r in scored} == counts
     for upload_id, n in counts.items():
         parts = sorted(glob.glob(f"{paths['files']}/upload_id={upload_id}/part-*"))
         text = "".join(open(p, encoding="utf-8").read() for p in parts)
