@@ -17,7 +17,10 @@ WRITE_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
-READ_OPTIONS = dict(WRITE_OPTIONS, multiLine="true", mode="FAILFAST")
+# On reading, an unquoted empty field is NULL and a quoted one ("") is an
+# empty string: the parser hands back ``nullValue`` for unquoted empty fields
+# only, so it is set to a control character that no written field holds.
+READ_OPTIONS = dict(WRITE_OPTIONS, multiLine="true", mode="FAILFAST", nullValue="\u0001")
 
 
 def write_csv(df: DataFrame, path: str) -> str:

@@ -95,3 +95,18 @@ def test_label_job_stores_cuts_with_cutoff(spark, small, tmp_path):
     cuts = spark.read.parquet(paths["cuts"])
     assert set(cuts.columns) >= {"komoditas", "q1", "q2", "n", "cutoff"}
     assert cuts.filter(F.col("q1") > F.col("q2")).count() == 0
+
+
+def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
+    import datetime
+    # Made-up rows with commas, quotes, a line break, outer spaces, an empty
+    # string, a NULL and doubles that need all their digits.
+    rows = [(1, datetime.date(2024, 3, 15), "a, b", ' "quoted" ', 0.1 + 0.2),
+            (2, None, "line\nbreak", "", 1e-300),
+            (3, datetime.date(2021, 1, 3), None, "  spaced  ", 0.506480391055654)]
+    df = spark.createDataFrame(rows, "id bigint, d date, s string, t string, x double")
+    path = str(tmp_path / "csv")
+    from levelcast.sources.csv import write_csv
+    write_csv(df, path)
+    back = read_csv(spark, path, df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
