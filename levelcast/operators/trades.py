@@ -42,8 +42,9 @@ def trade_status(komoditas: str = "komoditas", provinsi: str = "provinsi") -> Co
         (F.col(komoditas).isNull() | (kn == ""), "missing_komoditas"),
         (F.col(provinsi).isNull() | (pn == ""), "missing_provinsi"),
         (F.col("tanggal").isNull(), "missing_tanggal"),
-        (F.col("quantity_kg").isNull(), "missing_quantity"),
-        (F.col("amount_idr").isNull(), "missing_amount"),
+        # NaN counts as missing, as in the daily prices.
+        (F.col("quantity_kg").isNull() | F.isnan("quantity_kg"), "missing_quantity"),
+        (F.col("amount_idr").isNull() | F.isnan("amount_idr"), "missing_amount"),
         (F.col("quantity_kg") <= 0, "bad_quantity"),
         (F.col("amount_idr") <= 0, "bad_amount"),
     ]

@@ -131,8 +131,8 @@ SELECT t.trade_id,
   CASE WHEN t.komoditas IS NULL OR v.komoditas = '' THEN 'missing_komoditas'
        WHEN t.provinsi IS NULL OR v.provinsi = '' THEN 'missing_provinsi'
        WHEN t.tanggal IS NULL THEN 'missing_tanggal'
-       WHEN t.quantity_kg IS NULL THEN 'missing_quantity'
-       WHEN t.amount_idr IS NULL THEN 'missing_amount'
+       WHEN t.quantity_kg IS NULL OR isnan(t.quantity_kg) THEN 'missing_quantity'
+       WHEN t.amount_idr IS NULL OR isnan(t.amount_idr) THEN 'missing_amount'
        WHEN t.quantity_kg <= 0 THEN 'bad_quantity'
        WHEN t.amount_idr <= 0 THEN 'bad_amount'
        ELSE 'ok' END AS status
