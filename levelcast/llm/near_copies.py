@@ -10,7 +10,9 @@
 4. Survivors are confirmed on the full sets of shingles, and confirmed links are
    joined to components.
 5. Bands that still hold several components are compared in full, in blocks
-   inside the tasks, so no link is lost for lack of a common partner.
+   inside the tasks, so no link is lost for lack of a common partner. Of each
+   two components only the likeliest pairs leave a task, more in every pass,
+   until each plausible pair was tested or its components are one.
 """
 
 from __future__ import annotations
@@ -101,10 +103,6 @@ def _unpack(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, HASHES)
 
 
-def _rows(names: str, columns: list) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names.split())
-
-
 def hash_documents(docs: DataFrame, words: int) -> DataFrame:
     """Per document: row (a hash of id and text), size and key of its set, signature."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,15 +146,18 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame, threshold: float) -> Data
         run, "a long, b long, matches long")
 
 
-def pairs_across(members: DataFrame, classes: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
+def pairs_across(members: DataFrame, classes: DataFrame, labels: DataFrame, threshold: float,
+                 most: int) -> DataFrame:
     """Likely pairs from bands that hold classes of several components.
 
-    Large bands are cut into blocks, and every two blocks meet in one group.
+    Large bands are cut into blocks, and every two blocks meet in one group. A
+    group gives the ``most`` likeliest pairs of each two components, and in
+    ``left`` how many more it has.
     """
     least = least_matches(threshold)
     known = members.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
     mixed = known.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                      F.count("*").alias("size")).where("low != high and size > 2")
+                                      F.count("*").alias("size")).where("low != high")
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks)
     rows = known.join(mixed, "band").select(
@@ -164,12 +165,22 @@ def pairs_across(members: DataFrame, classes: DataFrame, labels: DataFrame, thre
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
         F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "node", "label")
 
-    def compare(nodes: np.ndarray, labels: np.ndarray, signs: np.ndarray) -> Iterator[tuple]:
+    def compare(nodes: np.ndarray, labels: np.ndarray, signs: np.ndarray) -> np.ndarray:
+        found = [np.zeros((3, 0), np.int64)]
         for i in range(len(nodes) - 1):
             others = i + 1 + np.flatnonzero(labels[i + 1:] != labels[i])
             alive, matches = plausible(np.broadcast_to(signs[i], (len(others), HASHES)), signs[others], least)
-            for j, m in zip(others[alive], matches):
-                yield min(nodes[i], nodes[j]), max(nodes[i], nodes[j]), m
+            found.append(np.stack([np.full(len(alive), i), others[alive], matches]))
+        i, j, matches = np.concatenate(found, 1)
+        low, high = np.minimum(labels[i], labels[j]), np.maximum(labels[i], labels[j])
+        order = np.lexsort([nodes[j], nodes[i], -matches, high, low])
+        starts = np.flatnonzero(np.diff(low[order], prepend=-1) | np.diff(high[order], prepend=-1))
+        sizes = np.diff(np.append(starts, len(order)))
+        taken = order[np.arange(len(order)) - np.repeat(starts, sizes) < most]
+        a, b = nodes[i[taken]], nodes[j[taken]]
+        left = np.zeros(len(taken), np.int64)
+        left[:1] = len(order) - len(taken)
+        return np.stack([np.minimum(a, b), np.maximum(a, b), left])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -179,26 +190,24 @@ def pairs_across(members: DataFrame, classes: DataFrame, labels: DataFrame, thre
             table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
             groups = table.column("group").to_numpy()
             edges = np.flatnonzero(np.diff(groups, prepend=groups[:1] - 1, append=groups[-1:] + 1))
-            found = _groups(table.slice(0, edges[-2]), edges[:-1], compare)
+            yield from _groups(table.slice(0, edges[-2]), edges[:-1], compare)
             held = table.slice(edges[-2]).to_batches()[0]
-            if found:
-                yield _rows("a b matches", list(zip(*found)))
         if held is not None:
-            found = _groups(held, np.array([0, held.num_rows]), compare)
-            if found:
-                yield _rows("a b matches", list(zip(*found)))
+            yield from _groups(held, np.array([0, held.num_rows]), compare)
 
     return rows.join(classes.select("node", "signature"), "node").select(
         "group", "node", "label", "signature").repartition("group").sortWithinPartitions("group").mapInArrow(
-        run, "a long, b long, matches long").distinct()
+        run, "a long, b long, left long").groupBy("a", "b").agg(F.max("left").alias("left"))
 
 
-def _groups(table, edges: np.ndarray, compare) -> list[tuple]:
+def _groups(table, edges: np.ndarray, compare) -> Iterator[pa.RecordBatch]:
     if not table.num_rows:
-        return []
+        return
     nodes, labels = (table.column(c).to_numpy() for c in ("node", "label"))
     signs = _unpack(table.column("signature"))
-    return [x for a, b in zip(edges[:-1], edges[1:]) for x in compare(nodes[a:b], labels[a:b], signs[a:b])]
+    found = np.concatenate([compare(nodes[a:b], labels[a:b], signs[a:b])
+                            for a, b in zip(edges[:-1], edges[1:])], 1)
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["a", "b", "left"])
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -248,10 +257,20 @@ def _labelled(docs: DataFrame, words: int, percent: int) -> DataFrame:
     leaders = members.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("size")).where("size > 1")
     pairs = members.join(leaders, "band").where("node != a").select("a", F.col("node").alias("b")).distinct()
     likely = likely_pairs(pairs, classes, threshold).groupBy("b").agg(F.max_by("a", "matches").alias("a"))
-    links = materialize(confirmed(materialize(likely), classes, docs, words, percent))
-    more = materialize(pairs_across(members, classes, components(links), threshold))
-    links = links.union(confirmed(more, classes, docs, words, percent))
-    labels = components(links)
+    tested = materialize(likely.select("a", "b"))
+    links = materialize(confirmed(tested, classes, docs, words, percent))
+    labels, most = components(links), 1
+    while True:
+        found = materialize(pairs_across(members, classes, labels, threshold, most))
+        more = materialize(found.join(tested, ["a", "b"], "left_anti").select("a", "b"))
+        new, left = more.count(), found.agg(F.sum("left")).first()[0]
+        if new:
+            tested = tested.union(more)
+            links = materialize(links.union(confirmed(more, classes, docs, words, percent)))
+            labels = components(links)
+        elif not left:
+            break
+        most *= 8
     nodes = classes.select("key", "node").join(labels, "node", "left").select(
         "key", F.coalesce("component", "node").alias("component"))
     return hashed.select("doc_id", "row", "n_shingles", "key").join(nodes, "key", "left")
