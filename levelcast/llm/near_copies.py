@@ -10,9 +10,8 @@
 4. Survivors are confirmed on the full sets of shingles, and confirmed links are
    joined to components.
 5. Bands that still hold several components are compared in full, in blocks
-   inside the tasks, so no link is lost for lack of a common partner. Of each
-   two components only the likeliest pairs leave a task, more in every pass,
-   until each plausible pair was tested or its components are one.
+   inside the tasks, so no link is lost for lack of a common partner. Only
+   confirmed links leave a task, never the pairs of a group.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ from levelcast.sources.tables import read_table
 BAND_ROWS, BANDS = 4, 24          # finds a pair of similarity 0.8 but for 3 in a million
 HASHES = BAND_ROWS * BANDS
 BATCH = 16                        # hashes compared at a time
-MISS = 1e-5                       # chance of a wanted similarity below which a pair is dropped
+MISS = 1e-4                       # chance of a wanted similarity below which a pair is dropped
 BLOCK_ROWS = 1024                 # classes of a band compared at a time
 
 _FACTORS = mix64(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) | np.uint64(1)
@@ -124,10 +123,10 @@ def hash_documents(docs: DataFrame, words: int) -> DataFrame:
 
 
 def band_members(classes: DataFrame) -> DataFrame:
-    """One row per class and band: band (a hash of its number and values), node."""
+    """One row per class and band: node, the band's number, and a hash of its values."""
     part = lambda i: F.substring("signature", 4 * BAND_ROWS * i + 1, 4 * BAND_ROWS)
-    return classes.select("node", F.explode(F.array(*(
-        F.xxhash64(F.lit(i), part(i)) for i in range(BANDS)))).alias("band"))
+    return classes.select("node", F.posexplode(F.array(*(
+        F.xxhash64(F.lit(i), part(i)) for i in range(BANDS)))).alias("number", "band"))
 
 
 def likely_pairs(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
@@ -146,68 +145,120 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame, threshold: float) -> Data
         run, "a long, b long, matches long")
 
 
-def pairs_across(members: DataFrame, classes: DataFrame, labels: DataFrame, threshold: float,
-                 most: int) -> DataFrame:
-    """Likely pairs from bands that hold classes of several components.
+def _pairs_of_group(group: dict[str, np.ndarray], signs: np.ndarray,
+                    least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Likely pairs of different components in a group, the likeliest first.
+
+    A pair counts only in the first band it shares, and between two blocks only
+    if it has one class in each.
+    """
+    labels, own = group["label"], group["own"]
+    one_block = (own == own[0]).all()
+    found = [np.zeros((3, 0), np.int64)]
+    for i in range(len(labels) - 1):
+        others = i + 1 + np.flatnonzero((labels[i + 1:] != labels[i]) & (one_block | (own[i + 1:] != own[i])))
+        if not len(others):
+            continue
+        alive, matches = plausible(np.broadcast_to(signs[i], (len(others), HASHES)), signs[others], least)
+        others = others[alive]
+        first = (signs[others] == signs[i]).reshape(-1, BANDS, BAND_ROWS).all(2).argmax(1) == group["number"][0]
+        found.append(np.stack([np.full(first.sum(), i), others[first], matches[first]]))
+    i, j, matches = np.concatenate(found, 1)
+    order = np.argsort(-matches, kind="stable")
+    return i[order], j[order]
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The groups of record batches that are sorted by ``group``."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        edges = np.flatnonzero(np.diff(table.column("group").to_numpy())) + 1
+        for start, stop in zip([0, *edges], edges):
+            yield table.slice(start, stop - start)
+        held = table.slice(edges[-1] if len(edges) else 0)
+    if held is not None:
+        yield held
+
+
+GROUPED = "group long, number int, own int, node long, label long"
+
+
+def _arrays(group: pa.Table) -> dict[str, np.ndarray]:
+    return {c: group.column(c).to_numpy() for c in ("number", "own", "node", "label")}
+
+
+def links_across(members: DataFrame, classes: DataFrame, labels: DataFrame, docs: DataFrame,
+                 words: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) between components that share a band.
 
     Large bands are cut into blocks, and every two blocks meet in one group. A
-    group gives the ``most`` likeliest pairs of each two components, and in
-    ``left`` how many more it has.
+    first pass over the signatures finds the classes with a likely partner;
+    only their texts are sent to the groups, once each.
     """
-    least = least_matches(threshold)
+    least = least_matches(percent / 100)
     known = members.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
     mixed = known.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"),
                                       F.count("*").alias("size")).where("low != high")
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks)
+    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     rows = known.join(mixed, "band").select(
-        "band", "node", "label", own.alias("own"),
+        "band", "number", "node", "label", own.alias("own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
-        F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "node", "label")
-
-    def compare(nodes: np.ndarray, labels: np.ndarray, signs: np.ndarray) -> np.ndarray:
-        found = [np.zeros((3, 0), np.int64)]
-        for i in range(len(nodes) - 1):
-            others = i + 1 + np.flatnonzero(labels[i + 1:] != labels[i])
-            alive, matches = plausible(np.broadcast_to(signs[i], (len(others), HASHES)), signs[others], least)
-            found.append(np.stack([np.full(len(alive), i), others[alive], matches]))
-        i, j, matches = np.concatenate(found, 1)
-        low, high = np.minimum(labels[i], labels[j]), np.maximum(labels[i], labels[j])
-        order = np.lexsort([nodes[j], nodes[i], -matches, high, low])
-        starts = np.flatnonzero(np.diff(low[order], prepend=-1) | np.diff(high[order], prepend=-1))
-        sizes = np.diff(np.append(starts, len(order)))
-        taken = order[np.arange(len(order)) - np.repeat(starts, sizes) < most]
-        a, b = nodes[i[taken]], nodes[j[taken]]
-        left = np.zeros(len(taken), np.int64)
-        left[:1] = len(order) - len(taken)
-        return np.stack([np.minimum(a, b), np.maximum(a, b), left])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            groups = table.column("group").to_numpy()
-            edges = np.flatnonzero(np.diff(groups, prepend=groups[:1] - 1, append=groups[-1:] + 1))
-            yield from _groups(table.slice(0, edges[-2]), edges[:-1], compare)
-            held = table.slice(edges[-2]).to_batches()[0]
-        if held is not None:
-            yield from _groups(held, np.array([0, held.num_rows]), compare)
-
-    return rows.join(classes.select("node", "signature"), "node").select(
-        "group", "node", "label", "signature").repartition("group").sortWithinPartitions("group").mapInArrow(
-        run, "a long, b long, left long").groupBy("a", "b").agg(F.max("left").alias("left"))
-
-
-def _groups(table, edges: np.ndarray, compare) -> Iterator[pa.RecordBatch]:
-    if not table.num_rows:
-        return
-    nodes, labels = (table.column(c).to_numpy() for c in ("node", "label"))
-    signs = _unpack(table.column("signature"))
-    found = np.concatenate([compare(nodes[a:b], labels[a:b], signs[a:b])
-                            for a, b in zip(edges[:-1], edges[1:])], 1)
-    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["a", "b", "left"])
+        F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("group"),
+        "number", "own", "node", "label")
+
+    def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            i, j = _pairs_of_group(_arrays(group), _unpack(group.column("signature")), least)
+            if len(i):
+                yield from group.drop_columns("signature").take(np.union1d(i, j)).combine_chunks().to_batches()
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            rows = _arrays(group)
+            sets = shingle_sets(group.column("text").cast(pa.binary()).to_pylist(), words)
+            root, links = {}, []
+
+            def find(label: int) -> int:
+                while label in root:
+                    label = root[label]
+                return label
+
+            for i, j in zip(*_pairs_of_group(rows, _unpack(group.column("signature")), least)):
+                a, b = find(rows["label"][i]), find(rows["label"][j])
+                if a != b and overlap(sets[i], sets[j], percent):
+                    root[a] = b
+                    links.append((rows["node"][i], rows["node"][j]))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*links)], names=["a", "b"])
+
+    def by_group(rows: DataFrame) -> DataFrame:
+        return rows.repartition("group").sortWithinPartitions("group", "node")
+
+    signed = rows.join(classes.select("node", "signature"), "node")
+    wanted = materialize(by_group(signed.select("group", "number", "own", "node", "label", "signature"))
+                         .mapInArrow(with_partner, GROUPED))
+    texts = measured(wanted.select("node").distinct().join(classes, "node").select("node", "row", "signature"))
+    texts = _texts(docs).join(texts, F.col("of") == F.col("row")).dropDuplicates(["node"])
+    return by_group(wanted.join(texts, "node").select(
+        "group", "number", "own", "node", "label", "signature", "text")).mapInArrow(confirm, "a long, b long")
+
+
+def overlap(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets of shingles share ``percent`` or more of their union."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = np.concatenate([a, b])
+    both.sort()
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.xxhash64("doc_id", "text").alias("of"), "text")
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -217,15 +268,14 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
             for block in text_blocks(iter([batch]), "text_a", 1 << 20):
                 first, second = (shingle_sets(block.column(c).cast(pa.binary()).to_pylist(), words)
                                  for c in ("text_a", "text_b"))
-                shared = np.array([len(np.intersect1d(x, y, True)) for x, y in zip(first, second)])
-                total = np.array([len(x) + len(y) for x, y in zip(first, second)]) - shared
-                yield block.select(["a", "b"]).filter(pa.array(100 * shared >= percent * total))
+                near = [overlap(x, y, percent) for x, y in zip(first, second)]
+                yield block.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     def side(name: str) -> DataFrame:
         rows = measured(pairs.select("a", "b").join(
             classes.select(F.col("node").alias(name), "row"), name).select("a", "b", "row"))
-        texts = docs.select(F.xxhash64("doc_id", "text").alias("of"), F.col("text").alias(f"text_{name}"))
-        return texts.join(rows, F.col("of") == F.col("row")).select("a", "b", f"text_{name}")
+        return _texts(docs).join(rows, F.col("of") == F.col("row")).select(
+            "a", "b", F.col("text").alias(f"text_{name}"))
 
     return side("a").join(side("b"), ["a", "b"]).select("a", "b", "text_a", "text_b").mapInArrow(
         run, "a long, b long").distinct()
@@ -257,20 +307,9 @@ def _labelled(docs: DataFrame, words: int, percent: int) -> DataFrame:
     leaders = members.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("size")).where("size > 1")
     pairs = members.join(leaders, "band").where("node != a").select("a", F.col("node").alias("b")).distinct()
     likely = likely_pairs(pairs, classes, threshold).groupBy("b").agg(F.max_by("a", "matches").alias("a"))
-    tested = materialize(likely.select("a", "b"))
-    links = materialize(confirmed(tested, classes, docs, words, percent))
-    labels, most = components(links), 1
-    while True:
-        found = materialize(pairs_across(members, classes, labels, threshold, most))
-        more = materialize(found.join(tested, ["a", "b"], "left_anti").select("a", "b"))
-        new, left = more.count(), found.agg(F.sum("left")).first()[0]
-        if new:
-            tested = tested.union(more)
-            links = materialize(links.union(confirmed(more, classes, docs, words, percent)))
-            labels = components(links)
-        elif not left:
-            break
-        most *= 8
+    links = materialize(confirmed(materialize(likely), classes, docs, words, percent))
+    more = materialize(links_across(members, classes, components(links), docs, words, percent))
+    labels = components(links.union(more))
     nodes = classes.select("key", "node").join(labels, "node", "left").select(
         "key", F.coalesce("component", "node").alias("component"))
     return hashed.select("doc_id", "row", "n_shingles", "key").join(nodes, "key", "left")
