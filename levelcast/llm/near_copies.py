@@ -190,18 +190,21 @@ def _arrays(group: pa.Table) -> dict[str, np.ndarray]:
     return {c: group.column(c).to_numpy() for c in ("number", "own", "node", "label")}
 
 
-def links_across(members: DataFrame, classes: DataFrame, labels: DataFrame, docs: DataFrame,
+def links_across(shared: DataFrame, classes: DataFrame, labels: DataFrame, docs: DataFrame,
                  words: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) between components that share a band.
 
+    ``shared`` has the members (band, number, node) of bands with several classes,
+    and the ``size`` of each band.
+
     Large bands are cut into blocks, and every two blocks meet in one group. A
     first pass over the signatures finds the classes with a likely partner;
     only their texts are sent to the groups, once each.
     """
     least = least_matches(percent / 100)
-    known = members.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    mixed = known.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                      F.count("*").alias("size")).where("low != high")
+    known = shared.join(measured(labels), "node", "left").withColumn("label", F.coalesce("component", "node"))
+    mixed = known.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where(
+        "low != high")
     blocks = F.ceil(F.col("size") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     rows = known.join(mixed, "band").select(
@@ -305,10 +308,11 @@ def _labelled(docs: DataFrame, words: int, percent: int) -> DataFrame:
         "node", F.monotonically_increasing_id()))
     members = band_members(classes)
     leaders = members.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("size")).where("size > 1")
-    pairs = members.join(leaders, "band").where("node != a").select("a", F.col("node").alias("b")).distinct()
+    shared = materialize(members.join(leaders, "band"))
+    pairs = shared.where("node != a").select("a", F.col("node").alias("b")).distinct()
     likely = likely_pairs(pairs, classes, threshold).groupBy("b").agg(F.max_by("a", "matches").alias("a"))
     links = materialize(confirmed(materialize(likely), classes, docs, words, percent))
-    more = materialize(links_across(members, classes, components(links), docs, words, percent))
+    more = materialize(links_across(shared, classes, components(links), docs, words, percent))
     labels = components(links.union(more))
     nodes = classes.select("key", "node").join(labels, "node", "left").select(
         "key", F.coalesce("component", "node").alias("component"))
