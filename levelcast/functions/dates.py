@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A leading ISO date, then nothing, or a 'T' / space and a time (any offset).
-LEADING_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
+# An ISO date, then nothing, or a 'T' / space and a time (any offset).
+LEADING_ISO_DATE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+                    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)? ?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$")
 
 
 def parse_leading_date(col: Column | str) -> Column:

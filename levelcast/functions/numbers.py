@@ -18,13 +18,15 @@ INFINITY_PATTERN = r"^(?i)[+-]?(inf|infinity)$"
 def parse_decimal(col: Column | str) -> Column:
     """Finite double for a decimal spelling, else NULL (never an error)."""
     text = strip_outer(F.col(col) if isinstance(col, str) else col)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def is_infinity(col: Column | str) -> Column:
-    """True when the trimmed text spells an infinity."""
+    """True when the trimmed text spells an infinity or a number too large for a double."""
     text = strip_outer(F.col(col) if isinstance(col, str) else col)
-    return F.coalesce(text.rlike(INFINITY_PATTERN), F.lit(False))
+    too_large = text.rlike(DECIMAL_PATTERN) & (F.abs(text.try_cast("double")) == float("inf"))
+    return F.coalesce(text.rlike(INFINITY_PATTERN) | too_large, F.lit(False))
 
 
 def nan_to_null(col: Column | str) -> Column:

@@ -58,8 +58,9 @@ def build_daily_prices_job(spark: SparkSession, base: str, out: str) -> dict:
     """Write the daily price table (with its sums, so later runs can merge
     late trades without re-reading old ones) and the quarantined trades."""
     raw = read_trades(spark, base)
-    sums = trades.valid_price_sums(raw, PRICE_KEYS)
-    sums.write.mode("errorifexists").parquet(f"{out}/daily")
+    prices = trades.valid_price_sums(raw, PRICE_KEYS).withColumn(
+        "harga", F.col("sum_amount") / F.col("sum_quantity"))
+    prices.write.mode("errorifexists").parquet(f"{out}/daily")
     trades.quarantine(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return {"daily": f"{out}/daily", "quarantine": f"{out}/quarantine"}
 

@@ -300,8 +300,9 @@ def estimate_standard_lags(spark: SparkSession, base: str, bundle_id: str = "v1"
 
 def standardize_features(spark: SparkSession, base: str, bundle_id: str = "v2") -> DataFrame:
     """Advanced requests: z = (x - mean) / scale per numeric input, NULLs
-    imputed first (so they give 0); scaler rows bound by feature name."""
-    bundle = load_bundle(spark, base, bundle_id)
+    imputed first (so they give 0); scaler rows bound by feature name. Only the
+    scaler is used, so a bundle with faulty trees still serves."""
+    bundle = load_bundle(spark, base, bundle_id, check=False)
     df = read_requests(spark, base, mode="advanced")
     values = mode_values(df, bundle)
     means, scales = bundle.means(), bundle.scales()

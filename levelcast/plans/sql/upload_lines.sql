@@ -46,12 +46,12 @@ numbers AS (
   FROM cells c WHERE feature IN (SELECT feature FROM sc)),
 names AS (
   SELECT c.upload_id, c.line_no, c.feature, c.trimmed,
-    c.raw IS NULL OR regexp_matches(c.trimmed, '^[+-]?[0-9]+$') AS is_int,
+    regexp_matches(c.trimmed, '^[+-]?[0-9]+$') AS is_int,
     v.code
   FROM cells c LEFT JOIN voc v ON v.field = c.feature AND v.value = lower(c.trimmed)
   WHERE c.feature IN ('komoditas', 'provinsi')),
 name_facts AS (
-  SELECT upload_id, feature, bool_and(is_int) AS codes, bool_or(code IS NULL) AS any_unknown
+  SELECT upload_id, feature, coalesce(bool_and(is_int), false) AS codes, bool_or(code IS NULL) AS any_unknown
   FROM names GROUP BY ALL),
 file_facts AS (
   SELECT h.upload_id, h.duplicate_header, h.date_column,

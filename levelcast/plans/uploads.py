@@ -33,8 +33,7 @@ REASONS = ["duplicate_header", "missing_feature", "unknown_category", "infinite_
 
 
 def read_lines(spark: SparkSession, base: str) -> DataFrame:
-    # (upload_id, line_no) never repeats except as exact copies.
-    return read_table(spark, base, "upload_lines").select("upload_id", "line_no", "line").distinct()
+    return read_table(spark, base, "upload_lines").select("upload_id", "line_no", "line")
 
 
 def parse_uploads(spark: SparkSession, base: str) -> DataFrame:
@@ -76,7 +75,7 @@ def _line_facts(lines: DataFrame, bundle: Bundle) -> DataFrame:
     cols = {}
     for f in schema.CATEGORY_FEATURES:
         text = up.field(f)
-        cols[f"_{f}_int"] = text.isNull() | strip_outer(text).rlike(INTEGER_TEXT)
+        cols[f"_{f}_int"] = strip_outer(text).rlike(INTEGER_TEXT)
         cols[f"_{f}_unknown"] = code_of(bundle, f, normalize_name(text)).isNull()
     inf = F.lit(False)
     for f in bundle.scaler_features():
@@ -90,7 +89,9 @@ def file_verdicts(lines: DataFrame, header_rows: DataFrame, bundle: Bundle) -> D
     column, whether it holds codes."""
     facts = _line_facts(lines, bundle)
     agg = facts.groupBy("upload_id").agg(
-        *[F.bool_and(f"_{f}_int").alias(f"{f}_codes") for f in schema.CATEGORY_FEATURES],
+        # Only a column with a value can be codes; bool_and skips NULL fields.
+        *[F.coalesce(F.bool_and(f"_{f}_int"), F.lit(False)).alias(f"{f}_codes")
+          for f in schema.CATEGORY_FEATURES],
         *[F.bool_or(f"_{f}_unknown").alias(f"_{f}_maybe_unknown")
           for f in schema.CATEGORY_FEATURES],
         F.bool_or("_inf").alias("_any_inf"))

@@ -42,12 +42,14 @@ def work_dir(spark: SparkSession) -> str:
     """Return the shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Written tables that cut lineage, job outputs of the self-checking queries
-    and streaming checkpoints live below it. When the setting is unset (a
-    local run or a test) a private folder is created and registered as the
-    checkpoint folder, so later calls reuse it.
+    and streaming checkpoints live below it. When the setting is unset, a run on
+    a cluster fails, since its executors share no other folder; a local run or a
+    test gets a private folder, which later calls reuse.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="levelcast-"))
         path = spark.sparkContext.getCheckpointDir()
     elif spark.sparkContext.getCheckpointDir() is None:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from levelcast import schema
 
-# Commas outside double quotes separate fields.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it; commas between double quotes belong to the
+# field. Possessive repeats never step back, so a line takes linear time.
+FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
 
 # Field texts read as missing, matched exactly and untrimmed (the default NA
 # spellings of common CSV readers).
@@ -31,7 +32,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """array<string> of the line's fields, unquoted; spaces are kept."""
-    return F.transform(F.split(line, FIELD_SPLIT, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1)), unquote)
 
 
 def null_token(field: Column) -> Column:

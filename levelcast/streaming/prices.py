@@ -1,11 +1,10 @@
 """Daily prices maintained continuously from the trade feed.
 
-Event time is the trade day. Trades arrive up to 90 days after their day and
-the feed is ordered by arrival, so a watermark of ``LATE_WINDOW`` on the trade
-day keeps every day open for at least 90 days after its latest arrival, and
-lets Spark drop the state of older days. Resent copies are equal in every
-column and are removed with ``dropDuplicatesWithinWatermark`` on trade_id,
-also across micro-batches. The aggregation runs in update mode; every
+Every day stays open, so a trade counts however late it arrives: the state is
+one row per commodity, province and day, which the calendar bounds. Resent
+copies are removed by trade_id with a watermark on the time of arrival, also
+across micro-batches; a copy that trails its trade by more than
+``RESEND_WINDOW`` would count again. The aggregation runs in update mode; every
 micro-batch appends the new totals of the days it changed, tagged with its
 batch id, to a change log (``out/changes``), and the current table is the
 entry of the latest batch per day. A batch replayed after a restart appends
@@ -24,7 +23,7 @@ from levelcast.operators.trades import trade_status
 from levelcast.session import new_output_dir
 from levelcast.sources.tables import stream_table
 
-LATE_WINDOW = "92 days"
+RESEND_WINDOW = "92 days"
 KEYS = ["komoditas", "provinsi", "tanggal"]
 
 
@@ -48,17 +47,16 @@ def start_price_stream(spark: SparkSession, base: str, out: str,
         spark, base, "market_trades", max_files=max_files)
     valid = (_valid(raw.select("trade_id", "komoditas", "provinsi", "tanggal",
                                "quantity_kg", "amount_idr"))
-             .withColumn("day_ts", F.col("tanggal").cast("timestamp"))
-             .withWatermark("day_ts", LATE_WINDOW)
+             .withColumn("_arrived", F.current_timestamp())
+             .withWatermark("_arrived", RESEND_WINDOW)
              .dropDuplicatesWithinWatermark(["trade_id"]))
-    totals = (valid.groupBy("komoditas", "provinsi", "day_ts")
+    totals = (valid.groupBy(*KEYS)
               .agg(F.sum("amount_idr").alias("sum_amount"),
                    F.sum("quantity_kg").alias("sum_quantity"),
                    F.count(F.lit(1)).alias("n_trades")))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("komoditas", "provinsi", F.to_date("day_ts").alias("tanggal"),
-                      "sum_amount", "sum_quantity", "n_trades",
+        (batch.select(*KEYS, "sum_amount", "sum_quantity", "n_trades",
                       F.lit(batch_id).cast("bigint").alias("batch_id"))
          .write.mode("append").parquet(f"{out}/changes"))
 
@@ -66,10 +64,10 @@ def start_price_stream(spark: SparkSession, base: str, out: str,
                   .option("checkpointLocation", f"{out}/_checkpoint/prices"))
     bad = (raw.withColumn("status", trade_status())
            .filter(F.col("status") != "ok")
-           .withColumn("_arrival_ts", F.col("ingested_at").cast("timestamp"))
-           .withWatermark("_arrival_ts", LATE_WINDOW)
+           .withColumn("_arrived", F.current_timestamp())
+           .withWatermark("_arrived", RESEND_WINDOW)
            .dropDuplicatesWithinWatermark(["trade_id"]))
-    bad_writer = (bad.drop("_arrival_ts").writeStream.format("parquet").outputMode("append")
+    bad_writer = (bad.drop("_arrived").writeStream.format("parquet").outputMode("append")
                   .option("path", f"{out}/quarantine")
                   .option("checkpointLocation", f"{out}/_checkpoint/quarantine"))
     if available_now:

@@ -2,10 +2,9 @@
 
 Each micro-batch is scored with the same per-row plan as the batch job (the
 bundle is loaded once, when the query starts). Resent copies of a request are
-equal in every column, submitted_at included, so a watermark on submitted_at
-with ``dropDuplicatesWithinWatermark`` delivers each request_id once even when
-its copies land in different micro-batches, while the dedupe state stays
-bounded. Scored rows and rejects (with their reasons) go to one file sink
+removed by request_id with a watermark on the time of arrival, so each request
+is delivered once even when its copies land in different micro-batches, while
+the state stays bounded. No request is late by its submission time. Scored rows and rejects (with their reasons) go to one file sink
 partitioned by status; the file sink's own log with the checkpoint gives
 exactly-once output across restarts, and nothing is ever overwritten.
 Rejected requests land in their side partition and never block the stream.
@@ -23,7 +22,7 @@ from levelcast.session import new_output_dir
 from levelcast.sources.bundles import load_bundle
 from levelcast.sources.tables import stream_table
 
-# How long a resent copy may trail its first delivery.
+# How long after its first delivery a resent copy is still recognised.
 RESEND_WINDOW = "2 days"
 
 
@@ -35,9 +34,8 @@ def start_request_stream(spark: SparkSession, base: str, out: str, bundle_id: st
     bundle = load_bundle(spark, base, bundle_id)
     requests = source if source is not None else stream_table(
         spark, base, "score_requests", max_files=max_files)
-    # Watermarks need TIMESTAMP; submitted_at is wall-clock (NTZ) time.
-    unique = (requests.withColumn("_event_ts", F.col("submitted_at").cast("timestamp"))
-              .withWatermark("_event_ts", RESEND_WINDOW)
+    unique = (requests.withColumn("_arrived", F.current_timestamp())
+              .withWatermark("_arrived", RESEND_WINDOW)
               .dropDuplicatesWithinWatermark(["request_id"]))
     scored = scored_frame(unique, bundle, run_date)
     rows = scored.select(

@@ -112,10 +112,6 @@ MORE_CASES = [
 @pytest.mark.parametrize("folder", ["small", "odd"])
 def test_bundle_and_request_helpers(spark, request, folder, name, query, sql, key):
     base = request.getfixturevalue(folder)
-    if folder == "odd" and name == "standardize_features":
-        with pytest.raises(bundles.BundleError):
-            query(spark, base)
-        return
     assert_rows_match(query(spark, base), duck(base), sql, key)
 
 
