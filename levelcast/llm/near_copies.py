@@ -327,7 +327,7 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     """
     rows = _labelled(docs, words, percent)
     first = rows.where("component is not null").groupBy("component").agg(
-        F.min(F.struct("doc_id", "row")).alias("first"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
     dropped = measured(rows.join(first, "component").where("row != first.row").select(
         F.col("row").alias("dropped")).distinct())
     marked = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row"))

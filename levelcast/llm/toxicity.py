@@ -135,11 +135,15 @@ def choose_landmarks(texts: list[str], toxic: np.ndarray, count: int) -> list[st
     clean = clean[::len(clean) // 8000 + 1]
     rows, parts = kernel_rows([words[i] for i in typical]), []
     for others, texts_of in ((typical, toxic), (clean, ~toxic)):
-        holds = np.zeros((len(others), len(texts)), np.float32)
+        column = np.cumsum(texts_of) - 1
+        holds = np.zeros((len(others), texts_of.sum()), np.float32)
         for row, i in zip(holds, others):
-            row[found[words[i]]] = 1
-        near = (rows @ kernel_rows([words[i] for i in others]).T > 0.5).astype(np.float32)
-        parts.append((near @ holds[:, texts_of] > 0).mean(1))
+            row[[column[t] for t in found[words[i]] if texts_of[t]]] = 1
+        theirs = kernel_rows([words[i] for i in others]).T
+        # A few candidates at a time, so the similarities take little memory.
+        parts.append(np.concatenate([
+            ((some @ theirs > 0.5).astype(np.float32) @ holds > 0).mean(1)
+            for some in np.array_split(rows, len(rows) // 250 + 1)]))
     score = (parts[0] - parts[1]) / np.sqrt(parts[1] + 1 / len(texts))
     return [words[typical[i]] for i in np.argsort(-score, kind="stable")[:count] if score[i] > 0]
 
@@ -197,7 +201,7 @@ def held_out(doc_id):
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def fit_on_table(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1500) -> ToxicityModel:
+def fit_on_table(docs: DataFrame, labels: DataFrame, rows_per_class: int = 1000) -> ToxicityModel:
     """Fit on up to ``rows_per_class`` toxic and as many clean labelled documents.
 
     The rows are those with the smallest hash of doc_id, so a fit is repeatable.
