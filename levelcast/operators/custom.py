@@ -51,3 +51,27 @@ def score_with_model(df: DataFrame, model, features: list[str], bundle: Bundle,
     for i, c in enumerate(classes):
         cols[f"proba_{labels.get(c, c)}"] = F.col("_model.probabilities")[i]
     return scored.withColumns(cols).drop("_model")
+
+
+class EarlyWarningModel:
+    """Warns of a high price early.
+
+    The standardised price at position ``column`` sets the odds of the classes
+    low, medium and high (0, 1, 2). High is predicted once its probability
+    reaches ``alarm``, even if another class is more probable.
+    """
+
+    classes_ = (0, 1, 2)
+
+    def __init__(self, column: int, alarm: float = 0.25):
+        self.column, self.alarm = column, alarm
+
+    def predict_proba(self, x: np.ndarray) -> np.ndarray:
+        price = np.nan_to_num(np.asarray(x, dtype="float64")[:, self.column])
+        odds = np.stack([-price, np.zeros_like(price), price], axis=1)
+        odds = np.exp(odds - odds.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        chances = self.predict_proba(x)
+        return np.where(chances[:, 2] >= self.alarm, 2, chances.argmax(axis=1))

@@ -478,3 +478,43 @@ SELECT 'beras medium' AS komoditas, 'dki jakarta' AS provinsi,
   (isodow({d}) - 1)::INTEGER AS day_of_week,
   {numeric}
 FROM range({n})"""
+
+
+def level_drift_sql(bundle: str = "v1", cutoff: str = "2023-12-31") -> str:
+    """Monthly shares of predicted and realised levels after the cutoff."""
+    return (render("price_history", cutoff=cutoff)
+            + render("history_scores", bundle=bundle,
+                     row_filter=f"l.tanggal > DATE '{cutoff}' AND l.price_level IS NOT NULL")
+            + render("tree_walk", bundle=bundle) + """
+SELECT s.komoditas, date_trunc('month', s.tanggal)::DATE AS month, x.level,
+  count(*)::BIGINT AS price_days,
+  avg((s.prediksi = x.level)::INT) AS predicted_share,
+  avg((h.price_level = x.level)::INT) AS realised_share
+FROM scored s JOIN hrows h USING (request_id),
+  (VALUES ('Rendah'), ('Sedang'), ('Tinggi')) x(level)
+GROUP BY ALL""")
+
+
+def followed_up_predictions_sql(bundle: str = "v1", run_date: str = "2024-03-15") -> str:
+    """Each scored request with the realised level of its day."""
+    return f"""
+SELECT s.request_id, r.mode, s.komoditas, s.provinsi, s.tanggal, s.prediksi, l.price_level,
+  s.prediksi = l.price_level AS correct
+FROM ({scored_requests_sql(bundle, run_date)}) s
+JOIN (SELECT DISTINCT request_id, mode FROM score_requests) r USING (request_id)
+LEFT JOIN ({PRICE_LEVELS_SQL}) l
+  ON l.komoditas = s.komoditas AND l.provinsi = s.provinsi AND l.tanggal = s.tanggal"""
+
+
+def early_warnings_sql(bundle: str = "v1") -> str:
+    """Uploaded lines scored by the early-warning rule on yesterday's price."""
+    return f"""
+WITH odds AS (
+  SELECT upload_id, line_no, exp(-coalesce(harga_lag_1, 0)) AS low, exp(coalesce(harga_lag_1, 0)) AS high
+  FROM ({upload_features_sql(bundle)}))
+SELECT upload_id, line_no,
+  CASE WHEN high / (low + 1 + high) >= 0.25 THEN 'Tinggi' WHEN low >= 1 THEN 'Rendah' ELSE 'Sedang' END
+    AS prediksi,
+  low / (low + 1 + high) AS proba_Rendah, 1 / (low + 1 + high) AS proba_Sedang,
+  high / (low + 1 + high) AS proba_Tinggi
+FROM odds"""

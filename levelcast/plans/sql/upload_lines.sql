@@ -55,7 +55,8 @@ name_facts AS (
   FROM names GROUP BY ALL),
 file_facts AS (
   SELECT h.upload_id, h.duplicate_header, h.date_column,
-    EXISTS (SELECT 1 FROM sc WHERE NOT list_contains(h.header, sc.feature)) AS missing_scaler,
+    EXISTS (SELECT 1 FROM sc WHERE NOT list_contains(h.header, sc.feature))
+      OR NOT list_has_all(h.header, ['komoditas', 'provinsi']) AS missing_column,
     EXISTS (SELECT 1 FROM bf WHERE bf.feature IN ('month', 'week', 'day', 'day_of_week')
                                AND NOT list_contains(h.header, bf.feature)) AS missing_calendar,
     coalesce((SELECT bool_or(NOT nf.codes AND nf.any_unknown) FROM name_facts nf
@@ -66,7 +67,7 @@ file_facts AS (
 verdicts AS (
   SELECT upload_id,
     CASE WHEN duplicate_header THEN 'duplicate_header'
-         WHEN missing_scaler OR (date_column IS NULL AND missing_calendar) THEN 'missing_feature'
+         WHEN missing_column OR (date_column IS NULL AND missing_calendar) THEN 'missing_feature'
          WHEN unknown_name THEN 'unknown_category'
          WHEN infinite THEN 'infinite_number' END AS reason
   FROM file_facts),

@@ -24,6 +24,7 @@ from levelcast.functions.numbers import is_infinity, parse_decimal
 from levelcast.functions.text import normalize_name, strip_outer
 from levelcast.operators import trees
 from levelcast.operators.categories import code_of
+from levelcast.operators.custom import EarlyWarningModel, score_with_model
 from levelcast.sources import uploads as up
 from levelcast.sources.bundles import Bundle, BundleError, load_bundle
 from levelcast.sources.tables import read_table
@@ -98,7 +99,7 @@ def file_verdicts(lines: DataFrame, header_rows: DataFrame, bundle: Bundle) -> D
     v = header_rows.join(agg, "upload_id", "left")
     has = lambda c: F.array_contains(F.col("header"), F.lit(c))
     missing = F.lit(False)
-    for f in bundle.scaler_features():
+    for f in [*schema.CATEGORY_FEATURES, *bundle.scaler_features()]:
         missing = missing | ~has(f)
     cal_missing = F.lit(False)
     for f in schema.CALENDAR_FEATURES:
@@ -168,10 +169,22 @@ def prepare_upload_features(spark: SparkSession, base: str, bundle_id: str = "v1
     return df.select("upload_id", "line_no", *[F.col("_in_" + f).alias(f) for f in bundle.features])
 
 
-def scored_uploads(spark: SparkSession, base: str, bundle: Bundle) -> DataFrame:
+def _score(inputs: DataFrame, bundle: Bundle, model=None) -> DataFrame:
+    """Add the results of the bundle's trees, or of a caller's ``model``, which
+    gets missing inputs as NaN."""
+    if model is None:
+        return trees.score(inputs, bundle, lambda f: F.col("_in_" + f))
+    return score_with_model(inputs, model, list(bundle.features), bundle, lambda f: F.coalesce(
+        F.col("_in_" + f).cast("double"), F.lit(float("nan"))))
+
+
+def _probabilities(scored: DataFrame) -> list[str]:
+    return [c for c in scored.columns if c.startswith("proba_")]
+
+
+def scored_uploads(spark: SparkSession, base: str, bundle: Bundle, model=None) -> DataFrame:
     lines, verdicts = _verdicts(spark, base, bundle)
-    df = upload_inputs(lines, verdicts, bundle)
-    return trees.score(df, bundle, lambda f: F.col("_in_" + f))
+    return _score(upload_inputs(lines, verdicts, bundle), bundle, model)
 
 
 def score_uploads(spark: SparkSession, base: str, bundle_id: str = "v1") -> DataFrame:
@@ -181,12 +194,27 @@ def score_uploads(spark: SparkSession, base: str, bundle_id: str = "v1") -> Data
         "upload_id", "line_no", "prediksi", *trees.probability_columns(bundle))
 
 
+def score_uploads_custom_model(spark: SparkSession, base: str, model=None,
+                               bundle_id: str = "v1") -> DataFrame:
+    """Every data line of accepted files, scored by a caller's own model.
+
+    ``model`` has ``classes_``, ``predict_proba`` and ``predict``; prediksi is the
+    class it predicts itself, even if another one is more probable. The default
+    is an :class:`EarlyWarningModel` on yesterday's price.
+    """
+    bundle = load_bundle(spark, base, bundle_id)
+    model = model or EarlyWarningModel(bundle.features.index("harga_lag_1"))
+    scored = scored_uploads(spark, base, bundle, model)
+    return scored.select("upload_id", "line_no", "prediksi", *_probabilities(scored))
+
+
 def _is_result_column(name: Column) -> Column:
     return (name == "prediksi") | name.startswith("proba_")
 
 
-def score_uploads_job(spark: SparkSession, base: str, out: str, bundle_id: str = "v1") -> dict:
-    """Score the uploads and write:
+def score_uploads_job(spark: SparkSession, base: str, out: str, bundle_id: str = "v1",
+                      model=None) -> dict:
+    """Score the uploads, by the bundle's trees or a caller's ``model``, and write:
 
     * ``out/files/upload_id=<id>/``: each accepted file as UTF-8 CSV text
       (header first): its raw columns, minus any old prediksi / proba_*
@@ -206,11 +234,10 @@ def score_uploads_job(spark: SparkSession, base: str, out: str, bundle_id: str =
     verdicts = file_verdicts(lines, header_rows, bundle)
     verdicts.filter(F.col("reason").isNotNull()).select("upload_id", "reason") \
         .write.mode("errorifexists").parquet(f"{out}/failed")
-    scored = trees.score(upload_inputs(lines, verdicts, bundle), bundle,
-                         lambda f: F.col("_in_" + f))
+    scored = _score(upload_inputs(lines, verdicts, bundle), bundle, model)
     scored.groupBy("upload_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows")) \
         .write.mode("errorifexists").parquet(f"{out}/counts")
-    proba = trees.probability_columns(bundle)
+    proba = _probabilities(scored)
     new_names = ["prediksi", *proba]
     kept = F.filter(F.col("header"), lambda h: ~_is_result_column(h))
     body = F.concat_ws(",", F.transform(kept, lambda h: up.csv_escape(up.field(h))),

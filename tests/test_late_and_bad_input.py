@@ -96,7 +96,7 @@ def test_uploads_without_usable_names_fail(spark, small, tmp_path):
     spark.createDataFrame([(k, i, line) for k, v in files.items() for i, line in enumerate(v)],
                           "upload_id long, line_no int, line string").write.parquet(f"{base}/upload_lines.parquet")
     bad = {r["upload_id"]: r["reason"] for r in uploads.reject_bad_uploads(spark, base).collect()}
-    assert bad == {2: "unknown_category", 3: "unknown_category", 4: "infinite_number"}
+    assert bad == {2: "missing_feature", 3: "unknown_category", 4: "infinite_number"}
     assert {r["upload_id"] for r in uploads.score_uploads(spark, base).select("upload_id").collect()} == {1, 5}
 
 
