@@ -81,23 +81,36 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _POWERS[base][:n]
 
 
-def word_hashes(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of UTF-8 ``texts``; words are runs without ASCII white space.
-
-    Returns the 64-bit hashes of all words in order and the number of words of
-    each text. With ``lower`` the letters A-Z count as a-z. A word's hash is a
-    polynomial over its bytes, taken as a difference of running sums.
-    """
-    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of ``data`` (bytes that end in white space) start and end."""
     gap = _SPACES[data]
     edge = np.flatnonzero(gap[1:] != gap[:-1]) + 1
     if not gap[0]:
         edge = np.concatenate([[0], edge])
     starts, ends = edge[0::2], edge[1::2]
-    starts = starts[:len(ends)]
+    return starts[:len(ends)], ends
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, *ends: np.ndarray, lower: bool = False) -> list[np.ndarray]:
+    """Hash the bytes from each start to its end, for every array of ``ends``.
+
+    A hash is a polynomial over the bytes, taken as a difference of running sums.
+    """
     values = (_BYTE_VALUES_LOWER if lower else _BYTE_VALUES)[data]
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values * _powers(_BASE, len(data)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts]
+    scale = _powers(_INVERSE, len(data))[starts]
+    return [mix64((sums[end] - sums[starts]) * scale) for end in ends]
+
+
+def word_hashes(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of UTF-8 ``texts``; words are runs without ASCII white space.
+
+    Returns the 64-bit hashes of all words in order and the number of words of
+    each text. With ``lower`` the letters A-Z count as a-z.
+    """
+    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+    starts, ends = word_places(data)
+    hashes, = span_hashes(data, starts, ends, lower=lower)
     text_ends = np.cumsum([len(t) + 1 for t in texts])
-    return mix64(hashes), np.diff(np.searchsorted(starts, text_ends), prepend=0)
+    return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
