@@ -3,8 +3,9 @@
 A page is read once as a stream of parser events and laid out in lines, one per
 block of text. Lines with much text per tag, smoothed over their neighbours by
 a Gaussian, stand out against menus and link lists; a threshold between the two
-groups selects the content. The element that holds most of the selected text is
-the article, and all its lines belong to it, short ones included. Elements that
+groups selects the content. The <article> or <main> elements with selected text are
+the article; on a page without them it is the smallest element around all selected
+text. All lines in it belong to it, short ones included. Elements that
 are never part of an article, such as menus, forms, adverts and comments, are
 left out while reading.
 """
@@ -50,6 +51,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = [("", 0)]     # tag and number of the holding element
         self.parents = [0]
+        self.articles: set[int] = set()                  # holding elements that are <article> or <main>
         self.skipping = 0                                # open elements since one was skipped
         self.texts: list[str] = []
         self.tags: list[int] = []
@@ -95,6 +97,8 @@ class _Lines(HTMLParser):
         elif tag not in INLINE and tag not in TEXT_BLOCKS:
             self.parents.append(holder)
             holder = len(self.parents) - 1
+            if tag in ("article", "main"):
+                self.articles.add(holder)
         self.open.append((tag, holder))
 
     def handle_startendtag(self, tag: str, attributes: list) -> None:
@@ -141,6 +145,32 @@ def content_lines(texts: list[str], tags: list[int]) -> np.ndarray:
     return smooth >= min(threshold, smooth.max())
 
 
+def article_elements(page: _Lines, weight: dict[int, int]) -> set[int]:
+    """The elements that make up the article, by the selected text each element holds itself."""
+    inside: dict[int, int] = defaultdict(int)
+    for holder, size in weight.items():
+        inside[holder] += size
+        while holder:
+            holder = page.parents[holder]
+            inside[holder] += size
+    # The outermost <article> or <main> around each element, 0 without one.
+    # Elements are numbered as they open, so parents come first.
+    outer = [0]
+    for number in range(1, len(page.parents)):
+        outer.append(outer[page.parents[number]] or (number if number in page.articles else 0))
+    fullest = max(weight, key=lambda h: (weight[h], -h))
+    found = {outer[n] for n in weight if outer[n]} if outer[fullest] else {fullest}
+    size = sum(inside[n] for n in found)
+    # Text beside a marked article belongs to it only if there is much of it.
+    least = 1.5 if outer[fullest] else 1
+    around = outer[fullest] or fullest
+    while around:
+        around = page.parents[around]
+        if inside[around] > least * size:
+            found, size = {around}, inside[around]
+    return found
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in page order, joined by single spaces."""
     page = _Lines()
@@ -153,23 +183,10 @@ def main_text(html: str) -> str:
     for text, holder, chosen in zip(page.texts, page.holders, content_lines(page.texts, page.tags)):
         if chosen:
             weight[holder] += len(text)
-    # Climb from the fullest element while the one around it adds much selected text.
-    inside: dict[int, int] = defaultdict(int)
-    for holder, size in weight.items():
-        inside[holder] += size
-        while holder:
-            holder = page.parents[holder]
-            inside[holder] += size
-    article = max(weight, key=lambda h: (weight[h], -h))
-    around = article
-    while around:
-        around = page.parents[around]
-        if inside[around] > 1.5 * inside[article]:
-            article = around
-    # Elements are numbered as they open, so parents come first.
-    within = [article == 0]
+    found = article_elements(page, weight)
+    within = [0 in found]
     for number in range(1, len(page.parents)):
-        within.append(number == article or within[page.parents[number]])
+        within.append(number in found or within[page.parents[number]])
     return " ".join(t for t, h in zip(page.texts, page.holders) if within[h])
 
 

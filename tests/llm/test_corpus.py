@@ -252,6 +252,17 @@ def test_main_text(spark):
                       "Last boldly written paragraph of the article.", 2: "", 3: "", 4: "plain"}
 
 
+def test_main_text_keeps_all_parts_of_an_article():
+    long, middle, short = (f"{sentences(i, n)}." for i, n in ((30, 120), (31, 50), (32, 4)))
+    rest = "<nav><a href='/'>Home</a></nav>{}<ul><li><a href='/a'>A</a></li><li><a href='/b'>B</a></li></ul>"
+    for page in (f"<article><h1>{short}</h1><div><p>{long}</p><p>{middle}</p></div></article>",
+                 f"<main><h1>{short}</h1><section><p>{long}</p></section><section><p>{middle}</p></section></main>",
+                 f"<article><h1>{short}</h1><p>{long}</p></article><article><p>{middle}</p></article>"):
+        assert web_text.main_text(rest.format(page)) == " ".join(re.findall(r">([^<>]+)<", page))
+    parts = f"<div><div><p>{long}</p></div><div><p>{middle}</p></div></div>"
+    assert web_text.main_text(rest.format(parts)).startswith(f"{long} {middle}")
+
+
 def test_toxicity_finds_held_out_insults(spark, docs, empty):
     pick = random.Random(7)
     insults = ["blorghead", "snufwit", "grubface"]
