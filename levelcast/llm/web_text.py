@@ -6,8 +6,9 @@ a Gaussian, stand out against menus and link lists; a threshold between the two
 groups selects the content. The <article> or <main> elements with selected text are
 the article; on a page without them it is the smallest element around all selected
 text. All lines in it belong to it, short ones included. Elements that
-are never part of an article, such as menus, forms, adverts and comments, are
-left out while reading.
+are never part of an article, such as menus and forms, are left out while reading.
+Elements whose class or id names an advert, a sidebar or comments are left out
+afterwards, unless they turn out to surround the article.
 """
 
 from __future__ import annotations
@@ -35,12 +36,14 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 # Elements that hold text of their own but no article; their lines go to the element around.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 br hr li ul ol dl dt dd blockquote pre figure figcaption "
                         "table thead tbody tfoot tr td th caption address details summary".split())
-# Words in class, id or role of elements that surround an article.
+# Words in class, id or role of elements beside an article, and at times of a layout around it.
 AROUND = frozenset("ad ads advert advertisement advertising banner sponsor sponsored promo promoted "
                    "comment comments respond disqus sidebar widget related recommended newsletter "
                    "subscribe signup popup modal cookie cookies consent notice notification menu nav "
                    "navbar navigation breadcrumb breadcrumbs footer masthead share sharing social "
                    "pagination pager toolbar login search complementary contentinfo".split())
+# Elements that such words and attributes never leave out.
+NEVER_AROUND = frozenset(("html", "body", "main", "article"))
 SIGMA = 1.5
 
 
@@ -52,6 +55,7 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, int]] = [("", 0)]     # tag and number of the holding element
         self.parents = [0]
         self.articles: set[int] = set()                  # holding elements that are <article> or <main>
+        self.named: set[int] = set()                     # holding elements named by a word of AROUND
         self.skipping = 0                                # open elements since one was skipped
         self.texts: list[str] = []
         self.tags: list[int] = []
@@ -68,14 +72,16 @@ class _Lines(HTMLParser):
             self.seen = 0
         self.parts = []
 
-    def _is_around(self, tag: str, attributes: list) -> bool:
+    def _is_skipped(self, tag: str, attributes: list) -> bool:
         if tag in SKIPPED or tag == "header" and all(t not in ("article", "main") for t, _ in self.open):
             return True
-        if tag in ("body", "html", "main", "article") or not attributes:
+        return tag not in NEVER_AROUND and any(a == "hidden" for a, _ in attributes)
+
+    def _is_named(self, tag: str, attributes: list) -> bool:
+        if tag in NEVER_AROUND or not attributes:
             return False
-        named = " ".join(v or "" for a, v in attributes if a in ("class", "id", "role")).lower()
-        return not AROUND.isdisjoint(named.replace("-", " ").replace("_", " ").split()) or any(
-            a == "hidden" for a, _ in attributes)
+        names = " ".join(v or "" for a, v in attributes if a in ("class", "id", "role")).lower()
+        return not AROUND.isdisjoint(names.replace("-", " ").replace("_", " ").split())
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         self.seen += 1
@@ -91,9 +97,14 @@ class _Lines(HTMLParser):
         if tag == "p" and self.open[-1][0] == "p":
             self.open.pop()
         holder = self.open[-1][1]
-        if self._is_around(tag, attributes):
+        if self._is_skipped(tag, attributes):
             self._end_line()
             self.skipping = 1
+        elif self._is_named(tag, attributes):
+            self._end_line()
+            self.parents.append(holder)
+            holder = len(self.parents) - 1
+            self.named.add(holder)
         elif tag not in INLINE and tag not in TEXT_BLOCKS:
             self.parents.append(holder)
             holder = len(self.parents) - 1
@@ -118,8 +129,13 @@ class _Lines(HTMLParser):
             if closed > self.skipping and tag in INLINE | TEXT_BLOCKS:
                 return
             self.skipping = max(0, self.skipping - closed)
-        elif tag not in INLINE:
-            self._end_line()
+        else:
+            outside = self.open[at - 1][1]
+            if tag in INLINE | TEXT_BLOCKS and any(
+                    h in self.named and h > self.open[at][1] for _, h in self.open[at + 1:]):
+                return
+            if tag not in INLINE or self.open[at][1] != outside:
+                self._end_line()
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
@@ -145,6 +161,46 @@ def content_lines(texts: list[str], tags: list[int]) -> np.ndarray:
     return smooth >= min(threshold, smooth.max())
 
 
+def leave_out_named(page: _Lines) -> None:
+    """Drop the lines of named elements, except of those around the article.
+
+    Of the <article> and <main> elements with text, those in the fewest named
+    elements are the page's own; others may be comments or teasers. On a page
+    without any, a named element with most of the dense text is kept.
+    """
+    if not page.named or not page.texts:
+        return
+    if page.articles:
+        around: dict[int, list[int]] = {}
+        for holder in set(page.holders):
+            chain = [holder]
+            while chain[-1]:
+                chain.append(page.parents[chain[-1]])
+            for at, number in enumerate(chain):
+                if number in page.articles:
+                    around[number] = [n for n in chain[at:] if n in page.named]
+        fewest = min(map(len, around.values()), default=0)
+        kept = {n for named in around.values() if len(named) == fewest for n in named}
+    if not page.articles or not around:
+        inside: dict[int, int] = defaultdict(int)
+        for text, holder, chosen in zip(page.texts, page.holders, content_lines(page.texts, page.tags)):
+            while chosen and holder:
+                inside[holder] += len(text)
+                holder = page.parents[holder]
+            inside[0] += len(text) * bool(chosen)
+        kept = {n for n in page.named if inside[n] > inside[0] / 2}
+    out = [False]
+    for number in range(1, len(page.parents)):
+        out.append(out[page.parents[number]] or number in page.named and number not in kept)
+    lines, tags = [], 0
+    for text, seen, holder in zip(page.texts, page.tags, page.holders):
+        tags += seen
+        if not out[holder]:
+            lines.append((text, tags, holder))
+            tags = 0
+    page.texts, page.tags, page.holders = map(list, zip(*lines)) if lines else ([], [], [])
+
+
 def article_elements(page: _Lines, weight: dict[int, int]) -> set[int]:
     """The elements that make up the article, by the selected text each element holds itself."""
     inside: dict[int, int] = defaultdict(int)
@@ -177,6 +233,7 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page._end_line()
+    leave_out_named(page)
     if not page.texts:
         return ""
     weight: dict[int, int] = defaultdict(int)

@@ -263,6 +263,17 @@ def test_main_text_keeps_all_parts_of_an_article():
     assert web_text.main_text(rest.format(parts)).startswith(f"{long} {middle}")
 
 
+def test_main_text_in_a_layout_named_after_its_sidebar():
+    text, more, comment = (f"{sentences(i, n)}." for i, n in ((40, 120), (41, 60), (42, 90)))
+    beside = f"<div class='sidebar'><p>{sentences(43, 12)}</p></div>"
+    comments = f"<div id='comments'><article class='comment'><p>{comment}</p></article></div>"
+    for layout in ("class='has-sidebar'", "id='content-with-sidebar'", "class='page no-comments'"):
+        for page in (f"<div {layout}><article><p>{text}</p><p>{more}</p></article>{beside}{comments}</div>",
+                     f"<div {layout}><div><p>{text}</p><p>{more}</p></div>{beside}</div>",
+                     f"<div><article><p>{text}</p><p>{more}</p></article></div>{beside}{comments}"):
+            assert web_text.main_text(f"<body><nav>Home</nav>{page}</body>") == f"{text} {more}"
+
+
 def test_toxicity_finds_held_out_insults(spark, docs, empty):
     pick = random.Random(7)
     insults = ["blorghead", "snufwit", "grubface"]
