@@ -1,11 +1,12 @@
 """Removal of exact copies, with a Bloom filter in front of the shuffle.
 
 Texts are equal when they are identical without white space. The first pass
-maps every text's hash to one slot of a bit table and keeps the slots that
-more than one row hits: only their rows can be copies. The second pass looks
-each row up in that table; rows in other slots are unique and stay where they
-are, and only the possible copies are shuffled and compared by SHA-256. The
-bit table grows with the number of rows and is broadcast only while small.
+maps every text's hash to one slot of a bit table, shuffles and counts these
+slots, one per row, and keeps those that more than one row hits: only their rows
+can be copies. The second pass looks each row up in that table; rows in other
+slots are unique, and only the possible copies are compared by SHA-256. The bit
+table grows with the number of copies. While it is small enough to broadcast,
+unique rows stay where they are; beyond that the lookup shuffles all rows.
 """
 
 from __future__ import annotations
@@ -74,7 +75,8 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns kept.
 
     The same rows stay as in :func:`exact_copies`. Rows without a possible
-    copy are never shuffled.
+    copy are not shuffled while the bit table is small enough to broadcast;
+    beyond that whole rows are, those without a copy too.
     """
     text = normalised(F.col("text"))
     count = docs.count()
