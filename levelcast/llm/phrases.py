@@ -62,11 +62,15 @@ def _keys_of_words(texts: list[bytes], langs: list[str]) -> tuple[np.ndarray, np
     return keys, ends_at, places, [clean, starts, ends]
 
 
+def _joined(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return mix64(first * _ORDER + last) | np.uint64(1)
+
+
 def _longer(keys: np.ndarray) -> np.ndarray:
     """Keys of the phrases that each two neighbours form, 0 where one is missing."""
     out = np.zeros_like(keys)
     both = np.flatnonzero((keys[:-1] != 0) & (keys[1:] != 0))
-    out[both] = mix64(keys[both] * _ORDER + keys[both + 1]) | np.uint64(1)
+    out[both] = _joined(keys[both], keys[both + 1])
     return out
 
 
@@ -140,38 +144,51 @@ def word_relation(docs: DataFrame, frequent: KeyFilter) -> DataFrame:
     return docs.mapInArrow(run, "keys array<long>, new array<long>, words array<string>, langs array<string>")
 
 
-def _places(batch: pa.RecordBatch) -> np.ndarray:
-    return batch.column("keys").flatten().to_numpy().view(np.uint64)
+def _blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of about ``limit`` places at a time, in whole texts, with the places where the texts end."""
+    for batch in batches:
+        ends = np.cumsum(batch.column("keys").value_lengths().to_numpy())
+        start = 0
+        while start < len(ends):
+            base = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, base + limit, "right")))
+            keys = batch.column("keys").slice(start, stop - start).flatten().to_numpy().view(np.uint64)
+            yield keys, ends[start:stop] - base
+            start = stop
 
 
-def count_longer(relation: DataFrame) -> DataFrame:
-    """Occurrences of the phrases one word longer than those of ``relation``.
+def count_longer(relation: DataFrame, least: int) -> DataFrame:
+    """The phrases one word longer than those of ``relation`` that occur ``least`` times.
 
     ``first`` and ``last`` are the keys of the phrase without its last and first word.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = _places(batch)
+        for keys, _ in _blocks(batches, 2_000_000):
             longer = _longer(keys)
             at = np.flatnonzero(longer)
-            found, first, n = np.unique(longer[at], return_index=True, return_counts=True)
+            _, first, n = np.unique(longer[at], return_index=True, return_counts=True)
             at = at[first]
-            yield pa.RecordBatch.from_arrays([_longs(found), _longs(keys[at]), _longs(keys[at + 1]), pa.array(n)],
+            yield pa.RecordBatch.from_arrays([_longs(keys[at]), _longs(keys[at + 1]), pa.array(n)],
+                                             names=["first", "last", "n"])
+
+    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, last = (batch.column(c).to_numpy().view(np.uint64) for c in ("first", "last"))
+            yield pa.RecordBatch.from_arrays([_longs(_joined(first, last)), *batch.columns],
                                              names=["key", "first", "last", "n"])
 
-    # Counts are summed per batch above, so no key is hot, and rows go straight to the shuffle.
-    return relation.select("keys").mapInArrow(run, "key long, first long, last long, n long").repartition(
-        "key").groupBy("key").agg(F.first("first").alias("first"), F.first("last").alias("last"),
-                                  F.sum("n").alias("n"))
+    # Counts are summed per block above, so no phrase is hot, and rows go straight to the shuffle.
+    return relation.select("keys").mapInArrow(run, "first long, last long, n long").repartition(
+        "first", "last").groupBy("first", "last").agg(F.sum("n").alias("n")).where(f"n >= {least}").mapInArrow(
+        with_keys, "key long, first long, last long, n long")
 
 
 def longer_relation(relation: DataFrame, frequent: KeyFilter) -> DataFrame:
     """The relation one word longer, without the phrases that are not frequent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            longer = _longer(_places(batch))
+        for keys, ends in _blocks(batches, 1_000_000):
+            longer = _longer(keys)
             longer[~frequent.has(longer)] = 0
-            ends = np.cumsum(batch.column("keys").value_lengths().to_numpy())
             yield pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), _longs(longer))], names=["keys"])
 
@@ -189,7 +206,8 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     folder = new_output_dir(spark, "phrases")
 
     def stored(relation: DataFrame, size: int) -> DataFrame:
-        relation.write.parquet(f"{folder}/{size}")
+        # Keys repeat, so a larger dictionary than usual pays.
+        relation.write.option("parquet.dictionary.page.size", 16 << 20).parquet(f"{folder}/{size}")
         return spark.read.parquet(f"{folder}/{size}")
 
     counts = materialize(count_words(docs).where(f"lang is not null or n >= {least}"))
@@ -203,7 +221,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
         none.alias("heads"), none.alias("tails")))
     phrases = found
     for size in range(2, longest + 1):
-        grown = materialize(count_longer(relation).where(f"n >= {least}"))
+        grown = materialize(count_longer(relation, least))
         if size < longest:
             relation = stored(longer_relation(relation, KeyFilter(grown)), size)
             discard(spark, f"{folder}/{size - 1}")
