@@ -16,9 +16,9 @@ apart. So the join starts from neighbourhoods:
    regions of some of their members. Classes near a border go to both sides, and
    regions are cut further, down to a size where all are compared.
 
-Step 4 measures distances between counts of shingles in ``BINS`` bins. They never
-exceed the distances of the sets, so no link is lost. Every link is confirmed on
-the full sets.
+Step 4 measures distances between rows of bits, one bit for whether a bin holds an
+odd number of shingles. They never exceed the distances of the sets, so no link is
+lost. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,8 @@ from levelcast.llm.near_copies import confirmed, overlap, shingle_sets
 from levelcast.session import materialize
 from levelcast.sources.tables import read_table
 
-BINS = 256
+BITS, LONG_BITS = 2048, 16384       # bins for a set's shingles, and for those of a long text
+LONG = 2000                         # shingles of a long text
 MORE = 3                  # parts beyond the first ones, to cut large neighbourhoods with
 LARGE = 2048              # classes of a neighbourhood that are joined at once
 SMALL = 64                # classes of a region that are compared without pivots
@@ -82,20 +84,29 @@ def equal_parts(sets: list[np.ndarray], percent: int) -> tuple[list[np.ndarray],
     return [np.concatenate(x) for x in first], [np.concatenate(x) for x in more]
 
 
-def bin_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles of each set fall into each bin, 255 at most."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    bins = owner * BINS + (np.concatenate(sets) & np.uint64(BINS - 1)).astype(np.int64)
-    return np.minimum(np.bincount(bins, minlength=len(sets) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
+def odd_bins(sets: list[np.ndarray]) -> list[bytes]:
+    """For each set, one bit for every bin: whether it holds an odd number of the set's values."""
+    out = []
+    for values in sets:
+        size = LONG_BITS if len(values) > LONG else BITS
+        counts = np.bincount((values & np.uint64(size - 1)).astype(np.int64), minlength=size)
+        out.append(np.packbits((counts & 1).astype(np.uint8)).tobytes())
+    return out
 
 
-def distances(counts: np.ndarray, sizes: np.ndarray, one: int) -> np.ndarray:
-    """Lower bounds, which are a metric, of the Jaccard distances between all sets and set ``one``."""
-    apart = np.abs(counts.astype(np.int16) - counts[one]).sum(1, dtype=np.int64)
-    return 2 * apart / (sizes + sizes[one] + apart)
+def bit_rows(packed: list[bytes]) -> np.ndarray:
+    """Bits of equal length for all sets; longer rows are folded to the shortest."""
+    size = min(map(len, packed), default=8)
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(p, np.uint64).reshape(-1, size // 8), 0) for p in packed])
 
 
-def region_pairs(counts: np.ndarray, sizes: np.ndarray, labels: np.ndarray, reach: float) -> np.ndarray:
+def distances(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Lower bounds, which are a metric, of the Jaccard distances between sets ``a`` and ``b``."""
+    apart = np.maximum(np.bitwise_count(a ^ b).sum(1, dtype=np.int64), np.abs(size_a - size_b))
+    return 2 * apart / (size_a + size_b + apart)
+
+
+def region_pairs(bits: np.ndarray, sizes: np.ndarray, labels: np.ndarray, reach: float) -> np.ndarray:
     """Pairs of rows with different labels whose bounds are within ``reach``, each once."""
     out, regions = [np.zeros((0, 2), np.int64)], [np.arange(len(sizes))]
     while regions:
@@ -104,7 +115,7 @@ def region_pairs(counts: np.ndarray, sizes: np.ndarray, labels: np.ndarray, reac
             continue
         if len(rows) > SMALL:
             pivots = np.linspace(0, len(rows) - 1, PIVOTS).astype(int)
-            away = np.stack([distances(counts[rows], sizes[rows], p) for p in pivots])
+            away = np.stack([distances(bits[rows], bits[p], sizes[rows], sizes[p]) for p in rows[pivots]])
             # The partner of a class whose nearest pivot is p is at most 2 * reach farther from p than from its own.
             inside = away <= away.min(0) + 2 * reach + 1e-9
             cut = [rows[i] for i in inside]
@@ -119,14 +130,13 @@ def region_pairs(counts: np.ndarray, sizes: np.ndarray, labels: np.ndarray, reac
         for i, stop in enumerate(stops):
             others = rows[i + 1:stop][labels[rows[i + 1:stop]] != labels[rows[i]]]
             if len(others):
-                both = np.append(others, rows[i])
-                close = others[distances(counts[both], sizes[both], -1)[:-1] <= reach + 1e-9]
+                close = others[distances(bits[others], bits[rows[i]], sizes[others], sizes[rows[i]]) <= reach + 1e-9]
                 out.append(np.stack([np.minimum(close, rows[i]), np.maximum(close, rows[i])], 1))
     return np.unique(np.concatenate(out), axis=0)
 
 
 def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: row (a hash of id and text), size and key of its set, its parts and bin counts."""
+    """Per document: row (a hash of id and text), size and key of its set, its parts and odd bins."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, limit=1 << 20):
             sets = shingle_sets(block.column("text").cast(pa.binary()).fill_null(b"").to_pylist(), words)
@@ -142,12 +152,12 @@ def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 [block.column("doc_id"), block.column("row"), pa.array(map(len, sets), pa.int64()),
                  spread([s.sum().tobytes() + mix64(s).sum().tobytes() for s in kept], pa.binary()),
                  lists(first), lists(more),
-                 spread([c.tobytes() for c in bin_counts(kept)] if kept else [], pa.binary())],
-                names=["doc_id", "row", "n_shingles", "key", "parts", "more", "counts"])
+                 spread(odd_bins(kept), pa.binary())],
+                names=["doc_id", "row", "n_shingles", "key", "parts", "more", "bits"])
 
     return docs.select("doc_id", _row(), "text").mapInArrow(
         run, f"doc_id {dict(docs.dtypes)['doc_id']}, row long, n_shingles long, key binary, parts array<long>, "
-             "more array<long>, counts binary")
+             "more array<long>, bits binary")
 
 
 def _row():
@@ -226,14 +236,18 @@ def links_within(areas: DataFrame, classes: DataFrame, docs: DataFrame, words: i
         F.xxhash64("area", F.least("own", "other"), F.greatest("own", "other")).alias("area"), "node", "label")
 
     def pairs(group: pa.Table) -> np.ndarray:
-        counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.uint8).reshape(-1, BINS)
-        return region_pairs(counts, group.column("n_shingles").to_numpy(), group.column("label").to_numpy(), reach)
+        return region_pairs(bit_rows(group.column("bits").to_pylist()), group.column("n_shingles").to_numpy(),
+                            group.column("label").to_numpy(), reach)
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_of(batches):
             chosen = np.unique(pairs(group))
             if len(chosen):
-                yield from group.select(["area", "node", "label"]).take(chosen).combine_chunks().to_batches()
+                # Areas that come down to the same classes become one.
+                nodes, labels = (group.column(c).to_numpy()[chosen] for c in ("node", "label"))
+                same = mix64(nodes.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(nodes), same)), pa.array(nodes), pa.array(labels)],
+                                                 names=["area", "node", "label"])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_of(batches):
@@ -254,13 +268,12 @@ def links_within(areas: DataFrame, classes: DataFrame, docs: DataFrame, words: i
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*links)], names=["a", "b"])
 
-    known = classes.select("node", "n_shingles", "counts")
+    known = classes.select("node", "n_shingles", "bits")
     wanted = materialize(_by_area(rows.join(known, "node").select(
-        "area", "node", "label", "n_shingles", "counts")).mapInArrow(possible, "area long, node long, label long"))
-    few = measured(wanted.select("node").distinct().join(classes, "node").select("node", "row"))
-    texts = docs.select(_row(), "text").join(few, "row").dropDuplicates(["node"])
-    return _by_area(wanted.join(known, "node").join(texts, "node").select(
-        "area", "node", "label", "n_shingles", "counts", "text")).mapInArrow(confirm, "a long, b long")
+        "area", "node", "label", "n_shingles", "bits")).mapInArrow(possible, "area long, node long, label long").distinct())
+    wanted = measured(wanted.join(classes, "node").select("area", "node", "label", "n_shingles", "bits", "row"))
+    return _by_area(docs.select(_row(), "text").join(wanted, "row").select(
+        "area", "node", "label", "n_shingles", "bits", "text")).mapInArrow(confirm, "a long, b long")
 
 
 def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -305,21 +318,24 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
 
 def close_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes that their bin counts do not rule out."""
+    """The pairs (a, b) of classes that their odd bins do not rule out."""
     reach = 1 - percent / 100
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
-                    for c in ("counts_a", "counts_b"))
-            apart = np.abs(a - b).sum(1, dtype=np.int64)
-            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
-            yield batch.select(["a", "b"]).filter(pa.array(2 * apart <= (reach + 1e-9) * (sizes + apart)))
+            for long in (True, False):
+                own = batch.filter(pc.equal(pc.greater(pc.min_element_wise(
+                    batch.column("size_a"), batch.column("size_b")), LONG), long))
+                if own.num_rows:
+                    bits = bit_rows(own.column("bits_a").to_pylist() + own.column("bits_b").to_pylist())
+                    away = distances(bits[:own.num_rows], bits[own.num_rows:],
+                                     own.column("size_a").to_numpy(), own.column("size_b").to_numpy())
+                    yield own.select(["a", "b"]).filter(pa.array(away <= reach + 1e-9))
 
     side = lambda name: classes.select(F.col("node").alias(name), F.col("n_shingles").alias(f"size_{name}"),
-                                       F.col("counts").alias(f"counts_{name}"))
+                                       F.col("bits").alias(f"bits_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select(
-        "a", "b", "size_a", "size_b", "counts_a", "counts_b").mapInArrow(run, "a long, b long")
+        "a", "b", "size_a", "size_b", "bits_a", "bits_b").mapInArrow(run, "a long, b long")
 
 
 def shingle_group_table(spark: SparkSession, base: str) -> DataFrame:
