@@ -13,7 +13,7 @@ afterwards, unless they turn out to surround the article.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -53,6 +53,7 @@ class _Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = [("", 0)]     # tag and number of the holding element
+        self.names: Counter[str] = Counter()             # how often each tag is open
         self.parents = [0]
         self.articles: set[int] = set()                  # holding elements that are <article> or <main>
         self.named: set[int] = set()                     # holding elements named by a word of AROUND
@@ -73,7 +74,7 @@ class _Lines(HTMLParser):
         self.parts = []
 
     def _is_skipped(self, tag: str, attributes: list) -> bool:
-        if tag in SKIPPED or tag == "header" and all(t not in ("article", "main") for t, _ in self.open):
+        if tag in SKIPPED or tag == "header" and not self.names["article"] + self.names["main"]:
             return True
         return tag not in NEVER_AROUND and any(a == "hidden" for a, _ in attributes)
 
@@ -83,11 +84,19 @@ class _Lines(HTMLParser):
         names = " ".join(v or "" for a, v in attributes if a in ("class", "id", "role")).lower()
         return not AROUND.isdisjoint(names.replace("-", " ").replace("_", " ").split())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if x]>`` are comments that end at the next ``>``."""
+        return self.parse_bogus_comment(i)
+
+    def _open(self, tag: str, holder: int) -> None:
+        self.open.append((tag, holder))
+        self.names[tag] += 1
+
     def handle_starttag(self, tag: str, attributes: list) -> None:
         self.seen += 1
         if self.skipping:
             if tag not in EMPTY:
-                self.open.append((tag, self.open[-1][1]))
+                self._open(tag, self.open[-1][1])
                 self.skipping += 1
             return
         if tag not in INLINE:
@@ -96,6 +105,7 @@ class _Lines(HTMLParser):
             return
         if tag == "p" and self.open[-1][0] == "p":
             self.open.pop()
+            self.names["p"] -= 1
         holder = self.open[-1][1]
         if self._is_skipped(tag, attributes):
             self._end_line()
@@ -110,7 +120,7 @@ class _Lines(HTMLParser):
             holder = len(self.parents) - 1
             if tag in ("article", "main"):
                 self.articles.add(holder)
-        self.open.append((tag, holder))
+        self._open(tag, holder)
 
     def handle_startendtag(self, tag: str, attributes: list) -> None:
         self.handle_starttag(tag, attributes)
@@ -119,9 +129,9 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.seen += 1
-        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
-        if not at:
+        if not self.names[tag]:
             return
+        at = next(i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag)
         if self.skipping:
             # An end tag of an element outside the skipped one does not end it, unless
             # that element is a block which cannot outlive the one around it.
@@ -136,6 +146,7 @@ class _Lines(HTMLParser):
                 return
             if tag not in INLINE or self.open[at][1] != outside:
                 self._end_line()
+        self.names.subtract(t for t, _ in self.open[at:])
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
@@ -161,6 +172,17 @@ def content_lines(texts: list[str], tags: list[int]) -> np.ndarray:
     return smooth >= min(threshold, smooth.max())
 
 
+def text_inside(page: _Lines, own: dict[int, int]) -> list[int]:
+    """The amount of text in each element, from what each holds itself.
+
+    Elements are numbered as they open, so parents come first.
+    """
+    inside = [own.get(n, 0) for n in range(len(page.parents))]
+    for number in range(len(inside) - 1, 0, -1):
+        inside[page.parents[number]] += inside[number]
+    return inside
+
+
 def leave_out_named(page: _Lines) -> None:
     """Drop the lines of named elements, except of those around the article.
 
@@ -170,24 +192,24 @@ def leave_out_named(page: _Lines) -> None:
     """
     if not page.named or not page.texts:
         return
-    if page.articles:
-        around: dict[int, list[int]] = {}
-        for holder in set(page.holders):
-            chain = [holder]
-            while chain[-1]:
-                chain.append(page.parents[chain[-1]])
-            for at, number in enumerate(chain):
-                if number in page.articles:
-                    around[number] = [n for n in chain[at:] if n in page.named]
-        fewest = min(map(len, around.values()), default=0)
-        kept = {n for named in around.values() if len(named) == fewest for n in named}
-    if not page.articles or not around:
-        inside: dict[int, int] = defaultdict(int)
+    held = text_inside(page, {h: 1 for h in page.holders})
+    articles = [n for n in page.articles if held[n]]
+    if articles:
+        around = [0]                # named elements around each element, itself included
+        for number in range(1, len(page.parents)):
+            around.append(around[page.parents[number]] + (number in page.named))
+        fewest = min(around[n] for n in articles)
+        seen = {0}
+        for number in articles:
+            while around[number] <= fewest and number not in seen:
+                seen.add(number)
+                number = page.parents[number]
+        kept = seen & page.named
+    else:
+        own: dict[int, int] = defaultdict(int)
         for text, holder, chosen in zip(page.texts, page.holders, content_lines(page.texts, page.tags)):
-            while chosen and holder:
-                inside[holder] += len(text)
-                holder = page.parents[holder]
-            inside[0] += len(text) * bool(chosen)
+            own[holder] += len(text) * bool(chosen)
+        inside = text_inside(page, own)
         kept = {n for n in page.named if inside[n] > inside[0] / 2}
     out = [False]
     for number in range(1, len(page.parents)):
@@ -203,14 +225,8 @@ def leave_out_named(page: _Lines) -> None:
 
 def article_elements(page: _Lines, weight: dict[int, int]) -> set[int]:
     """The elements that make up the article, by the selected text each element holds itself."""
-    inside: dict[int, int] = defaultdict(int)
-    for holder, size in weight.items():
-        inside[holder] += size
-        while holder:
-            holder = page.parents[holder]
-            inside[holder] += size
+    inside = text_inside(page, weight)
     # The outermost <article> or <main> around each element, 0 without one.
-    # Elements are numbered as they open, so parents come first.
     outer = [0]
     for number in range(1, len(page.parents)):
         outer.append(outer[page.parents[number]] or (number if number in page.articles else 0))
