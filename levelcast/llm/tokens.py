@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 
@@ -37,25 +38,49 @@ class WordEncoder:
 
     Merges never cross the start of a word (with its leading space, if
     ``spaces``), so a text's ids are those of its words in a row. Each word is
-    encoded once and kept until ``limit`` words are known; then the store
-    starts anew. Strings of special tokens in a text are ordinary text.
+    encoded once and kept. When the store holds ``limit`` words or ``limit_bytes``
+    of text, only words that were met repeatedly stay.
+
+    The name of a special token in a text becomes that token, as the library has
+    it, or ordinary text with ``plain``.
     """
 
-    def __init__(self, path: str, spaces: bool, limit: int = 600_000):
+    def __init__(self, path: str, spaces: bool, plain: bool = False, limit: int = 600_000,
+                 limit_bytes: int = 32 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.chunks, self.limit = _CHUNKS[spaces], limit
-        self._clear()
-
-    def _clear(self) -> None:
+        self.tokenizer.encode_special_tokens = plain
+        names = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values() if not plain]
+        self.odd_word = re.compile("|".join([_ODD_SPACE.pattern, *names]), re.IGNORECASE)
+        self.chunks, self.limit, self.limit_bytes = _CHUNKS[spaces], limit, limit_bytes
         self.words = _Words()
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
         self.odd = np.zeros(1 << 16, bool)
-        self.used = self.known = 0
+        self.uses = np.zeros(0, np.int64)
+        self.used = self.known = self.bytes = 0
+
+    def _forget(self) -> None:
+        """Keep the words used more than once, or more often if they still fill half the store."""
+        least = 2
+        sizes = np.fromiter(map(len, self.words), np.int64, self.known)
+        while True:
+            kept = self.uses >= least
+            if kept.sum() <= self.limit // 2 and sizes[kept].sum() <= self.limit_bytes // 2:
+                break
+            least *= 2
+        starts = np.append(0, self.ends[:self.known - 1])
+        lengths = (self.ends[:self.known] - starts)[kept]
+        ends = np.cumsum(lengths)
+        total = int(lengths.sum())
+        self.ids[:total] = self.ids[np.repeat(starts[kept] - ends + lengths, lengths) + np.arange(total)]
+        words = _Words()
+        words.update((w, i) for i, w in enumerate(itertools.compress(self.words, kept)))
+        self.words, self.known, self.used, self.bytes = words, len(words), total, int(sizes[kept].sum())
+        self.ends[:self.known], self.odd[:self.known] = ends, self.odd[:len(kept)][kept]
+        self.uses = np.zeros(self.known, np.int64)
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -73,16 +98,21 @@ class WordEncoder:
                 self.ids = np.resize(self.ids, 2 * stop)
             self.ids[self.used:stop] = flat
             self.ends[self.known:n] = self.used + np.cumsum([len(x) for x in ids])
-            self.odd[self.known:n] = [bool(_ODD_SPACE.search(w)) for w in words]
+            self.odd[self.known:n] = [bool(self.odd_word.search(w)) for w in words]
             self.used, self.known = stop, n
+            self.bytes += sum(map(len, words))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit arrays."""
-        if len(self.words) > self.limit:
-            self._clear()
+        if self.known > self.limit or self.bytes > self.limit_bytes:
+            self._forget()
         look_up = self.words.__getitem__
         numbers = [np.array(list(map(look_up, self.chunks.findall(t))), np.int64) for t in texts]
         self._learn()
+        if numbers:
+            uses = np.bincount(np.concatenate(numbers), minlength=self.known)
+            uses[:len(self.uses)] += self.uses
+            self.uses = uses
         out = []
         for text, words in zip(texts, numbers):
             if self.odd[words].any():
