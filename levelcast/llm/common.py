@@ -3,7 +3,9 @@ bounded size, and word hashes over whole Arrow columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +61,21 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def returning_memory(run: Callable) -> Callable:
+    """``run``, a function over record batches, giving free memory back to the system at its end.
+
+    Python workers live on between the stages of a job, and would keep it.
+    """
+    @functools.wraps(run)
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    return wrapped
+
+
 def mix64(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on all input bits."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levelcast.llm.common import measured, mix64, text_blocks, word_hashes
+from levelcast.llm.common import measured, mix64, returning_memory, text_blocks, word_hashes
 from levelcast.llm.components import components
 from levelcast.session import materialize
 from levelcast.sources.tables import read_table
@@ -104,6 +104,7 @@ def _unpack(column: pa.Array) -> np.ndarray:
 
 def hash_documents(docs: DataFrame, words: int) -> DataFrame:
     """Per document: row (a hash of id and text), size and key of its set, signature."""
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, limit=1 << 20):
             sets = shingle_sets(block.column("text").cast(pa.binary()).fill_null(b"").to_pylist(), words)
@@ -133,6 +134,7 @@ def likely_pairs(pairs: DataFrame, classes: DataFrame, threshold: float) -> Data
     """The pairs (a, b) of classes that the signatures do not rule out, with matches."""
     least = least_matches(threshold)
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alive, matches = plausible(_unpack(batch.column("sign_a")), _unpack(batch.column("sign_b")), least)
@@ -213,12 +215,14 @@ def links_across(shared: DataFrame, classes: DataFrame, labels: DataFrame, docs:
         F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("group"),
         "number", "own", "node", "label")
 
+    @returning_memory
     def with_partner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
             i, j = _pairs_of_group(_arrays(group), _unpack(group.column("signature")), least)
             if len(i):
                 yield from group.drop_columns("signature").take(np.union1d(i, j)).combine_chunks().to_batches()
 
+    @returning_memory
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches):
             rows = _arrays(group)
@@ -266,6 +270,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets of shingles overlap by ``percent`` or more."""
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(iter([batch]), "text_a", 1 << 20):

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from levelcast.llm.common import discard, mix64, span_hashes, text_blocks, word_places
+from levelcast.llm.common import discard, mix64, returning_memory, span_hashes, text_blocks, word_places
 from levelcast.session import materialize, new_output_dir
 from levelcast.sources.tables import read_table
 
@@ -104,6 +104,7 @@ def _longs(values: np.ndarray) -> pa.Array:
 
 def count_words(docs: DataFrame) -> DataFrame:
     """Occurrences of each word (key, n), and of all words of a language (lang, n)."""
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, limit=1 << 20):
             texts, langs = _texts_and_langs(block)
@@ -121,6 +122,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 def word_relation(docs: DataFrame, frequent: KeyFilter) -> DataFrame:
     """The relation of length 1, ``keys`` per text, with the words that a task meets first."""
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for block in text_blocks(batches, limit=1 << 20):
@@ -162,6 +164,7 @@ def count_longer(relation: DataFrame, least: int) -> DataFrame:
 
     ``first`` and ``last`` are the keys of the phrase without its last and first word.
     """
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, _ in _blocks(batches, 2_000_000):
             longer = _longer(keys)
@@ -185,6 +188,7 @@ def count_longer(relation: DataFrame, least: int) -> DataFrame:
 
 def longer_relation(relation: DataFrame, frequent: KeyFilter) -> DataFrame:
     """The relation one word longer, without the phrases that are not frequent."""
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, ends in _blocks(batches, 1_000_000):
             longer = _longer(keys)

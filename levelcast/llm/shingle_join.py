@@ -146,8 +146,8 @@ def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             at = np.where(full, np.cumsum(full) - 1, 0)
             spread = lambda values, kind: pa.array(values, kind).take(pa.array(at, mask=~full))
             lists = lambda parts: pa.ListArray.from_arrays(
-                pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()),
-                pa.array(np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64))).take(pa.array(at, mask=~full))
+                pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(
+                    [np.zeros(0, np.uint64), *parts]).view(np.int64))).take(pa.array(at, mask=~full))
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), block.column("row"), pa.array(map(len, sets), pa.int64()),
                  spread([s.sum().tobytes() + mix64(s).sum().tobytes() for s in kept], pa.binary()),
@@ -246,8 +246,9 @@ def links_within(areas: DataFrame, classes: DataFrame, docs: DataFrame, words: i
                 # Areas that come down to the same classes become one.
                 nodes, labels = (group.column(c).to_numpy()[chosen] for c in ("node", "label"))
                 same = mix64(nodes.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(nodes), same)), pa.array(nodes), pa.array(labels)],
-                                                 names=["area", "node", "label"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(nodes), same)), pa.array(nodes), pa.array(labels)],
+                    names=["area", "node", "label"])
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups_of(batches):
@@ -270,7 +271,8 @@ def links_within(areas: DataFrame, classes: DataFrame, docs: DataFrame, words: i
 
     known = classes.select("node", "n_shingles", "bits")
     wanted = materialize(_by_area(rows.join(known, "node").select(
-        "area", "node", "label", "n_shingles", "bits")).mapInArrow(possible, "area long, node long, label long").distinct())
+        "area", "node", "label", "n_shingles", "bits")).mapInArrow(
+        possible, "area long, node long, label long").distinct())
     wanted = measured(wanted.join(classes, "node").select("area", "node", "label", "n_shingles", "bits", "row"))
     return _by_area(docs.select(_row(), "text").join(wanted, "row").select(
         "area", "node", "label", "n_shingles", "bits", "text")).mapInArrow(confirm, "a long, b long")
@@ -303,7 +305,8 @@ def shingle_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             "node", F.array_sort(F.concat("used", F.array("part"))).alias("used")).withColumn(
             "area", F.xxhash64("used"))
         used = cut.groupBy("area").agg(F.first("used").alias("used"))
-        areas = materialize(mixed_areas(with_neighbours(cut.select("area", "node").distinct()), labels).join(used, "area"))
+        smaller = with_neighbours(cut.select("area", "node").distinct())
+        areas = materialize(mixed_areas(smaller, labels).join(used, "area"))
         found.append(areas if level == MORE - 1 else areas.where(f"size <= {LARGE}"))
     more = [links_within(a.select("area", "node", "label", "size"), classes, docs, words, percent) for a in found]
     for part in more:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levelcast.llm.common import mix64, text_blocks
+from levelcast.llm.common import mix64, returning_memory, text_blocks
 from levelcast.sources.tables import read_table
 
 DECAY = 0.6          # weight of a subsequence per letter of gap
@@ -225,6 +225,7 @@ _SIMILARITY: dict[tuple, WordSimilarity] = {}
 
 def with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` as a struct ``doc`` of all its columns, and the ``score`` of its text."""
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key = tuple(model.landmarks)
         if key not in _SIMILARITY:

@@ -151,7 +151,8 @@ def sequence_matrices(symbols: np.ndarray, lengths: np.ndarray) -> list[Matrix]:
         if key not in known:
             parts = [matrices[s] for s in short[start:end]]
             while len(parts) > 1:
-                parts = [multiply(*p) if len(p) > 1 else p[0] for p in (parts[i:i + 2] for i in range(0, len(parts), 2))]
+                pairs = (parts[i:i + 2] for i in range(0, len(parts), 2))
+                parts = [multiply(*p) if len(p) > 1 else p[0] for p in pairs]
             known[key] = parts[0]
         out.append(known[key])
         start = end + 1
@@ -187,7 +188,8 @@ def classify(turns: DataFrame) -> DataFrame:
     order = F.struct(F.col("turn").isNotNull(), "turn")
     repeated = measured(turns.groupBy("conv_id", "role", "same").agg(
         F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1").select(
-        F.col("conv_id").alias("c"), F.col("role").alias("r"), F.col("same").alias("s"), F.col("first.turn").alias("t")))
+        F.col("conv_id").alias("c"), F.col("role").alias("r"), F.col("same").alias("s"),
+        F.col("first.turn").alias("t")))
     trimmed = F.expr(f"rtrim('{_SPACES}', text)")
     return turns.join(repeated, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("role") == F.col("r"))
                       & (F.col("same") == F.col("s")), "left").select(
@@ -228,7 +230,8 @@ def split_conversations(ordered: DataFrame) -> dict[tuple, tuple[int, int, bool]
             ways = [way for row in matrices[i] for way in row]
             yield pa.RecordBatch.from_pylist([{
                 "conv_id": parts[i]["conv_id"][0], "task": parts[i]["task"][0],
-                "costs": [w and w[0] for w in ways], "audits": [w and letters(w[1]) for w in ways]}], to_arrow_schema(ways_type))
+                "costs": [w and w[0] for w in ways], "audits": [w and letters(w[1]) for w in ways]}],
+                to_arrow_schema(ways_type))
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for conversation in _by_conversation(batches):

@@ -9,10 +9,12 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from levelcast.llm import (chat, exact_copies, mixing, near_copies, packing, repeated_passages, token_files,
                            tokens, toxicity, vector_search, web_text)
@@ -51,9 +53,18 @@ def empty(spark):
 
 @pytest.mark.parametrize("name,spaces", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
 def test_word_encoder_equals_whole_texts(rows, name, spaces):
-    encoder = tokens.WordEncoder(tokens.tokenizer_path(name), spaces)
-    texts = [r[1] or "" for r in rows] + ["  a", "a \t\t  b  ", "\n\n", "é ́x <|endoftext|>", "a  b"]
-    assert [list(x) for x in encoder.encode(texts)] == encoder._whole(texts)
+    plain = Tokenizer.from_file(tokens.tokenizer_path(name))
+    texts = [r[1] or "" for r in rows]
+    texts += ["  a", "a \t\t  b  ", "\n\n", "é ́x <|endoftext|>", "a  b", "x<|ENDOFTEXT|>"]
+    want = [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+    for limits in ({}, {"limit": 300}, {"limit_bytes": 2000}):
+        encoder = tokens.WordEncoder(tokens.tokenizer_path(name), spaces, **limits)
+        for _ in range(3):
+            assert [list(encoder.encode([t])[0]) for t in texts] == want
+    plain.encode_special_tokens = True
+    encoder = tokens.WordEncoder(tokens.tokenizer_path(name), spaces, plain=True)
+    assert [list(x) for x in encoder.encode(texts)] == [
+        e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_fullest_choice_is_best():
@@ -252,6 +263,22 @@ def test_main_text(spark):
                       "Last boldly written paragraph of the article.", 2: "", 3: "", 4: "plain"}
 
 
+def test_malformed_pages_are_read():
+    """Odd sections and unclosed tags neither fail nor take long."""
+    body = "<article><p>" + "A sentence of the article. " * 9 + "</p></article>"
+    for odd in ("<![foo[", "<![ x", "<![if gte mso 9]>", "<![endif]>", "<!>", "<![CDATA[x]]>", "</>", "<!doctype"):
+        assert "A sentence" in web_text.main_text(body + odd) and web_text.main_text(odd + ">" + body)
+    for tags in ("<div>", "<b></i>", "<div class=ad>", "<article>", "<header>"):
+        begun = time.time()
+        web_text.main_text(tags * 100_000 + body)
+        assert time.time() - begun < 20
+
+
+def test_empty_table_of_pages(spark):
+    none = spark.createDataFrame([], "page_id long, url string, html string, text string")
+    assert web_text.extract_main_text(none).count() == 0
+
+
 def test_main_text_keeps_all_parts_of_an_article():
     long, middle, short = (f"{sentences(i, n)}." for i, n in ((30, 120), (31, 50), (32, 4)))
     rest = "<nav><a href='/'>Home</a></nav>{}<ul><li><a href='/a'>A</a></li><li><a href='/b'>B</a></li></ul>"

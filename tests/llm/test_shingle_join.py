@@ -83,6 +83,6 @@ def test_close_sets_have_equal_parts_and_regions_find_them():
         assert set(first[i]) & set(first[j])
         every = set(first[i]) | set(more[i])
         assert len(every & (set(first[j]) | set(more[j]))) > 1
-    found = shingle_join.region_pairs(shingle_join.bit_rows(shingle_join.odd_bins(sets)), np.array([len(s) for s in sets]),
-                                      np.arange(len(sets)), 0.2)
+    bits, sizes = shingle_join.bit_rows(shingle_join.odd_bins(sets)), np.array([len(s) for s in sets])
+    found = shingle_join.region_pairs(bits, sizes, np.arange(len(sets)), 0.2)
     assert close <= {tuple(p) for p in found.tolist()}

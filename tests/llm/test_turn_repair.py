@@ -21,7 +21,8 @@ def searched(rows):
     seen, faults = set(), []
     for role, text in rows:
         last = re.sub(r"[\x20\x09-\x0D]+\Z", "", text)[-1:]
-        faults.append("blank" if not last else "duplicate" if (role, text) in seen else "truncated" * (last not in ".!?"))
+        cut_off = "truncated" * (last not in ".!?")
+        faults.append("blank" if not last else "duplicate" if (role, text) in seen else cut_off)
         seen.add((role, text))
     queue, done = [(0, "", 0, "", ())], set()
     while queue:
