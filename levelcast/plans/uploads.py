@@ -25,8 +25,10 @@ from levelcast.functions.text import normalize_name, strip_outer
 from levelcast.operators import trees
 from levelcast.operators.categories import code_of
 from levelcast.operators.custom import EarlyWarningModel, score_with_model
+from levelcast.session import new_output_dir
 from levelcast.sources import uploads as up
 from levelcast.sources.bundles import Bundle, BundleError, load_bundle
+from levelcast.sources.csv_folder import read_records
 from levelcast.sources.tables import read_table
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -226,18 +228,26 @@ def score_uploads_job(spark: SparkSession, base: str, out: str, bundle_id: str =
     may span several part files, which concatenate in name order; no task
     has to hold a whole file.
     """
-    bundle = load_bundle(spark, base, bundle_id)
-    raw = read_lines(spark, base)
+    return write_scored(read_lines(spark, base), load_bundle(spark, base, bundle_id), out, model)
+
+
+def write_scored(raw: DataFrame, bundle: Bundle, out: str, model=None,
+                 unreadable: DataFrame | None = None) -> dict:
+    """Write the outputs of :func:`score_uploads_job` for the lines ``raw``, and the
+    scores as ``out/scores``; files known to be ``unreadable`` join the failed ones."""
     header_rows = up.headers(raw)
     # Parsed once: the verdicts, the scores and the files all read it.
     lines = up.parse_lines(raw).persist(StorageLevel.MEMORY_AND_DISK)
     verdicts = file_verdicts(lines, header_rows, bundle)
-    verdicts.filter(F.col("reason").isNotNull()).select("upload_id", "reason") \
+    failed = verdicts.filter(F.col("reason").isNotNull()).select("upload_id", "reason")
+    (failed if unreadable is None else failed.unionByName(unreadable)) \
         .write.mode("errorifexists").parquet(f"{out}/failed")
     scored = _score(upload_inputs(lines, verdicts, bundle), bundle, model)
     scored.groupBy("upload_id").agg(F.count(F.lit(1)).cast("bigint").alias("rows")) \
         .write.mode("errorifexists").parquet(f"{out}/counts")
     proba = _probabilities(scored)
+    scored.select("upload_id", "line_no", "prediksi", *proba) \
+        .write.mode("errorifexists").parquet(f"{out}/scores")
     new_names = ["prediksi", *proba]
     kept = F.filter(F.col("header"), lambda h: ~_is_result_column(h))
     body = F.concat_ws(",", F.transform(kept, lambda h: up.csv_escape(up.field(h))),
@@ -254,4 +264,18 @@ def score_uploads_job(spark: SparkSession, base: str, out: str, bundle_id: str =
      .select("upload_id", "value")
      .write.mode("errorifexists").partitionBy("upload_id").text(f"{out}/files"))
     lines.unpersist()
-    return {"files": f"{out}/files", "failed": f"{out}/failed", "counts": f"{out}/counts"}
+    return {k: f"{out}/{k}" for k in ("files", "failed", "counts", "scores")}
+
+
+def score_csv_folder(spark: SparkSession, folder: str, base: str, out: str | None = None,
+                     bundle_id: str = "v1") -> DataFrame:
+    """Score every CSV file in ``folder`` and write one result per file below ``out``.
+
+    Files are judged and scored like stored uploads; one that fails is reported with
+    its reason and does not affect the others. Returns the scores of all data records
+    by file name and position after the header.
+    """
+    records, unreadable = read_records(spark, folder)
+    paths = write_scored(records, load_bundle(spark, base, bundle_id),
+                         out or new_output_dir(spark, "csv-folder"), unreadable=unreadable)
+    return spark.read.parquet(paths["scores"]).withColumnsRenamed({"upload_id": "file", "line_no": "row_no"})

@@ -27,7 +27,7 @@ NULL_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-n
 def unquote(field: Column) -> Column:
     """A quoted field loses its outer quotes; doubled quotes become one."""
     inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(field.rlike(r'^".*"$'), inner).otherwise(field)
+    return F.when(field.rlike(r'(?s)^".*"\z'), inner).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:

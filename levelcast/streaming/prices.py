@@ -1,33 +1,35 @@
 """Daily prices maintained continuously from the trade feed.
 
-Every day stays open, so a trade counts however late it arrives: the state is
-one row per commodity, province and day, which the calendar bounds. Resent
-copies are removed by trade_id with a watermark on the time of arrival, also
-across micro-batches; a copy that trails its trade by more than
-``RESEND_WINDOW`` would count again. The aggregation runs in update mode; every
-micro-batch appends the new totals of the days it changed, tagged with its
-batch id, to a change log (``out/changes``), and the current table is the
-entry of the latest batch per day. A batch replayed after a restart appends
-the same totals under the same id again, so readers still see one value
-per day: restarts neither lose nor double count, and nothing is overwritten.
-Invalid trades go to ``out/quarantine`` from a second, stateless query.
+Every day stays open, so a trade counts however late it arrives. Each micro-batch adds
+its valid trades to a store (``out/trades``, by month of the trade day), sums the days
+it touched anew from there, and appends these totals, tagged with its batch id, to a
+change log (``out/changes``). The entry of the latest batch per day is the current one.
+
+Sums count each trade_id once, so a resent copy changes nothing, however late it comes.
+For the same reason a batch that is repeated after a stop does no harm: nothing is lost
+or counted twice, and nothing is overwritten. Invalid trades go to ``out/quarantine``
+from a second, stateless query.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelcast.functions.text import normalize_name
-from levelcast.operators.trades import trade_status
-from levelcast.session import new_output_dir
+from levelcast.operators.trades import trade_status, valid_price_sums
+from levelcast.session import materialize, new_output_dir
 from levelcast.sources.tables import stream_table
 
 RESEND_WINDOW = "92 days"
 KEYS = ["komoditas", "provinsi", "tanggal"]
 
 
-def _valid(trades: DataFrame) -> DataFrame:
+def month_of(day: Column | str) -> Column:
+    return F.date_format(day, "yyyy-MM")
+
+
+def valid_trades(trades: DataFrame) -> DataFrame:
     return (trades.withColumns({
                 "komoditas": normalize_name("komoditas"),
                 "provinsi": normalize_name("provinsi"),
@@ -45,22 +47,21 @@ def start_price_stream(spark: SparkSession, base: str, out: str,
     """Start the aggregation and quarantine queries; returns both."""
     raw = source if source is not None else stream_table(
         spark, base, "market_trades", max_files=max_files)
-    valid = (_valid(raw.select("trade_id", "komoditas", "provinsi", "tanggal",
-                               "quantity_kg", "amount_idr"))
-             .withColumn("_arrived", F.current_timestamp())
-             .withWatermark("_arrived", RESEND_WINDOW)
-             .dropDuplicatesWithinWatermark(["trade_id"]))
-    totals = (valid.groupBy(*KEYS)
-              .agg(F.sum("amount_idr").alias("sum_amount"),
-                   F.sum("quantity_kg").alias("sum_quantity"),
-                   F.count(F.lit(1)).alias("n_trades")))
+    valid = valid_trades(raw).select("trade_id", *KEYS, "quantity_kg", "amount_idr")
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*KEYS, "sum_amount", "sum_quantity", "n_trades",
-                      F.lit(batch_id).cast("bigint").alias("batch_id"))
+        new = batch.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "month": month_of("tanggal")})
+        new.write.mode("append").partitionBy("month").parquet(f"{out}/trades")
+        stored = batch.sparkSession.read.schema(new.schema).parquet(f"{out}/trades")
+        touched = materialize(stored.where(F.col("batch_id") == batch_id).select(*KEYS, "month").distinct())
+        # One entry per month, so only these months' trades are read.
+        months = [r["month"] for r in touched.select("month").distinct().collect()]
+        rows = stored.where(F.col("month").isin(months)).join(touched.select(*KEYS), KEYS, "left_semi")
+        (valid_price_sums(rows, KEYS).select(*KEYS, "sum_amount", "sum_quantity", "n_trades",
+                                             F.lit(batch_id).cast("bigint").alias("batch_id"))
          .write.mode("append").parquet(f"{out}/changes"))
 
-    agg_writer = (totals.writeStream.outputMode("update").foreachBatch(write_changes)
+    agg_writer = (valid.writeStream.foreachBatch(write_changes)
                   .option("checkpointLocation", f"{out}/_checkpoint/prices"))
     bad = (raw.withColumn("status", trade_status())
            .filter(F.col("status") != "ok")

@@ -56,6 +56,9 @@ def start_request_stream(spark: SparkSession, base: str, out: str, bundle_id: st
 def read_stream_output(spark: SparkSession, out: str, kind: str = "scored") -> DataFrame:
     """Scored rows (``kind='scored'``) or the rejects with their reasons."""
     rows = spark.read.parquet(f"{out}/requests").filter(F.col("status") == kind)
+    # A copy resent after the window is scored again, with the same result.
+    others = [c for c in rows.columns if c != "request_id"]
+    rows = rows.groupBy("request_id").agg(F.any_value(F.struct(*others)).alias("row")).select("request_id", "row.*")
     if kind == "scored":
         return rows.drop("reason", "reasons", "status")
     return rows.select("request_id", "reason", "reasons")

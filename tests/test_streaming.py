@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from levelcast.plans import history, requests
+from levelcast.streaming import history as history_stream
 from levelcast.streaming import prices as price_stream
 from levelcast.streaming import requests as request_stream
 
@@ -91,3 +92,23 @@ def test_price_stream_equals_batch(spark, small, tmp_path):
     batch = history.validate_trades(spark, small).filter(F.col("status") != "ok")
     assert quarantined.select("trade_id", "status").exceptAll(batch).count() == 0
     assert batch.exceptAll(quarantined.select("trade_id", "status")).count() == 0
+
+
+def test_history_stream_equals_batch_in_any_order(spark, small, tmp_path):
+    feeds = {"market_trades": "ingested_at", "indicator_ticks": "published_at"}
+    for name, column in feeds.items():
+        _split_by_time(spark, f"{small}/{name}.parquet", column, str(tmp_path / f"all_{name}"), 3)
+        os.makedirs(tmp_path / name)
+    out = str(tmp_path / "out")
+    # The newest rows come first, and copies of the oldest ones last; the stream restarts in between.
+    for files in (["003", "002"], ["001", "004"]):
+        for name in feeds:
+            for file in files:
+                shutil.copy(tmp_path / f"all_{name}" / f"{file}.parquet", tmp_path / name / f"{file}.parquet")
+        sources = [history_stream.stream_table(spark, small, name, max_files=1, path=str(tmp_path / name))
+                   for name in feeds]
+        history_stream.start_history_stream(spark, small, out, trades=sources[0], ticks=sources[1]).awaitTermination()
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in history_stream.current_report(spark, out).collect()}
+    want = {tuple(r)[:3]: tuple(r)[3:] for r in history.score_price_history(spark, small).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9 for k in want)
