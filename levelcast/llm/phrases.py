@@ -160,43 +160,42 @@ def _blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[np.
 
 
 def count_longer(relation: DataFrame, least: int) -> DataFrame:
-    """The phrases one word longer than those of ``relation`` that occur ``least`` times.
-
-    ``first`` and ``last`` are the keys of the phrase without its last and first word.
-    """
+    """The phrases (key, n) one word longer than those of ``relation`` that occur ``least`` times."""
     @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, _ in _blocks(batches, 2_000_000):
             longer = _longer(keys)
-            at = np.flatnonzero(longer)
-            _, first, n = np.unique(longer[at], return_index=True, return_counts=True)
-            at = at[first]
-            yield pa.RecordBatch.from_arrays([_longs(keys[at]), _longs(keys[at + 1]), pa.array(n)],
-                                             names=["first", "last", "n"])
-
-    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first, last = (batch.column(c).to_numpy().view(np.uint64) for c in ("first", "last"))
-            yield pa.RecordBatch.from_arrays([_longs(_joined(first, last)), *batch.columns],
-                                             names=["key", "first", "last", "n"])
+            found, n = np.unique(longer[longer != 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([_longs(found), pa.array(n)], names=["key", "n"])
 
     # Counts are summed per block above, so no phrase is hot, and rows go straight to the shuffle.
-    return relation.select("keys").mapInArrow(run, "first long, last long, n long").repartition(
-        "first", "last").groupBy("first", "last").agg(F.sum("n").alias("n")).where(f"n >= {least}").mapInArrow(
-        with_keys, "key long, first long, last long, n long")
+    return relation.select("keys").mapInArrow(run, "key long, n long").repartition("key").groupBy("key").agg(
+        F.sum("n").alias("n")).where(f"n >= {least}")
 
 
 def longer_relation(relation: DataFrame, frequent: KeyFilter) -> DataFrame:
-    """The relation one word longer, without the phrases that are not frequent."""
+    """The relation one word longer, without the phrases that are not frequent.
+
+    With the phrases that a task meets first come the keys of their two parts:
+    ``first`` lacks the last word, ``last`` the first.
+    """
     @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.uint64)
         for keys, ends in _blocks(batches, 1_000_000):
             longer = _longer(keys)
             longer[~frequent.has(longer)] = 0
+            found, at = np.unique(longer, return_index=True)
+            new = (found != 0) & ~np.isin(found, seen, assume_unique=True)
+            seen, at = np.union1d(seen, found[new]), at[new]
+            parts = pa.array([0, *[len(at)] * len(ends)], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), _longs(longer))], names=["keys"])
+                [pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), _longs(longer)),
+                 *(pa.ListArray.from_arrays(parts, _longs(x)) for x in (found[new], keys[at], keys[at + 1]))],
+                names=["keys", "new", "first", "last"])
 
-    return relation.select("keys").mapInArrow(run, "keys array<long>")
+    return relation.select("keys").mapInArrow(
+        run, "keys array<long>, new array<long>, first array<long>, last array<long>")
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
@@ -226,14 +225,17 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     phrases = found
     for size in range(2, longest + 1):
         grown = materialize(count_longer(relation, least))
+        relation = longer_relation(relation, KeyFilter(grown))
         if size < longest:
-            relation = stored(longer_relation(relation, KeyFilter(grown)), size)
+            relation = stored(relation, size)
             discard(spark, f"{folder}/{size - 1}")
+        parts = relation.select(F.explode(F.arrays_zip("new", "first", "last")).alias("p")).select(
+            F.col("p.new").alias("key"), "p.first", "p.last").dropDuplicates(["key"])
         head = found.select(F.col("key").alias("first"), "lang", F.col("words").alias("start"),
                             F.concat("heads", F.array("n")).alias("heads"))
         tail = found.select(F.col("key").alias("last"), F.slice("words", -1, 1).alias("end"),
                             F.concat("tails", F.array("n")).alias("tails"))
-        found = materialize(grown.join(head, "first").join(tail, "last").select(
+        found = materialize(grown.join(parts, "key").join(head, "first").join(tail, "last").select(
             "key", "lang", F.concat("start", "end").alias("words"), "n", "first", "last", "heads", "tails"))
         phrases = phrases.union(found)
     discard(spark, folder)
