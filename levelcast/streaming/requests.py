@@ -2,11 +2,11 @@
 
 Each micro-batch is scored with the same per-row plan as the batch job (the
 bundle is loaded once, when the query starts). Resent copies of a request are
-removed by request_id with a watermark on the time of arrival, so each request
-is delivered once even when its copies land in different micro-batches, while
-the state stays bounded. No request is late by its submission time. Scored rows and rejects (with their reasons) go to one file sink
-partitioned by status; the file sink's own log with the checkpoint gives
-exactly-once output across restarts, and nothing is ever overwritten.
+removed by request_id with a watermark on the time of arrival, which bounds the
+state; a copy that comes later still is scored again, and readers keep one row per
+request. No request is late by its submission time. Scored rows and rejects (with
+their reasons) go to one file sink partitioned by status; the file sink's own log with
+the checkpoint gives exactly-once output across restarts, and nothing is overwritten.
 Rejected requests land in their side partition and never block the stream.
 """
 

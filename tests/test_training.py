@@ -4,11 +4,15 @@ leakage from rows after the cutoff, and identical scores after reloading."""
 from __future__ import annotations
 
 import os
+from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from levelcast.operators.boosting import BoostParams, fit_booster
 from levelcast.plans import history, training
+from levelcast.plans.retraining import backtest_quarter
 from levelcast.sources.bundles import check_bundles, load_bundle
 
 CUTOFF = "2023-12-31"
@@ -103,3 +107,39 @@ def test_routed_export_scores_like_the_fitted_forest(spark, forest):
     assert len(both) == rows.count()
     far = [r for r in both if max(abs(a - b) for a, b in zip(r["p"], r["q"])) > 1e-9]
     assert len(far) <= len(both) // 100, far[:3]
+
+
+def test_smaller_children_and_siblings_give_the_best_splits(spark):
+    """The first tree equals one grown by summing every node's rows; the rows are made up for the test."""
+    make = np.random.default_rng(5)
+    x, y = make.integers(0, 8, (400, 2)).astype(float), make.integers(0, 2, 400)
+    rows = spark.createDataFrame([(*map(float, a), int(b)) for a, b in zip(x, y)], "a double, b double, y int")
+    params = BoostParams(rounds=1, depth=2, subsample=1.0, bins=8)
+    booster = fit_booster(rows.repartition(3), ["a", "b"], "y", 2, params)
+    g, h = 0.5 - (y == 0), np.full(400, 0.25)
+    score = lambda own: g[own].sum() ** 2 / (h[own].sum() + params.l2)
+
+    def check(node, own):
+        f, cut, left, right, _, leaf = booster.trees[0][node]
+        gains = {(i, t): score(own & (x[:, i] <= t)) + score(own & (x[:, i] > t)) - score(own)
+                 for i in (0, 1) for t in booster.thresholds[i]
+                 if min(h[own & (x[:, i] <= t)].sum(), h[own & (x[:, i] > t)].sum()) >= params.min_hessian}
+        if leaf is not None:
+            assert leaf[0] == pytest.approx(-g[own].sum() / (h[own].sum() + params.l2) * params.learning_rate)
+            return
+        below = x[:, f] < cut
+        assert score(own & below) + score(own & ~below) - score(own) == pytest.approx(max(gains.values()))
+        check(left, own & below)
+        check(right, own & ~below)
+
+    check(0, np.ones(400, bool))
+    assert booster.losses[1] < booster.losses[0]
+
+
+def test_later_days_never_change_a_quarter(spark, medium, tmp_path):
+    features = history.attach_indicators(spark, medium).cache()
+    start = date(2024, 1, 1)
+    whole = backtest_quarter(spark, features, start, str(tmp_path / "a"), 7)
+    known = backtest_quarter(spark, features.where("tanggal < '2024-04-01'"), start, str(tmp_path / "b"), 7)
+    assert whole == known and whole[0] == start and whole[1] > 500 and whole[2] > 0
+    features.unpersist()
