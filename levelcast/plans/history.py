@@ -71,53 +71,54 @@ def market_daily_prices(spark: SparkSession, base: str) -> DataFrame:
     return trades.market_daily_prices(read_trades(spark, base))
 
 
-def _run_tag(ts: str) -> str:
-    return ts.replace(" ", "T").replace(":", "").replace("-", "")
-
-
 def merge_late_trades_job(spark: SparkSession, raw: DataFrame, store: str,
-                          previous_run: str | None, current_run: str) -> str:
-    """Bring the stored daily table up to ``current_run``; returns the folder
-    holding the run's table.
-
-    The store keeps, per run, per-key sums in a folder of its own and a
-    ``runs`` log naming each finished run and its folder. This run
-    aggregates only the trades with previous_run <= ingested_at <
-    current_run and full-outer-joins those sums with the previous run's table
-    on (komoditas, provinsi, tanggal): untouched days are copied unchanged,
-    affected days updated, new days inserted. Each attempt writes a fresh
-    folder and the log entry is added last, so nothing is ever overwritten: a
-    rerun of a finished run returns its logged folder, and a rerun after a
-    stop starts a new attempt from the same inputs and gives the same table.
+                          previous_run: str | None, current_run: str,
+                          rewrite_all: bool = False) -> str:
+    """Bring the stored daily table up to ``current_run``; returns the path of
+    the run's manifest.
+
+    The store keeps per-key sums by day. A run aggregates only the trades with
+    previous_run <= ingested_at < current_run and writes the days these touch,
+    whole, to a folder of its own below ``days``. Its manifest names for every
+    day the folder that holds it, so untouched days are neither read nor
+    written. With ``rewrite_all`` the run writes every day, which leaves the
+    folders of earlier runs out of later reads.
+
+    The entry in the ``runs`` log comes last and nothing is ever overwritten: a
+    rerun of a finished run returns its logged manifest, and a rerun after a
+    stop starts afresh from the same inputs and gives the same table.
     """
     done = _logged_run(spark, store, current_run)
     if done is not None:
         return done
     arrived = F.col("ingested_at") < F.lit(current_run).cast("timestamp_ntz")
+    previous = None
     if previous_run is not None:
         arrived = arrived & (F.col("ingested_at") >= F.lit(previous_run).cast("timestamp_ntz"))
-    new = raw.filter(arrived)
-    delta = trades.valid_price_sums(new, PRICE_KEYS)
-    attempt = f"{int.from_bytes(os.urandom(6), 'big'):012x}"
-    target = f"{store}/run={_run_tag(current_run)}/attempt={attempt}"
-    if previous_run is None:
-        merged = delta
-    else:
         previous = _logged_run(spark, store, previous_run)
         if previous is None:
             raise ValueError(f"run {previous_run} has not finished in {store}")
-        old = spark.read.parquet(previous)
-        merged = (old.alias("o").join(delta.alias("d"), PRICE_KEYS, "full_outer")
-                  .select(*PRICE_KEYS,
-                          (F.coalesce("o.sum_amount", F.lit(0.0))
-                           + F.coalesce("d.sum_amount", F.lit(0.0))).alias("sum_amount"),
-                          (F.coalesce("o.sum_quantity", F.lit(0.0))
-                           + F.coalesce("d.sum_quantity", F.lit(0.0))).alias("sum_quantity"),
-                          (F.coalesce("o.n_trades", F.lit(0))
-                           + F.coalesce("d.n_trades", F.lit(0))).alias("n_trades")))
-    merged.write.mode("errorifexists").parquet(target)
-    trades.quarantine(new).write.mode("errorifexists").parquet(
-        f"{store}/quarantine/run={_run_tag(current_run)}/attempt={attempt}")
+    new = raw.filter(arrived)
+    changed = trades.valid_price_sums(new, PRICE_KEYS)
+    folder = f"run-{int.from_bytes(os.urandom(6), 'big'):012x}"
+    if previous is not None:
+        # Read for its days and for its sums: computed once.
+        changed = materialize(changed)
+        stored = _stored_sums(spark, store, previous)
+        if not rewrite_all:
+            stored = stored.join(F.broadcast(changed.select("tanggal").distinct()), "tanggal", "left_semi")
+        changed = stored.unionByName(changed).groupBy(*PRICE_KEYS).agg(
+            *(F.sum(c).alias(c) for c in ("sum_amount", "sum_quantity", "n_trades")))
+    # In order of days, so a read of some days skips the other row groups.
+    changed.sortWithinPartitions("tanggal").write.mode("errorifexists").parquet(f"{store}/days/folder={folder}")
+    trades.quarantine(new).write.mode("errorifexists").parquet(f"{store}/quarantine/{folder}")
+    manifest = (spark.read.parquet(f"{store}/days/folder={folder}").select("tanggal").distinct()
+                .withColumn("folder", F.lit(folder)))
+    if previous is not None:
+        manifest = manifest.unionByName(spark.read.parquet(previous).join(
+            manifest.select("tanggal"), "tanggal", "left_anti"))
+    target = f"{store}/manifests/{folder}"
+    manifest.coalesce(1).write.mode("errorifexists").parquet(target)
     log = spark.createDataFrame(
         [(previous_run, current_run, target)],
         "previous_run string, current_run string, path string")
@@ -125,8 +126,18 @@ def merge_late_trades_job(spark: SparkSession, raw: DataFrame, store: str,
     return target
 
 
+def _stored_sums(spark: SparkSession, store: str, manifest: str) -> DataFrame:
+    """The sums of every day, each from the folder that the manifest names.
+
+    A manifest has one row per calendar day, so it is broadcast.
+    """
+    return (spark.read.parquet(f"{store}/days")
+            .join(F.broadcast(spark.read.parquet(manifest)), ["tanggal", "folder"], "left_semi")
+            .drop("folder"))
+
+
 def _logged_run(spark: SparkSession, store: str, run: str) -> str | None:
-    """The folder of a finished run, from the store's log (None if absent)."""
+    """The manifest of a finished run, from the store's log (None if absent)."""
     from levelcast.sources.tables import is_directory
     if not is_directory(spark, f"{store}/runs"):
         return None
@@ -135,8 +146,9 @@ def _logged_run(spark: SparkSession, store: str, run: str) -> str | None:
     return rows[0]["path"] if rows else None
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return trades.prices_from_sums(spark.read.parquet(path), PRICE_KEYS)
+def read_store(spark: SparkSession, store: str, manifest: str) -> DataFrame:
+    """The daily price table as the run with this manifest left it."""
+    return trades.prices_from_sums(_stored_sums(spark, store, manifest), PRICE_KEYS)
 
 
 def merge_late_trades(spark: SparkSession, base: str, previous_run: str = "2024-07-01",
@@ -148,8 +160,8 @@ def merge_late_trades(spark: SparkSession, base: str, previous_run: str = "2024-
     store = store or new_output_dir(spark, "daily-prices")
     raw = read_trades(spark, base)
     merge_late_trades_job(spark, raw, store, None, previous_run)
-    path = merge_late_trades_job(spark, raw, store, previous_run, current_run)
-    return read_store(spark, path)
+    manifest = merge_late_trades_job(spark, raw, store, previous_run, current_run)
+    return read_store(spark, store, manifest)
 
 
 # ---- lags and indicators --------------------------------------------------

@@ -6,6 +6,7 @@ import csv
 import glob
 import io
 import os
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,12 +77,48 @@ def test_merge_rerun_gives_same_table(spark, small, tmp_path):
     other = str(tmp_path / "other")
     history.merge_late_trades_job(spark, raw, other, None, "2024-07-01")
     again = history.merge_late_trades_job(spark, raw, other, "2024-07-01", "2025-06-01")
-    a = sorted(map(tuple, history.read_store(spark, first).collect()))
-    b = sorted(map(tuple, history.read_store(spark, again).collect()))
+    a = sorted(map(tuple, history.read_store(spark, store, first).collect()))
+    b = sorted(map(tuple, history.read_store(spark, other, again).collect()))
     assert a == b
     assert history.build_daily_prices(spark, small).count() == len(a)
 
 
+def test_merge_writes_only_affected_days(spark, tmp_path):
+    # Made-up trades: the second run brings a late trade for the first day.
+    def trade(i, day, amount, arrived):
+        return (i, 1, "Beras", "Bali", date.fromisoformat(day), 1.0, amount, datetime.fromisoformat(arrived))
+
+    raw = spark.createDataFrame(
+        [trade(1, "2024-01-01", 10.0, "2024-01-02"), trade(2, "2024-01-02", 20.0, "2024-01-03"),
+         trade(3, "2024-01-01", 30.0, "2024-02-02"), trade(4, "2024-02-01", 50.0, "2024-02-02")],
+        "trade_id long, market_id int, komoditas string, provinsi string, tanggal date, "
+        "quantity_kg double, amount_idr double, ingested_at timestamp_ntz")
+    store = str(tmp_path / "store")
+    first = history.merge_late_trades_job(spark, raw, store, None, "2024-02-01")
+    second = history.merge_late_trades_job(spark, raw, store, "2024-02-01", "2024-03-01")
+    # A run without new trades writes no day, and one that rewrites all leaves old folders out.
+    third = history.merge_late_trades_job(spark, raw, store, "2024-03-01", "2024-04-01")
+    fourth = history.merge_late_trades_job(spark, raw, store, "2024-04-01", "2024-05-01", rewrite_all=True)
+
+    def folders(manifest):
+        return {str(r["tanggal"]): r["folder"] for r in spark.read.parquet(manifest).collect()}
+
+    assert folders(second)["2024-01-02"] == folders(first)["2024-01-02"]
+    assert folders(second)["2024-01-01"] == folders(second)["2024-02-01"] != folders(first)["2024-01-01"]
+    assert folders(third) == folders(second)
+    assert len(set(folders(fourth).values())) == 1
+    written = spark.read.parquet(f"{store}/days").groupBy("folder").count()
+    assert sorted(r["count"] for r in written.collect()) == [2, 2, 3]
+
+    def prices(manifest):
+        return {str(r["tanggal"]): (r["harga"], r["n_trades"])
+                for r in history.read_store(spark, store, manifest).collect()}
+
+    assert prices(first) == {"2024-01-01": (10.0, 1), "2024-01-02": (20.0, 1)}
+    assert prices(second) == prices(third) == prices(fourth) == {
+        "2024-01-01": (20.0, 2), "2024-01-02": (20.0, 1), "2024-02-01": (50.0, 1)}
+
+
 def test_edit_job_writes_edited_table(spark, small, tmp_path):
     paths = requests.edit_and_score_requests_job(spark, small, str(tmp_path / "e"))
     edited = spark.read.parquet(paths["edited"])

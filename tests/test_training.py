@@ -143,3 +143,16 @@ def test_later_days_never_change_a_quarter(spark, medium, tmp_path):
     known = backtest_quarter(spark, features.where("tanggal < '2024-04-01'"), start, str(tmp_path / "b"), 7)
     assert whole == known and whole[0] == start and whole[1] > 500 and whole[2] > 0
     features.unpersist()
+
+
+def test_scaler_is_the_same_for_any_partitions(spark):
+    rng = np.random.default_rng(5)
+    values = [(float(a), float(b), 5.0) for a, b in zip(rng.lognormal(9, 2, 5000), rng.normal(0.22, 0.005, 5000))]
+    rows = spark.createDataFrame(values, "a double, b double, c double")
+    fitted = [[tuple(r) for r in training.fit_scaler_frame(rows.repartition(n), ["a", "b", "c"]).collect()]
+              for n in (1, 3, 8)]
+    assert fitted[0] == fitted[1] == fitted[2]
+    for i, (_, _, mean, scale) in enumerate(fitted[0]):
+        column = np.array(values)[:, i]
+        assert mean == pytest.approx(column.mean(), rel=1e-12)
+        assert scale == pytest.approx(column.std() or 1.0, rel=1e-10)
