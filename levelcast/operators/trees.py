@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levelcast.sources.bundles import Bundle, BundleError, Node
+from levelcast.sources.bundles import BY_COMMODITY, Bundle, BundleError, Node
 
 PROBA = "_proba"
 POSITION = "_position"
@@ -54,6 +54,20 @@ def tree_expression(nodes: dict[int, Node], split_rule: str,
     return build(root, 0)
 
 
+def with_relative_prices(df: DataFrame, bundle: Bundle, feature: callable) -> DataFrame:
+    """Add ``_rel_<feature>``: each price standardised within its commodity.
+
+    NULL when the price is NULL or the commodity unknown. Fitting and scoring
+    both take the column from here, so they see the same numbers.
+    """
+    code = feature("komoditas").cast("int")
+    cols = {}
+    for name in bundle.price_scales:
+        factor, shift = (F.get(F.array(*map(F.lit, terms)), code) for terms in bundle.relative_terms(name))
+        cols[f"_rel_{name}"] = feature(name) * factor + shift
+    return df.withColumns(cols) if cols else df
+
+
 def node_count(bundle: Bundle) -> int:
     return sum(len(nodes) for nodes in bundle.trees.values())
 
@@ -66,12 +80,20 @@ def with_probabilities(df: DataFrame, bundle: Bundle, feature: callable,
     Small ensembles are compiled into expressions; large ones go through
     :func:`vectorised_scorer`.
     """
+    df = with_relative_prices(df, bundle, feature)
+    relative = {name + BY_COMMODITY: f"_rel_{name}" for name in bundle.price_scales}
+
+    def tree_input(name: str) -> Column:
+        return F.col(relative[name]) if name in relative else feature(name)
+
     if node_count(bundle) > EXPRESSION_NODE_LIMIT:
         used = sorted({n.feature for nodes in bundle.trees.values() for n in nodes.values()
                        if n.leaf is None and n.feature is not None})
         scorer = vectorised_scorer(bundle, used)
-        return df.withColumn(out, scorer(*[feature(f).cast("double") for f in used]))
-    return compiled_probabilities(df, bundle, feature, out)
+        df = df.withColumn(out, scorer(*[tree_input(f).cast("double") for f in used]))
+    else:
+        df = compiled_probabilities(df, bundle, tree_input, out)
+    return df.drop(*relative.values())
 
 
 def compiled_probabilities(df: DataFrame, bundle: Bundle, feature: callable,
@@ -174,13 +196,26 @@ class BundleTreeModel:
     def __init__(self, bundle: Bundle, features: list[str]):
         self.features = list(features)
         self.classes_ = np.array(bundle.class_ids)
-        self._dense = _dense_trees(bundle, self.features)
+        self._relative = {f: [np.array([*terms, None], "float64") for terms in bundle.relative_terms(f)]
+                          for f in bundle.price_scales}
+        self._dense = _dense_trees(bundle, self.features + [f + BY_COMMODITY for f in self._relative])
         self._depths = [_depth(t) for t in self._dense]
         self._le = bundle.split_rule == "le"
         self._softmax = bundle.combine == "softmax"
 
+    def _inputs(self, x: np.ndarray) -> np.ndarray:
+        """``x`` with the prices relative to each row's commodity as further columns."""
+        columns = [np.asarray(x, dtype="float64")]
+        for name, (factor, shift) in self._relative.items():
+            code = columns[0][:, self.features.index("komoditas")]
+            # The last entry, a missing value, stands for unknown commodities.
+            code = np.where((code >= 0) & (code < len(factor)), code, len(factor) - 1).astype(int)
+            price = columns[0][:, self.features.index(name)]
+            columns.append((price * factor[code] + shift[code])[:, None])
+        return np.hstack(columns)
+
     def predict_proba(self, x: np.ndarray) -> np.ndarray:
-        return forest_probabilities(self._dense, self._depths, np.asarray(x, dtype="float64"),
+        return forest_probabilities(self._dense, self._depths, self._inputs(x),
                                     self._le, self._softmax, len(self.classes_))
 
     def predict(self, x: np.ndarray) -> np.ndarray:

@@ -12,6 +12,11 @@ A bundle is five small tables that share a ``bundle_id``:
 * ``bundle_trees``    tree, node, feature, threshold, left_node, right_node,
   missing_left, leaf (margins per class on leaves).
 
+Fitted bundles have a sixth table, ``bundle_price_scales`` (feature, code, mean,
+scale): how a price feature is standardised within the commodity of that code.
+A tree reads the result as the input ``<feature> by komoditas``, so its size
+doesn't depend on the number of commodities.
+
 Bundles have a fixed size that does not grow with the data. A scoring job
 collects its one bundle to the driver, after checking the row count, and
 compiles it into column expressions.
@@ -28,15 +33,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from levelcast import schema
-from levelcast.sources.tables import read_table, table_path
+from levelcast.sources.tables import exists, read_table, table_path
 
 BUNDLE_TABLES = ["bundle_models", "bundle_features", "bundle_vocab",
                  "bundle_scaler", "bundle_trees"]
+PRICE_SCALES = "bundle_price_scales"
+
+# Ends the names of tree inputs that are relative to a row's commodity.
+BY_COMMODITY = " by komoditas"
 
 # Upper bound on the rows one bundle may hold before it is refused; it keeps
 # the driver-side copy bounded. A fitted forest stores at most
-# trees x (2^(depth+1) - 1) nodes per commodity behind its router
-# (40 x 511 x commodities with the default fit), whatever the data size.
+# trees x (2^(depth+1) - 1) nodes (40 x 511 with the default fit) and three
+# price scales per commodity, whatever the data size.
 MAX_BUNDLE_ROWS = 1_000_000
 
 MODELS_SCHEMA = T.StructType([
@@ -84,6 +93,13 @@ TABLE_SCHEMAS = {
     "bundle_vocab": VOCAB_SCHEMA,
     "bundle_scaler": SCALER_SCHEMA,
     "bundle_trees": TREES_SCHEMA,
+    PRICE_SCALES: T.StructType([
+        T.StructField("bundle_id", T.StringType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("code", T.IntegerType()),
+        T.StructField("mean", T.DoubleType()),
+        T.StructField("scale", T.DoubleType()),
+    ]),
 }
 
 
@@ -115,6 +131,8 @@ class Bundle:
     vocab: dict[str, tuple[tuple[str, int], ...]] = field(default_factory=dict)
     scaler: tuple[tuple[str, float, float], ...] = ()
     trees: dict[int, dict[int, Node]] = field(default_factory=dict)
+    # feature -> commodity code -> (mean, scale) of its raw values
+    price_scales: dict[str, dict[int, tuple[float, float]]] = field(default_factory=dict)
 
     # ---- vocabulary -----------------------------------------------------
     def values(self, field_name: str) -> list[str]:
@@ -149,16 +167,24 @@ class Bundle:
     def scales(self) -> dict[str, float]:
         return {f: s for f, _, s in self.scaler}
 
+    def relative_terms(self, feature: str) -> tuple[list[float | None], list[float | None]]:
+        """Factors and shifts by commodity code: z * factor + shift turns the
+        feature's z-score into one within the commodity."""
+        own, mean, scale = self.price_scales[feature], self.means()[feature], self.scales()[feature]
+        known = [own.get(code) for code in range(max(own, default=-1) + 1)]
+        return ([s and scale / s[1] for s in known], [s and (mean - s[0]) / s[1] for s in known])
+
 
 def _collect_bundle_rows(spark: SparkSession, base: str, bundle_id: str) -> dict[str, list]:
-    """All rows of one bundle, from the five tables, in a single Spark job.
+    """All rows of one bundle, from its tables, in a single Spark job.
 
     Each table's rows are serialised to JSON text and unioned, so the driver
     pulls one small result from one shuffle-free job instead of running a job
     per table. At most MAX_BUNDLE_ROWS + 1 rows are ever collected.
     """
     parts = []
-    for name in BUNDLE_TABLES:
+    names = BUNDLE_TABLES + [PRICE_SCALES] * exists(spark, table_path(base, PRICE_SCALES))
+    for name in names:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name)
                 for f in TABLE_SCHEMAS[name].fields]
         parts.append(read_table(spark, base, name)
@@ -172,7 +198,7 @@ def _collect_bundle_rows(spark: SparkSession, base: str, bundle_id: str) -> dict
     if len(rows) > MAX_BUNDLE_ROWS:
         raise BundleError(f"bundle {bundle_id!r} holds more than {MAX_BUNDLE_ROWS} rows")
     # Exact duplicate rows are copies; keep one (no shuffle for that).
-    out: dict[str, list] = {name: [] for name in BUNDLE_TABLES}
+    out: dict[str, list] = {name: [] for name in TABLE_SCHEMAS}
     for t, j in sorted({(r["t"], r["j"]) for r in rows}):
         out[t].append(json.loads(j))
     return out
@@ -250,6 +276,9 @@ def load_bundle(spark: SparkSession, base: str, bundle_id: str,
             feature=r.get("feature"), threshold=r.get("threshold"),
             left=r.get("left_node"), right=r.get("right_node"),
             missing_left=bool(r.get("missing_left")), leaf=leaf)
+    price_scales: dict[str, dict[int, tuple[float, float]]] = {}
+    for r in rows[PRICE_SCALES]:
+        price_scales.setdefault(r["feature"], {})[int(r["code"])] = (float(r["mean"]), float(r["scale"]))
     trained = m.get("trained_through")
     return Bundle(
         bundle_id=bundle_id,
@@ -264,6 +293,7 @@ def load_bundle(spark: SparkSession, base: str, bundle_id: str,
         vocab={k: tuple(v) for k, v in vocab.items()},
         scaler=tuple((r["feature"], float(r["mean"]), float(r["scale"])) for r in scaler),
         trees=trees,
+        price_scales=price_scales,
     )
 
 
@@ -367,9 +397,8 @@ def describe_bundles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_bundle(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> None:
-    """Store a bundle's five tables in the layout :func:`load_bundle` reads."""
-    for name in BUNDLE_TABLES:
-        df = tables[name]
+    """Store a bundle's tables in the layout :func:`load_bundle` reads."""
+    for name, df in tables.items():
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[name].fields]
         df.select(*cols).coalesce(1).write.mode("errorifexists").parquet(table_path(path, name))
 

@@ -8,8 +8,13 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from levelcast import schema
+from levelcast.operators import ensembles, trees
 from levelcast.operators.boosting import BoostParams, fit_booster
 from levelcast.plans import history, training
 from levelcast.plans.retraining import backtest_quarter
@@ -83,30 +88,54 @@ def test_boosting_lowers_training_loss(spark, medium, tmp_path):
     assert losses.count() == 9
 
 
-def test_routed_export_scores_like_the_fitted_forest(spark, forest):
-    from pyspark.ml.classification import RandomForestClassificationModel
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
+def fitted_and_stored(spark, path, bundle_id, train):
+    """Rows whose probabilities differ between the fitted forest and its stored bundle, and all rows."""
+    bundle = load_bundle(spark, path, bundle_id)
+    model = RandomForestClassificationModel.load(f"{path}/_mllib_model")
+    rows, scales = training.relative_rows(train, bundle)
+    used = [f for f in bundle.features if f in training.MODEL_INPUTS]
+    direct = model.transform(VectorAssembler(
+        inputCols=ensembles.model_features(used), outputCol="_x").transform(rows)).select(
+        *history.PRICE_KEYS, vector_to_array("probability").alias("p"))
+    stored = history.score_history_frame(train, bundle).select(
+        *history.PRICE_KEYS, F.array(*trees.probability_columns(bundle)).alias("q"))
+    both = direct.join(stored, history.PRICE_KEYS).collect()
+    return [r for r in both if max(abs(a - b) for a, b in zip(r["p"], r["q"])) > 1e-9], both
 
-    from levelcast.operators import ensembles as ens
-    from levelcast.operators import trees
 
-    bundle = load_bundle(spark, forest["bundle"], forest["bundle_id"])
-    model = RandomForestClassificationModel.load(f"{forest['bundle']}/_mllib_model")
+def test_stored_forest_scores_like_the_fitted_one(spark, forest):
     train = spark.read.parquet(os.path.join(os.path.dirname(forest["bundle"]), "rows", "train"))
-    rows = training.encoded(train, bundle)
-    stats = ens.commodity_stats(rows)
-    used = [f for f in bundle.features if f in training.MODEL_INPUTS]
-    x = VectorAssembler(inputCols=ens.model_features(used), outputCol="_x").transform(
-        rows.withColumns(ens.relative_columns(stats)))
-    direct = model.transform(x).select(
-        *history.PRICE_KEYS, vector_to_array("probability").alias("p"))
-    exported = trees.with_probabilities(rows, bundle, lambda f: F.col("_in_" + f)).select(
-        *history.PRICE_KEYS, F.col(trees.PROBA).alias("q"))
-    both = direct.join(exported, history.PRICE_KEYS).collect()
-    assert len(both) == rows.count()
-    far = [r for r in both if max(abs(a - b) for a, b in zip(r["p"], r["q"])) > 1e-9]
-    assert len(far) <= len(both) // 100, far[:3]
+    far, both = fitted_and_stored(spark, forest["bundle"], forest["bundle_id"], train)
+    assert len(both) == train.count() and not far
+
+
+def test_a_fit_with_many_commodities_stays_small_and_scores_the_same(spark, tmp_path):
+    """The prices of 200 commodities are made up for the test."""
+    make = np.random.default_rng(3)
+    rows = []
+    for i in range(200):
+        for day in range(30):
+            lags = (1000.0 * (i + 1) * (1 + 0.1 * make.normal(size=3))).tolist()
+            level = schema.LEVELS[int(np.digitize(lags[0] / (i + 1), [950, 1050]))]
+            rows.append((f"k{i:03d}", "bali", date(2023, 1, 1 + day), 1, 1, 1 + day, 0, *lags, *[1.0] * 11, level))
+    types = ["string", "string", "date", *["int"] * 4, *["double"] * 14, "string"]
+    train = spark.createDataFrame(rows, ", ".join(map(" ".join, zip(history.TRAINING_COLUMNS, types))))
+    path = str(tmp_path / "bundle")
+    training.fit_forest_bundle(spark, train, path, "many", CUTOFF, num_trees=5, max_depth=5)
+    assert spark.read.parquet(f"{path}/bundle_trees.parquet").count() <= 5 * 63
+    far, both = fitted_and_stored(spark, path, "many", train)
+    assert len(both) == len(rows) and not far
+
+    # The Python form of the model agrees, and both take an unknown commodity's missing side.
+    bundle = load_bundle(spark, path, "many")
+    names = list(bundle.features)
+    inputs = history.history_inputs(train.limit(50), bundle).withColumn(
+        "_in_komoditas", F.when(F.col("tanggal") != "2023-01-02", F.col("_in_komoditas")))
+    scored = trees.with_probabilities(inputs, bundle, lambda f: F.col("_in_" + f)).select(
+        *(F.col("_in_" + f).cast("double") for f in names), trees.PROBA).collect()
+    matrix = np.array([r[:-1] for r in scored], "float64")
+    assert np.isnan(matrix).any()
+    assert np.allclose(trees.BundleTreeModel(bundle, names).predict_proba(matrix), [r[-1] for r in scored])
 
 
 def test_smaller_children_and_siblings_give_the_best_splits(spark):
