@@ -10,8 +10,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from levelcast.session import materialize
 
@@ -22,6 +23,24 @@ BROADCAST_BYTES = 32 << 20
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    """About how many bytes ``value`` takes, with all that it holds."""
+    if isinstance(kind, T.ArrayType):
+        if isinstance(kind.elementType, (T.NumericType, T.BooleanType, T.DatetimeType)):
+            size = F.size(value) * 8
+        else:
+            size = F.aggregate(value, F.lit(0), lambda total, x: (total + _bytes(x, kind.elementType)).cast("int"))
+        size = size + 16
+    elif isinstance(kind, T.MapType):
+        return _bytes(F.map_keys(value), T.ArrayType(kind.keyType)) + _bytes(
+            F.map_values(value), T.ArrayType(kind.valueType))
+    elif isinstance(kind, T.StructType):
+        size = sum((_bytes(value[f.name], f.dataType) for f in kind), F.lit(8))
+    else:
+        size = F.octet_length(value) + 8 if isinstance(kind, (T.StringType, T.BinaryType)) else F.lit(8)
+    return F.when(value.isNull(), F.lit(0)).otherwise(size)
+
+
 def measured(df: DataFrame) -> DataFrame:
     """Compute ``df`` once; hint a broadcast only if its measured size allows.
 
@@ -29,10 +48,7 @@ def measured(df: DataFrame) -> DataFrame:
     with it shuffle both sides.
     """
     df = materialize(df)
-    width = F.lit(16)
-    for name, kind in df.dtypes:
-        size = F.octet_length(F.col(f"`{name}`")) if kind in ("string", "binary") else F.lit(8)
-        width = width + F.coalesce(size, F.lit(0))
+    width = sum((_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema), F.lit(16))
     total = df.agg(F.sum(width.cast("long"))).first()[0] or 0
     return F.broadcast(df) if total <= BROADCAST_BYTES else df
 

@@ -60,10 +60,11 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     rows = rows.withColumn("slot", _slot(F.col("text_sha256"), rows.count()))
     possible, single = split_by_slot(rows, repeated_slots(rows))
     # ~x falls as x rises, so the largest struct has the smallest doc_id.
-    best = possible.groupBy("text_sha256").agg(
+    # Sent to the rows if small enough, so those of a large group stay where they are.
+    best = measured(possible.groupBy("text_sha256").agg(
         F.count("*").alias("group_size"),
         F.max(F.struct("chars", F.bitwise_not("doc_id").alias("doc"),
-                       F.bitwise_not("row").alias("row"))).alias("best"))
+                       F.bitwise_not("row").alias("row"))).alias("best")))
     copies = possible.join(best, "text_sha256").select(
         "doc_id", F.bitwise_not("best.doc").alias("keep_id"), "group_size",
         (F.bitwise_not("best.row") == F.col("row")).alias("kept"), "text_sha256")

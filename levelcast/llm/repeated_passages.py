@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levelcast.llm.common import measured, mix64, span_hashes, text_blocks, word_places
@@ -151,9 +151,14 @@ def _repeated_spans(docs: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("of"), pa.array(spans, pa.list_(pa.struct(
                 [("start", pa.int32()), ("end", pa.int32())])))], names=["of", "spans"])
 
-    runs = docs.join(_shared_marks(docs, size), F.col("row") == F.col("of")).select(
-        "row", "doc", "text", "marks").mapInArrow(run, "key long, check long, row long, doc long, words binary")
-    later = runs.withColumn("first", F.min("doc").over(Window.partitionBy("key", "check"))).where("doc != first")
+    runs = materialize(docs.join(_shared_marks(docs, size), F.col("row") == F.col("of")).select(
+        "row", "doc", "text", "marks").mapInArrow(run, "key long, check long, row long, doc long, words binary"))
+    # The first holder of each shared run, found by partial sums, so that a run all documents
+    # have isn't gathered in one task.
+    first = measured(runs.groupBy("key", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where(
+        "first != last").select(F.col("key").alias("of_key"), F.col("check").alias("of_check"), "first"))
+    later = runs.join(first, (F.col("key") == F.col("of_key")) & (F.col("check") == F.col("of_check"))
+                      & (F.col("doc") != F.col("first")))
     return measured(later.groupBy(F.col("row").alias("of")).agg(F.collect_list("words").alias("words")).mapInArrow(
         join, "of long, spans array<struct<start int, end int>>"))
 

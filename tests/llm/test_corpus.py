@@ -16,8 +16,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from levelcast.llm import (chat, exact_copies, mixing, near_copies, packing, repeated_passages, token_files,
-                           tokens, toxicity, vector_search, web_text)
+from levelcast.llm import (chat, common, exact_copies, mixing, near_copies, packing, repeated_passages,
+                           token_files, tokens, toxicity, vector_search, web_text)
 from levelcast.llm.components import components
 from levelcast.session import new_output_dir
 
@@ -323,3 +323,17 @@ def test_toxicity_finds_held_out_insults(spark, docs, empty):
     scores = toxicity.score_toxicity(docs, model).collect()
     assert len(scores) == docs.count() and all(0 <= r["score"] <= 1 for r in scores)
     assert toxicity.score_toxicity(empty, model).count() == 0
+
+
+def test_large_list_tables_get_no_broadcast_hint(spark, monkeypatch):
+    monkeypatch.setattr(common, "BROADCAST_BYTES", 100_000)
+
+    def hinted(column):
+        plan = common.measured(spark.range(100).select(column))._jdf.queryExecution().logical().toString()
+        return "ResolvedHint" in plan or "UnresolvedHint" in plan
+
+    few, many = F.array(F.col("id")), F.sequence(F.lit(0), F.lit(500))
+    assert hinted(few) and not hinted(many)
+    assert not hinted(F.array(F.struct(many.alias("x"))))
+    assert not hinted(F.create_map(F.lit("a"), many))
+    assert hinted(F.lit(None).cast("array<array<string>>"))
