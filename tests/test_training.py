@@ -77,6 +77,14 @@ def test_same_seed_same_rows_and_later_rows_change_nothing(spark, medium, forest
     assert trees_a.exceptAll(trees_b).count() == 0
 
 
+def test_inputs_are_compared_before_the_cutoff(spark, medium):
+    found = {r["inputs"]: r for r in training.compare_model_inputs(spark, medium).collect()}
+    assert {name: r["n_inputs"] for name, r in found.items()} == {
+        name: len(inputs) for name, inputs in training.INPUT_SETS.items()}
+    # Three equally likely levels would lose log(3).
+    assert found["prices"]["val_logloss"] == min(r["val_logloss"] for r in found.values()) < np.log(3)
+
+
 def test_boosting_lowers_training_loss(spark, medium, tmp_path):
     res = training.fit_boosted_classifier_job(spark, medium, str(tmp_path / "gb"), CUTOFF,
                                               rounds=8)
