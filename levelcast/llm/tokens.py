@@ -13,7 +13,18 @@ import numpy as np
 # that hold one are encoded in one piece.
 _ODD_SPACE = re.compile(r"[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 
-_CHUNKS = {False: re.compile(r"[^ \n]+"), True: re.compile(r"[ \n]*[^ \n]+|[ \n]+")}
+# A word made of Latin letters ends before punctuation, so "word" and "word," share an entry.
+_LATIN = r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^ \n!-&(-/:-@\[-`{-~])"
+
+# With spaces, a word takes the one space before it. Other white space stands for itself:
+# all of it at the end of a text, elsewhere all but its last character, then that.
+_CHUNKS = {
+    False: re.compile(rf"{_LATIN}|[^ \n]+"),
+    True: re.compile(rf" ?{_LATIN}| ?[^ \n]+|[ \n]+(?=[ \n][^ \n])|[ \n]+"),
+}
+
+# What parts words that are encoded together. It yields one id, which no other word holds.
+_BETWEEN = {False: " \x01 ", True: "\n"}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -55,6 +66,8 @@ class WordEncoder:
         names = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values() if not plain]
         self.odd_word = re.compile("|".join([_ODD_SPACE.pattern, *names]), re.IGNORECASE)
         self.chunks, self.limit, self.limit_bytes = _CHUNKS[spaces], limit, limit_bytes
+        self.between = _BETWEEN[spaces]
+        self.part_id = self._whole([self.between])[0][0]
         self.words = _Words()
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1 << 16, np.int64)
@@ -85,20 +98,36 @@ class WordEncoder:
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of ``words`` in a row, how many each has, and which words are odd.
+
+        Words are joined and encoded as one text, which is faster than one by one,
+        unless one of them is odd or holds what parts them.
+        """
+        text = self.between.join(words)
+        if not self.odd_word.search(text):
+            ids = np.array(self._whole([text])[0], np.uint32)
+            parts = ids == self.part_id
+            if parts.sum() == len(words) - 1:
+                sizes = np.diff(np.flatnonzero(parts), prepend=-1, append=len(ids)) - 1
+                return ids[~parts], sizes, np.zeros(len(words), bool)
+        each = self._whole(words)
+        return (np.fromiter((i for x in each for i in x), np.uint32), np.array([len(x) for x in each]),
+                np.array([bool(self.odd_word.search(w)) for w in words]))
+
     def _learn(self) -> None:
         new, self.words.new = self.words.new, []
-        for at in range(0, len(new), 20_000):
-            words = new[at:at + 20_000]
-            ids = self._whole(words)
-            flat = np.fromiter((i for x in ids for i in x), np.uint32)
-            n, stop = self.known + len(words), self.used + len(flat)
+        for at in range(0, len(new), 500):
+            words = new[at:at + 500]
+            ids, sizes, odd = self._ids_of(words)
+            n, stop = self.known + len(words), self.used + len(ids)
             if n > len(self.ends):
                 self.ends, self.odd = np.resize(self.ends, 2 * n), np.resize(self.odd, 2 * n)
             if stop > len(self.ids):
                 self.ids = np.resize(self.ids, 2 * stop)
-            self.ids[self.used:stop] = flat
-            self.ends[self.known:n] = self.used + np.cumsum([len(x) for x in ids])
-            self.odd[self.known:n] = [bool(self.odd_word.search(w)) for w in words]
+            self.ids[self.used:stop] = ids
+            self.ends[self.known:n] = self.used + np.cumsum(sizes)
+            self.odd[self.known:n] = odd
             self.used, self.known = stop, n
             self.bytes += sum(map(len, words))
 
