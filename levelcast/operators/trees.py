@@ -1,14 +1,22 @@
-"""Scoring with a tree ensemble compiled into column expressions.
-
-Each tree becomes one nested ``CASE WHEN`` that yields its leaf's margin
-array; per-class margins are summed over the trees and turned into
-probabilities by softmax (boosted margins) or by averaging (forests). The
-whole model runs inside whole-stage code generation, per row, with no
-shuffle, no join and no Python worker.
+"""Scoring with a tree ensemble by sets of leaves.
+
+Where a value lies among its feature's thresholds decides every split on that
+feature at once. So each feature has a table: per interval between thresholds,
+and for a missing value, the leaves that its splits leave open, as bits. The
+sets of all features have exactly one leaf of each tree in common, and the
+margins of these leaves are summed and turned into probabilities by softmax
+(boosted margins) or by averaging (forests).
+
+Ensembles of every size are scored by the same tables and give the same results.
+Small ones run as built-in functions, without a Python worker. From
+``NUMPY_WORDS`` words of leaves on, looking the tables up with NumPy over Arrow
+batches is faster (five times for 40 trees of depth 8).
 """
 
 from __future__ import annotations
 
+import json
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
@@ -22,36 +30,118 @@ from levelcast.sources.bundles import BY_COMMODITY, Bundle, BundleError, Node
 PROBA = "_proba"
 POSITION = "_position"
 
-# Ensembles up to this many nodes are compiled into expressions; larger ones
-# (fitted forests) would exceed the JVM's 64 KB method limit in generated
-# code, so they are evaluated by a vectorised NumPy traversal over Arrow
-# batches instead.
-EXPRESSION_NODE_LIMIT = 400
+WORD_BITS = 63      # leaves in a 64-bit word; the sign stays free
+SLOTS = 65          # rows of the margin table per word; the last is for words without an open leaf
+DEEPEST = 64
+NUMPY_WORDS = 16
+
 
+@dataclass(frozen=True)
+class LeafSets:
+    """The tables of an ensemble.
 
-def tree_expression(nodes: dict[int, Node], split_rule: str,
-                    feature: callable, root: int = 0) -> Column:
-    """Nested CASE for one tree; a NULL input follows ``missing_left``."""
+    ``thresholds`` has the sorted thresholds of each feature that is split on,
+    ``open_leaves`` a row of words for each interval between them and a last one
+    for missing values. ``margins`` has ``SLOTS`` rows for each word.
+    """
 
-    def build(node_id: int, depth: int) -> Column:
-        if depth > 64:
-            raise BundleError("tree deeper than 64 levels")
+    thresholds: dict[str, np.ndarray]
+    open_leaves: dict[str, np.ndarray]
+    margins: np.ndarray
+    less_equal: bool
+    softmax: bool
+
+    def probabilities(self, inputs: dict[str, np.ndarray], n: int) -> np.ndarray:
+        """Class probabilities of ``n`` rows; ``inputs`` holds each feature's values, NaN if missing."""
+        words = np.full((n, len(self.margins) // SLOTS), -1 if self.thresholds else 1, np.int64)
+        for name, thresholds in self.thresholds.items():
+            row = np.searchsorted(thresholds, inputs[name], "left" if self.less_equal else "right")
+            words &= self.open_leaves[name][np.where(np.isnan(inputs[name]), len(thresholds) + 1, row)]
+        places = np.where(words == 0, SLOTS - 1, np.frexp(words.astype("float64"))[1] - 1)
+        margins = np.zeros((n, self.margins.shape[1]))
+        for i in range(words.shape[1]):
+            margins += self.margins[i * SLOTS + places[:, i]]
+        if self.softmax:
+            margins = np.exp(margins - margins.max(axis=1, keepdims=True))
+        return margins / margins.sum(axis=1, keepdims=True)
+
+
+def _leaves_and_splits(nodes: dict[int, Node]) -> tuple[list[tuple], list[tuple]]:
+    """The leaves from left to right, and (node, first leaf, first leaf on the right, end) of each split."""
+    leaves, splits = [], []
+
+    def visit(node_id: int, depth: int) -> None:
+        if depth > DEEPEST:
+            raise BundleError(f"tree deeper than {DEEPEST} levels")
         node = nodes[node_id]
         if node.leaf is not None:
-            return F.array(*[F.lit(float(v)) for v in node.leaf])
-        x = feature(node.feature)
-        t = (F.lit(float(node.threshold)) if node.threshold is not None
-             else F.lit(None).cast("double"))
-        goes_left = x < t if split_rule == "lt" else x <= t
-        # A NULL input takes the missing side; otherwise the row goes left only
-        # when the comparison holds (a NULL threshold sends it right).
-        cond = F.when(x.isNull(), F.lit(bool(node.missing_left))).otherwise(
-            F.coalesce(goes_left, F.lit(False)))
-        return F.when(cond, build(node.left, depth + 1)).otherwise(build(node.right, depth + 1))
-
-    if split_rule not in ("lt", "le"):
-        raise BundleError(f"unknown split rule {split_rule!r}")
-    return build(root, 0)
+            leaves.append(node.leaf)
+            return
+        start = len(leaves)
+        visit(node.left, depth + 1)
+        middle = len(leaves)
+        visit(node.right, depth + 1)
+        splits.append((node, start, middle, len(leaves)))
+
+    visit(0, 0)
+    return leaves, splits
+
+
+def leaf_sets(bundle: Bundle) -> LeafSets:
+    """Turn the trees of ``bundle`` into tables; a NULL threshold sends every known value right."""
+    if bundle.split_rule not in ("lt", "le"):
+        raise BundleError(f"unknown split rule {bundle.split_rule!r}")
+    if bundle.combine not in ("softmax", "mean"):
+        raise BundleError(f"unknown combine rule {bundle.combine!r}")
+    trees = [_leaves_and_splits(bundle.trees[t]) for t in sorted(bundle.trees)]
+    values: dict[str, set] = {}
+    for _, splits in trees:
+        for node, *_ in splits:
+            values.setdefault(node.feature, set()).update({node.threshold} - {None})
+    thresholds = {f: np.array(sorted(values[f]), "float64") for f in sorted(values)}
+    first_words = np.cumsum([0, *(-(-len(leaves) // WORD_BITS) for leaves, _ in trees)])
+    margins = np.zeros((first_words[-1] * SLOTS, len(bundle.class_ids)))
+    every = np.zeros(first_words[-1], np.int64)
+    for (leaves, _), word in zip(trees, first_words):
+        for i, leaf in enumerate(leaves):
+            margins[(word + i // WORD_BITS) * SLOTS + i % WORD_BITS] = leaf
+            every[word + i // WORD_BITS] |= 1 << i % WORD_BITS
+    open_leaves = {f: np.tile(every, (len(t) + 2, 1)) for f, t in thresholds.items()}
+
+    def close(rows: np.ndarray, word: int, start: int, end: int) -> None:
+        for at in range(start // WORD_BITS, (end - 1) // WORD_BITS + 1):
+            low, high = max(start - at * WORD_BITS, 0), min(end - at * WORD_BITS, WORD_BITS)
+            rows[:, word + at] &= ~((1 << high) - (1 << low))
+
+    for (_, splits), word in zip(trees, first_words):
+        for node, start, middle, end in splits:
+            table, known = open_leaves[node.feature], len(thresholds[node.feature]) + 1
+            left = 0 if node.threshold is None else 1 + int(
+                np.searchsorted(thresholds[node.feature], node.threshold))
+            close(table[:left], word, middle, end)
+            close(table[left:known], word, start, middle)
+            close(table[known:], word, *((middle, end) if node.missing_left else (start, middle)))
+    return LeafSets(thresholds, open_leaves, margins, bundle.split_rule == "le", bundle.combine == "softmax")
+
+
+def _constant(values: np.ndarray, kind: str) -> Column:
+    """A literal array. The optimizer parses the text once, however long it is."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), kind)
+
+
+def _interval(x: Column, thresholds: np.ndarray, less_equal: bool) -> Column:
+    """The row of ``x`` in its feature's table, by binary search."""
+    steps = [1 << n for n in reversed(range(len(thresholds).bit_length()))]
+    if not steps:
+        return F.when(x.isNull(), F.lit(1)).otherwise(F.lit(0))
+    sorted_values = _constant(thresholds, "array<double>")
+
+    def forward(at: Column, step: Column) -> Column:
+        threshold = F.get(sorted_values, at + step - 1)
+        return F.when(threshold < x if less_equal else threshold <= x, at + step).otherwise(at)
+
+    return F.when(x.isNull(), F.lit(len(thresholds) + 1)).otherwise(
+        F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), forward))
 
 
 def with_relative_prices(df: DataFrame, bundle: Bundle, feature: callable) -> DataFrame:
@@ -68,140 +158,72 @@ def with_relative_prices(df: DataFrame, bundle: Bundle, feature: callable) -> Da
     return df.withColumns(cols) if cols else df
 
 
-def node_count(bundle: Bundle) -> int:
-    return sum(len(nodes) for nodes in bundle.trees.values())
-
-
 def with_probabilities(df: DataFrame, bundle: Bundle, feature: callable,
                        out: str = PROBA) -> DataFrame:
     """Add ``out``: one probability per class, in class_ids order.
 
-    ``feature(name)`` returns the model input column for a feature name.
-    Small ensembles are compiled into expressions; large ones go through
-    :func:`vectorised_scorer`.
+    ``feature(name)`` returns the model input column for a feature name. A NULL
+    or NaN input follows the missing side of each split.
     """
     df = with_relative_prices(df, bundle, feature)
     relative = {name + BY_COMMODITY: f"_rel_{name}" for name in bundle.price_scales}
-
-    def tree_input(name: str) -> Column:
-        return F.col(relative[name]) if name in relative else feature(name)
-
-    if node_count(bundle) > EXPRESSION_NODE_LIMIT:
-        used = sorted({n.feature for nodes in bundle.trees.values() for n in nodes.values()
-                       if n.leaf is None and n.feature is not None})
-        scorer = vectorised_scorer(bundle, used)
-        df = df.withColumn(out, scorer(*[tree_input(f).cast("double") for f in used]))
+    sets = leaf_sets(bundle)
+    inputs = {f: F.nanvl((F.col(relative[f]) if f in relative else feature(f)).cast("double"), F.lit(None))
+              for f in sets.thresholds}
+    if inputs and len(sets.margins) // SLOTS >= NUMPY_WORDS:
+        df = df.withColumn(out, _numpy_probabilities(sets)(*inputs.values()))
     else:
-        df = compiled_probabilities(df, bundle, tree_input, out)
+        df = _built_in_probabilities(df, sets, inputs, out)
     return df.drop(*relative.values())
 
 
-def compiled_probabilities(df: DataFrame, bundle: Bundle, feature: callable,
-                           out: str = PROBA) -> DataFrame:
-    """The ensemble as column expressions, split over three projections
-    (leaf arrays, class margins, probabilities) so that no tree is evaluated
-    twice."""
-    k = len(bundle.class_ids)
-    tree_ids = sorted(bundle.trees)
-    leaf_cols = {f"_leaf_{t}": tree_expression(bundle.trees[t], bundle.split_rule, feature)
-                 for t in tree_ids}
-    df = df.withColumns(leaf_cols)
-    margins = {f"_margin_{c}": reduce(add, [F.col(name)[c] for name in leaf_cols])
-               for c in range(k)}
-    df = df.withColumns(margins).drop(*leaf_cols)
+def _numpy_probabilities(sets: LeafSets):
+    @F.pandas_udf("array<double>")
+    def probabilities(*columns: pd.Series) -> pd.Series:
+        values = [c.to_numpy("float64", na_value=np.nan) for c in columns]
+        return pd.Series(list(sets.probabilities(dict(zip(sets.thresholds, values)), len(columns[0]))))
+
+    return probabilities
+
+
+def _built_in_probabilities(df: DataFrame, sets: LeafSets, inputs: dict[str, Column], out: str) -> DataFrame:
+    rows = {f"_row_{i}": _interval(x, sets.thresholds[f], sets.less_equal) for i, (f, x) in enumerate(inputs.items())}
+    df = df.withColumns(rows) if rows else df
+    words = [F.get(_constant(table, "array<array<bigint>>"), F.col(row))
+             for row, table in zip(rows, sets.open_leaves.values())]
+    # Without a split every tree is a single leaf, the first of its word.
+    common = reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x.bitwiseAND(y)), words) if words else (
+        _constant(np.ones(len(sets.margins) // SLOTS, np.int64), "array<bigint>"))
+    # A word has one bit or none: bit_count(word - 1) is the bit's place, or 64.
+    df = df.withColumn("_leaves", F.transform(common, lambda word, i: i * SLOTS + F.bit_count(word - 1)))
+
+    def margin(c: int) -> Column:
+        values = _constant(sets.margins[:, c], "array<double>")
+        return F.aggregate("_leaves", F.lit(0.0), lambda total, leaf: total + F.get(values, leaf))
+
+    k = sets.margins.shape[1]
+    df = df.withColumns({f"_margin_{c}": margin(c) for c in range(k)})
     m = [F.col(f"_margin_{c}") for c in range(k)]
-    if bundle.combine == "softmax":
+    if sets.softmax:
         top = F.greatest(*m) if k > 1 else m[0]
-        exps = [F.exp(x - top) for x in m]
-        total = reduce(add, exps)
-        proba = F.array(*[e / total for e in exps])
-    elif bundle.combine == "mean":
-        total = reduce(add, m)
-        proba = F.array(*[x / total for x in m])
-    else:
-        raise BundleError(f"unknown combine rule {bundle.combine!r}")
-    return df.withColumn(out, proba).drop(*margins)
-
-
-def _dense_trees(bundle: Bundle, used: list[str]) -> list[dict]:
-    """Each tree as dense NumPy arrays indexed by position (root first)."""
-    index = {f: i for i, f in enumerate(used)}
-    out = []
-    for t in sorted(bundle.trees):
-        nodes = bundle.trees[t]
-        ids = [0] + sorted(n for n in nodes if n != 0)
-        pos = {n: i for i, n in enumerate(ids)}
-        k = len(bundle.class_ids)
-        feat = np.full(len(ids), -1, dtype=np.int64)
-        thr = np.full(len(ids), np.nan)
-        left = np.arange(len(ids))
-        right = np.arange(len(ids))
-        miss = np.zeros(len(ids), dtype=bool)
-        leaf = np.zeros((len(ids), k))
-        for n, i in pos.items():
-            node = nodes[n]
-            if node.leaf is not None:
-                leaf[i] = node.leaf
-            else:
-                feat[i] = index[node.feature]
-                thr[i] = np.nan if node.threshold is None else node.threshold
-                left[i], right[i] = pos[node.left], pos[node.right]
-                miss[i] = node.missing_left
-        out.append({"feat": feat, "thr": thr, "left": left, "right": right,
-                    "miss": miss, "leaf": leaf})
-    return out
-
-
-def _depth(tree: dict) -> int:
-    depth, frontier = 0, [0]
-    while True:
-        nxt = [c for i in frontier if tree["feat"][i] >= 0
-               for c in (tree["left"][i], tree["right"][i])]
-        if not nxt:
-            return depth
-        depth, frontier = depth + 1, nxt
-
-
-def forest_probabilities(dense: list[dict], depths: list[int], x: np.ndarray,
-                         less_equal: bool, softmax: bool, k: int) -> np.ndarray:
-    """Class probabilities for a batch ``x`` (rows x used features; NaN is
-    missing) from dense trees."""
-    n = x.shape[0]
-    rows = np.arange(n)
-    margins = np.zeros((n, k))
-    for tree, depth in zip(dense, depths):
-        node = np.zeros(n, dtype=np.int64)
-        for _ in range(depth):
-            f = tree["feat"][node]
-            split = f >= 0
-            v = x[rows, np.where(split, f, 0)] if x.shape[1] else np.full(n, np.nan)
-            t = tree["thr"][node]
-            with np.errstate(invalid="ignore"):
-                cmp = v <= t if less_equal else v < t
-            go_left = np.where(np.isnan(v), tree["miss"][node], cmp)
-            nxt = np.where(go_left, tree["left"][node], tree["right"][node])
-            node = np.where(split, nxt, node)
-        margins += tree["leaf"][node]
-    if softmax:
-        e = np.exp(margins - margins.max(axis=1, keepdims=True))
-        return e / e.sum(axis=1, keepdims=True)
-    return margins / margins.sum(axis=1, keepdims=True)
+        df = df.withColumns({f"_margin_{c}": F.exp(x - top) for c, x in enumerate(m)})
+    total = reduce(add, m)
+    return df.withColumn(out, F.array(*[x / total for x in m])).drop(
+        *rows, "_leaves", *(f"_margin_{c}" for c in range(k)))
 
 
 class BundleTreeModel:
     """A bundle's trees behind the ``predict_proba`` / ``predict`` /
     ``classes_`` interface of common Python classifiers; the default model of
-    :func:`levelcast.operators.custom.score_with_model`."""
+    :func:`levelcast.operators.custom.score_with_model`. NaN is missing."""
 
     def __init__(self, bundle: Bundle, features: list[str]):
         self.features = list(features)
         self.classes_ = np.array(bundle.class_ids)
         self._relative = {f: [np.array([*terms, None], "float64") for terms in bundle.relative_terms(f)]
                           for f in bundle.price_scales}
-        self._dense = _dense_trees(bundle, self.features + [f + BY_COMMODITY for f in self._relative])
-        self._depths = [_depth(t) for t in self._dense]
-        self._le = bundle.split_rule == "le"
-        self._softmax = bundle.combine == "softmax"
+        self._names = self.features + [f + BY_COMMODITY for f in self._relative]
+        self._sets = leaf_sets(bundle)
 
     def _inputs(self, x: np.ndarray) -> np.ndarray:
         """``x`` with the prices relative to each row's commodity as further columns."""
@@ -215,37 +237,12 @@ class BundleTreeModel:
         return np.hstack(columns)
 
     def predict_proba(self, x: np.ndarray) -> np.ndarray:
-        return forest_probabilities(self._dense, self._depths, self._inputs(x),
-                                    self._le, self._softmax, len(self.classes_))
+        return self._sets.probabilities(dict(zip(self._names, self._inputs(x).T)), len(x))
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         return self.classes_[np.argmax(self.predict_proba(x), axis=1)]
 
 
-def vectorised_scorer(bundle: Bundle, used: list[str]):
-    """A pandas UDF (Arrow batches) returning the probability array.
-
-    Every row of a batch walks all trees together: one NumPy step per tree
-    level. NULL inputs arrive as NaN and take the missing side; a NaN
-    threshold sends the row right, as in the compiled form.
-    """
-    dense = _dense_trees(bundle, used)
-    depths = [_depth(t) for t in dense]
-    less_equal = bundle.split_rule == "le"
-    softmax = bundle.combine == "softmax"
-    if bundle.combine not in ("softmax", "mean"):
-        raise BundleError(f"unknown combine rule {bundle.combine!r}")
-
-    @F.pandas_udf("array<double>")
-    def score_batch(*cols: pd.Series) -> pd.Series:
-        x = np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in cols]) \
-            if cols else np.zeros((0, 0))
-        return pd.Series(list(forest_probabilities(dense, depths, x, less_equal, softmax,
-                                                   len(bundle.class_ids))))
-
-    return score_batch
-
-
 def argmax_position(proba: Column | str = PROBA) -> Column:
     """1-based position of the largest probability; the earliest wins ties."""
     p = F.col(proba) if isinstance(proba, str) else proba

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 
+import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -55,12 +56,11 @@ def test_probabilities_sum_to_one_and_scorers_agree(spark, fx, rows):
     _, bundle = fx
     df = request_rows(spark, rows)
     prepared = prepare_requests(df, bundle, "2024-03-15")
-    compiled = trees.compiled_probabilities(prepared, bundle, feature_getter).select(
-        "request_id", F.col(trees.PROBA).alias("a"))
     used = sorted({n.feature for t in bundle.trees.values() for n in t.values() if n.leaf is None})
-    scorer = trees.vectorised_scorer(bundle, used)
-    vec = prepared.select("request_id", scorer(*[feature_getter(f) for f in used]).alias("b"))
-    got = {r["request_id"]: r for r in compiled.join(vec, "request_id").collect()}
+    scored = trees.with_probabilities(prepared, bundle, feature_getter).select(
+        "request_id", F.col(trees.PROBA).alias("a"), *(feature_getter(f).cast("double") for f in used)).collect()
+    other = trees.BundleTreeModel(bundle, used).predict_proba(np.array([r[2:] for r in scored], "float64"))
+    got = {r["request_id"]: {"a": r["a"], "b": list(b)} for r, b in zip(scored, other)}
     assert len(got) == len(rows)
     for r in got.values():
         assert math.isclose(sum(r["a"]), 1.0, abs_tol=1e-12)

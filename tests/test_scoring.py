@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime
 import math
+import random
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +20,7 @@ from levelcast.operators.lags import with_price_lags
 from levelcast.operators.requests import feature_getter, prepare_requests
 from levelcast.plans import requests as req
 from levelcast.plans.training import fit_scaler_frame
-from levelcast.sources.bundles import BundleError, check_bundles, load_bundle
+from levelcast.sources.bundles import BundleError, Node, check_bundles, load_bundle
 from tests.fixture_bundle import request_rows, write_fixture_bundle
 
 
@@ -204,16 +207,47 @@ def test_scoring_plan_has_no_exchange_or_python(spark, bundle):
     assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_large_ensemble_scores_like_compiled_expression(spark, bundle, monkeypatch):
-    rows = [{"request_id": i, "harga_lag_1": 200.0 * i, "mode": "advanced",
-             "kurs_usdidr": 15000.0 + 100 * i, "harga_lag_7": None if i % 3 == 0 else 9000.0 + 300 * i}
-            for i in range(1, 60)]
-    compiled = scored(spark, bundle, rows)
-    monkeypatch.setattr(trees, "EXPRESSION_NODE_LIMIT", 0)
-    vectorised = scored(spark, bundle, rows)
-    for rid, r in compiled.items():
-        assert vectorised[rid]["prediksi"] == r["prediksi"]
-        assert vectorised[rid][trees.PROBA] == pytest.approx(r[trees.PROBA], abs=1e-12)
+@pytest.mark.parametrize("numpy_words", [0, 1000])
+@pytest.mark.parametrize("split_rule, combine", [("lt", "softmax"), ("le", "mean")])
+def test_trees_of_every_size_score_like_a_walk(spark, bundle, monkeypatch, split_rule, combine, numpy_words):
+    monkeypatch.setattr(trees, "NUMPY_WORDS", numpy_words)
+    pick = random.Random(5)
+
+    def grow(depth: int) -> dict:
+        """A tree with up to 2 ** depth leaves, made up for the test."""
+        nodes, todo = {}, [(0, depth)]
+        while todo:
+            n, left = todo.pop()
+            if left == 0 or n and pick.random() < 0.05:
+                nodes[n] = Node(None, None, None, None, False, (pick.random(), pick.random(), pick.random()))
+                continue
+            nodes[n] = Node(pick.choice("abc"), pick.choice([None, *range(20)]), 2 * n + 1, 2 * n + 2,
+                            pick.random() < 0.5, None)
+            todo += [(2 * n + 1, left - 1), (2 * n + 2, left - 1)]
+        return nodes
+
+    model = replace(bundle, trees={t: grow(depth) for t, depth in enumerate([0, 1, 3, 6, 8, 9])}, price_scales={},
+                    split_rule=split_rule, combine=combine, class_ids=(0, 1, 2))
+    rows = [tuple(pick.choice([None, math.nan, -1.0, 25.0, pick.uniform(0, 20), float(pick.randrange(20))]) for _ in "abc")
+            for _ in range(300)]
+
+    def walk(nodes: dict, row: dict) -> tuple:
+        node = nodes[0]
+        while node.leaf is None:
+            x, t = row[node.feature], node.threshold
+            left = node.missing_left if x is None or math.isnan(x) else t is not None and (x < t or split_rule == "le" and x == t)
+            node = nodes[node.left if left else node.right]
+        return node.leaf
+
+    scored_rows = trees.with_probabilities(spark.createDataFrame(rows, "a double, b double, c double"),
+                                           model, F.col).collect()
+    same = trees.BundleTreeModel(model, ["a", "b", "c"]).predict_proba(np.array(rows, "float64"))
+    assert len(scored_rows) == len(rows)
+    for r, other in zip(scored_rows, same):
+        margins = np.sum([walk(t, r.asDict()) for t in model.trees.values()], axis=0)
+        want = np.exp(margins) if combine == "softmax" else margins
+        assert r[trees.PROBA] == pytest.approx(want / want.sum(), abs=1e-12)
+        assert other == pytest.approx(want / want.sum(), abs=1e-12)
 
 
 def test_python_and_dataframe_bundle_checks_agree(spark, odd, small):
