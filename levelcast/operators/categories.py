@@ -2,14 +2,16 @@
 
 A bundle's vocabulary is small and fixed, so up to ``LITERAL_MAP_LIMIT``
 entries it is inlined as a literal map: the lookup is a per-row expression
-with no join and no exchange. A larger vocabulary is joined as a table.
+with no join and no exchange. A map is searched from its start, so a larger
+vocabulary becomes a sorted array for binary search.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from levelcast.functions.lookup import constant, values_before
 from levelcast.functions.text import normalize_name
 from levelcast.sources.bundles import Bundle
 
@@ -25,18 +27,14 @@ def vocab_map(bundle: Bundle, field: str) -> Column:
 
 def code_of(bundle: Bundle, field: str, normalised: Column) -> Column:
     """Vocabulary code of an already normalised name; NULL when unknown."""
-    return F.try_element_at(vocab_map(bundle, field), normalised)
-
-
-def encode_column(df: DataFrame, bundle: Bundle, field: str, normalised: str,
-                  out: str, spark: SparkSession | None = None) -> DataFrame:
-    """Add ``out`` = code of column ``normalised`` (NULL when unknown)."""
     pairs = bundle.vocab.get(field, ())
     if len(pairs) <= LITERAL_MAP_LIMIT:
-        return df.withColumn(out, code_of(bundle, field, F.col(normalised)))
-    spark = spark or df.sparkSession
-    vocab = spark.createDataFrame([(v, c) for v, c in pairs], f"_v string, {out} int")
-    return df.join(vocab, df[normalised] == vocab["_v"], "left").drop("_v")
+        return F.try_element_at(vocab_map(bundle, field), normalised)
+    # Spark compares strings by their UTF-8 bytes.
+    names, codes = zip(*sorted(pairs, key=lambda pair: pair[0].encode()))
+    names = constant(names, "array<string>")
+    place = values_before(names, len(codes), normalised) - 1
+    return F.when(F.get(names, place) == normalised, F.get(constant(codes, "array<int>"), place))
 
 
 def examples(bundle: Bundle, field: str, n: int = 12) -> Column:

@@ -15,7 +15,6 @@ batches is faster (five times for 40 trees of depth 8).
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -25,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from levelcast.functions.lookup import constant, values_before
 from levelcast.sources.bundles import BY_COMMODITY, Bundle, BundleError, Node
 
 PROBA = "_proba"
@@ -124,24 +124,10 @@ def leaf_sets(bundle: Bundle) -> LeafSets:
     return LeafSets(thresholds, open_leaves, margins, bundle.split_rule == "le", bundle.combine == "softmax")
 
 
-def _constant(values: np.ndarray, kind: str) -> Column:
-    """A literal array. The optimizer parses the text once, however long it is."""
-    return F.from_json(F.lit(json.dumps(values.tolist())), kind)
-
-
 def _interval(x: Column, thresholds: np.ndarray, less_equal: bool) -> Column:
-    """The row of ``x`` in its feature's table, by binary search."""
-    steps = [1 << n for n in reversed(range(len(thresholds).bit_length()))]
-    if not steps:
-        return F.when(x.isNull(), F.lit(1)).otherwise(F.lit(0))
-    sorted_values = _constant(thresholds, "array<double>")
-
-    def forward(at: Column, step: Column) -> Column:
-        threshold = F.get(sorted_values, at + step - 1)
-        return F.when(threshold < x if less_equal else threshold <= x, at + step).otherwise(at)
-
-    return F.when(x.isNull(), F.lit(len(thresholds) + 1)).otherwise(
-        F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), forward))
+    """The row of ``x`` in its feature's table."""
+    known = values_before(constant(thresholds.tolist(), "array<double>"), len(thresholds), x, equal=not less_equal)
+    return F.when(x.isNull(), F.lit(len(thresholds) + 1)).otherwise(known)
 
 
 def with_relative_prices(df: DataFrame, bundle: Bundle, feature: callable) -> DataFrame:
@@ -189,16 +175,16 @@ def _numpy_probabilities(sets: LeafSets):
 def _built_in_probabilities(df: DataFrame, sets: LeafSets, inputs: dict[str, Column], out: str) -> DataFrame:
     rows = {f"_row_{i}": _interval(x, sets.thresholds[f], sets.less_equal) for i, (f, x) in enumerate(inputs.items())}
     df = df.withColumns(rows) if rows else df
-    words = [F.get(_constant(table, "array<array<bigint>>"), F.col(row))
+    words = [F.get(constant(table.tolist(), "array<array<bigint>>"), F.col(row))
              for row, table in zip(rows, sets.open_leaves.values())]
     # Without a split every tree is a single leaf, the first of its word.
     common = reduce(lambda a, b: F.zip_with(a, b, lambda x, y: x.bitwiseAND(y)), words) if words else (
-        _constant(np.ones(len(sets.margins) // SLOTS, np.int64), "array<bigint>"))
+        constant([1] * (len(sets.margins) // SLOTS), "array<bigint>"))
     # A word has one bit or none: bit_count(word - 1) is the bit's place, or 64.
     df = df.withColumn("_leaves", F.transform(common, lambda word, i: i * SLOTS + F.bit_count(word - 1)))
 
     def margin(c: int) -> Column:
-        values = _constant(sets.margins[:, c], "array<double>")
+        values = constant(sets.margins[:, c].tolist(), "array<double>")
         return F.aggregate("_leaves", F.lit(0.0), lambda total, leaf: total + F.get(values, leaf))
 
     k = sets.margins.shape[1]
