@@ -8,7 +8,7 @@ bundle, fits bundles, and scores tables or streams with a predicted level
 
 Every job is a ``DataFrame -> DataFrame`` plan that Catalyst optimises; the
 small model bundle is compiled into column expressions on the driver, so
-scoring needs no shuffle and no Python worker.
+scoring needs no shuffle.
 """
 
 __all__ = ["session", "schema"]
