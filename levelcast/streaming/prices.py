@@ -41,6 +41,17 @@ def valid_trades(trades: DataFrame) -> DataFrame:
                     & (F.col("quantity_kg") > 0) & (F.col("amount_idr") > 0)))
 
 
+def changed_totals(stored: DataFrame, touched: DataFrame) -> DataFrame:
+    """Sums and counts of the ``touched`` days, from all ``stored`` trades.
+
+    The days are picked after summing. Single trades are shuffled by all their
+    columns only, so no task holds all trades of a hot day.
+    """
+    dates = F.broadcast(touched.select("tanggal").distinct())      # one row per calendar day
+    sums = valid_price_sums(stored.join(dates, "tanggal", "left_semi"), KEYS)
+    return sums.join(touched.select(*KEYS), KEYS, "left_semi").select(*KEYS, "sum_amount", "sum_quantity", "n_trades")
+
+
 def start_price_stream(spark: SparkSession, base: str, out: str,
                        source: DataFrame | None = None, max_files: int | None = None,
                        available_now: bool = True) -> list:
@@ -56,9 +67,8 @@ def start_price_stream(spark: SparkSession, base: str, out: str,
         touched = materialize(stored.where(F.col("batch_id") == batch_id).select(*KEYS, "month").distinct())
         # One entry per month, so only these months' trades are read.
         months = [r["month"] for r in touched.select("month").distinct().collect()]
-        rows = stored.where(F.col("month").isin(months)).join(touched.select(*KEYS), KEYS, "left_semi")
-        (valid_price_sums(rows, KEYS).select(*KEYS, "sum_amount", "sum_quantity", "n_trades",
-                                             F.lit(batch_id).cast("bigint").alias("batch_id"))
+        (changed_totals(stored.where(F.col("month").isin(months)), touched)
+         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("append").parquet(f"{out}/changes"))
 
     agg_writer = (valid.writeStream.foreachBatch(write_changes)

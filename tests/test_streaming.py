@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
+from datetime import date
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -112,3 +114,14 @@ def test_history_stream_equals_batch_in_any_order(spark, small, tmp_path):
     want = {tuple(r)[:3]: tuple(r)[3:] for r in history.score_price_history(spark, small).collect()}
     assert got.keys() == want.keys()
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9 for k in want)
+
+
+def test_trades_of_a_hot_day_are_spread_over_tasks(spark):
+    rows = [(i % 900, "beras", "bali", date(2023, 5, 1 + i % 2), 1.0, 2.0) for i in range(1000)]
+    stored = spark.createDataFrame(
+        rows, "trade_id long, komoditas string, provinsi string, tanggal date, quantity_kg double, amount_idr double")
+    touched = stored.where("tanggal = '2023-05-01'").select(*price_stream.KEYS).distinct()
+    totals = price_stream.changed_totals(stored, touched)
+    assert [(r["tanggal"], r["sum_amount"], r["n_trades"]) for r in totals.collect()] == [(date(2023, 5, 1), 900.0, 450)]
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert any("trade_id" in keys for keys in re.findall(r"hashpartitioning\(([^)]*)\)", plan))
