@@ -2,10 +2,10 @@
 
 Both feeds form one stream, in whatever order rows arrive. Every micro-batch
 
-1. adds its valid trades, by month of the trade day, and its readings to the stores;
+1. adds its valid trades, by month of the trade day, and its readings to the store ``out/arrived``;
 2. finds the days it changes: those of its trades, the days that have these as a
    price 1, 7 or 30 days earlier, and days on which an indicator now differs;
-3. scores these days anew from the stores, and adds them to ``out/report``.
+3. scores these days anew from the store, and adds them to ``out/report``.
 
 A day's latest entry counts. Trades and readings are told apart by their ids when they
 are read, so a resent copy changes nothing, however late it comes. For the same reason
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from levelcast.operators import indicators as ind
 from levelcast.operators import trees
@@ -40,19 +41,21 @@ def changed_indicator_days(readings: DataFrame, batch_id: int) -> tuple[DataFram
     return now, now.exceptAll(before).select("tanggal")
 
 
-def refresh_report(spark: SparkSession, out: str, bundle: Bundle, batch_id: int, schemas: dict) -> None:
+def refresh_report(spark: SparkSession, out: str, bundle: Bundle, batch_id: int, kind: StructType) -> None:
     """Score every day that batch ``batch_id`` changed, and add it to the report."""
-    stored = {name: spark.read.schema(kind).parquet(f"{out}/{name}") for name, kind in schemas.items()}
-    daily, days = changed_indicator_days(stored["readings"], batch_id)
+    rows = spark.read.schema(kind).parquet(f"{out}/arrived")
+    stored = {name: rows.where(F.col("feed") == name).select(f"{name}.*", "batch_id", "month")
+              for name in ("trade", "reading")}
+    daily, days = changed_indicator_days(stored["reading"], batch_id)
     days = materialize(days)
-    touched = materialize(stored["trades"].where(F.col("batch_id") == batch_id).select(
+    touched = materialize(stored["trade"].where(F.col("batch_id") == batch_id).select(
         "komoditas", "provinsi", F.explode(F.array(*(F.date_add("tanggal", n) for n in (0, *DEFAULT_LAGS)))).alias(
             "tanggal")).distinct())
     needed = days.union(touched.select("tanggal")).select(F.explode(F.array(*(
         month_of(F.date_sub("tanggal", n)) for n in (0, *DEFAULT_LAGS)))).alias("month")).distinct()
     # One entry per month, so only these months' trades are read.
     months = [r["month"] for r in needed.collect()]
-    sums = valid_price_sums(stored["trades"].where(F.col("month").isin(months)), PRICE_KEYS)
+    sums = valid_price_sums(stored["trade"].where(F.col("month").isin(months)), PRICE_KEYS)
     lagged = materialize(with_price_lags(sums.select(*PRICE_KEYS, (F.col("sum_amount") / F.col("sum_quantity")).alias(
         "harga"))))
     changed = lagged.join(touched, PRICE_KEYS, "left_semi").union(lagged.join(days, "tanggal", "left_semi").select(
@@ -73,16 +76,12 @@ def start_history_stream(spark: SparkSession, base: str, out: str, bundle_id: st
         ticks.select(F.struct(*READINGS).alias("reading")), allowMissingColumns=True)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        number = F.lit(batch_id).cast("long").alias("batch_id")
-        month = month_of("trade.tanggal").alias("month")
-        new = {"trades": batch.where("trade is not null").select("trade.*", number, month),
-               "readings": batch.where("reading is not null").select("reading.*", number)}
-        for name, rows in new.items():
-            writer = rows.write.mode("append")
-            (writer.partitionBy("month") if name == "trades" else writer).parquet(f"{out}/{name}")
-        refresh_report(batch.sparkSession, out, bundle, batch_id, {name: rows.schema for name, rows in new.items()})
-        batch.unpersist()
+        # One write for both feeds, so the batch is computed once and never held in memory.
+        new = batch.select("*", F.lit(batch_id).cast("long").alias("batch_id"),
+                           F.when(F.col("trade").isNotNull(), "trade").otherwise("reading").alias("feed"),
+                           month_of("trade.tanggal").alias("month"))
+        new.write.mode("append").partitionBy("feed", "month").parquet(f"{out}/arrived")
+        refresh_report(batch.sparkSession, out, bundle, batch_id, new.schema)
 
     writer = feed.writeStream.foreachBatch(add).option("checkpointLocation", f"{out}/_checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -125,3 +125,12 @@ def test_trades_of_a_hot_day_are_spread_over_tasks(spark):
     assert [(r["tanggal"], r["sum_amount"], r["n_trades"]) for r in totals.collect()] == [(date(2023, 5, 1), 900.0, 450)]
     plan = totals._jdf.queryExecution().executedPlan().toString()
     assert any("trade_id" in keys for keys in re.findall(r"hashpartitioning\(([^)]*)\)", plan))
+
+
+def test_history_stream_keeps_no_batch_in_memory(spark, small, tmp_path, monkeypatch):
+    def refuse(self, *args):
+        raise AssertionError("a batch may be larger than the memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    report = history_stream.score_history_stream(spark, small, str(tmp_path / "out"))
+    assert report.count() == history.score_price_history(spark, small).count() > 0
