@@ -80,7 +80,8 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
 def returning_memory(run: Callable) -> Callable:
     """``run``, a function over record batches, giving free memory back to the system at its end.
 
-    Python workers live on between the stages of a job, and would keep it.
+    Python workers live on between the stages of a job, and would keep it. Tasks may meet any
+    idle worker, so what an operator remembers in them should be small when its task ends.
     """
     @functools.wraps(run)
     def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levelcast.llm.common import text_blocks
+from levelcast.llm.common import returning_memory, text_blocks
 from levelcast.llm.tokens import tokenizer_path, word_encoder
 from levelcast.sources.tables import read_table
 
@@ -132,6 +132,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, spaces: bool =
     if window & window - 1:
         raise ValueError("window must be a power of two")
 
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer, spaces)
         packer = _Packer(window, TaskContext.get().partitionId() << 40)
@@ -155,6 +156,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, spaces: bool =
             rows += packer.pack(pool_tokens)
             if rows:
                 yield batch(rows)
+        encoder.shrink()
         if rows := list(packer.finish()):
             yield batch(rows)
 

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from levelcast.llm.common import text_blocks
+from levelcast.llm.common import returning_memory, text_blocks
 from levelcast.llm.tokens import tokenizer_path, word_encoder
 from levelcast.session import new_output_dir
 from levelcast.sources.tables import read_table
@@ -43,6 +43,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     repeat a doc_id are stored each, ordered by text; a null doc_id comes
     first. Other columns are ignored. ``path`` must not exist yet.
     """
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = word_encoder(tokenizer, spaces), TaskContext.get().partitionId(), 0
         for block in text_blocks(batches, limit=2 << 20):
@@ -58,6 +59,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                  pa.array(start + ends - sizes), pa.array(sizes), lists],
                 names=[c.split()[0] for c in STORED.split(", ")])
             start += int(ends[-1])
+        encoder.shrink()
 
     docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions(
         "doc_id", "text").mapInArrow(run, STORED).write.options(**FILE_OPTIONS).parquet(path)

@@ -50,7 +50,8 @@ class WordEncoder:
     Merges never cross the start of a word (with its leading space, if
     ``spaces``), so a text's ids are those of its words in a row. Each word is
     encoded once and kept. When the store holds ``limit`` words or ``limit_bytes``
-    of text, only words that were met repeatedly stay.
+    of text, only words that were met repeatedly stay. ``shrink`` leaves the most
+    used ones, so an encoder that waits for its next texts takes little memory.
 
     The name of a special token in a text becomes that token, as the library has
     it, or ordinary text with ``plain``.
@@ -75,24 +76,29 @@ class WordEncoder:
         self.uses = np.zeros(0, np.int64)
         self.used = self.known = self.bytes = 0
 
-    def _forget(self) -> None:
-        """Keep the words used more than once, or more often if they still fill half the store."""
+    def shrink(self, share: int = 4) -> None:
+        """Keep the most used words, up to one part in ``share`` of the store."""
+        if self.known > self.limit // share or self.bytes > self.limit_bytes // share:
+            self._forget(share)
+
+    def _forget(self, share: int = 2) -> None:
+        """Keep the words used more than once, or more often if they still fill that part of the store."""
         least = 2
         sizes = np.fromiter(map(len, self.words), np.int64, self.known)
         while True:
             kept = self.uses >= least
-            if kept.sum() <= self.limit // 2 and sizes[kept].sum() <= self.limit_bytes // 2:
+            if kept.sum() <= self.limit // share and sizes[kept].sum() <= self.limit_bytes // share:
                 break
             least *= 2
         starts = np.append(0, self.ends[:self.known - 1])
         lengths = (self.ends[:self.known] - starts)[kept]
         ends = np.cumsum(lengths)
         total = int(lengths.sum())
-        self.ids[:total] = self.ids[np.repeat(starts[kept] - ends + lengths, lengths) + np.arange(total)]
+        self.ids = self.ids[np.repeat(starts[kept] - ends + lengths, lengths) + np.arange(total)]
         words = _Words()
         words.update((w, i) for i, w in enumerate(itertools.compress(self.words, kept)))
         self.words, self.known, self.used, self.bytes = words, len(words), total, int(sizes[kept].sum())
-        self.ends[:self.known], self.odd[:self.known] = ends, self.odd[:len(kept)][kept]
+        self.ends, self.odd = ends, self.odd[:len(kept)][kept]
         self.uses = np.zeros(self.known, np.int64)
 
     def _whole(self, texts: list[str]) -> list[list[int]]:

@@ -99,6 +99,10 @@ class WordSimilarity:
                 for i in np.flatnonzero(near.any(1)):
                     self.known[words[at[some[i]]]] = near[i].copy()
 
+    def shrink(self) -> None:
+        """Keep the words that were met first, which most texts share."""
+        self.known = dict(itertools.islice(self.known.items(), WORDS_KEPT // 8))
+
     def documents(self, texts: list[str]) -> np.ndarray:
         """Per text the highest similarity of any of its words to each landmark."""
         if len(self.known) > WORDS_KEPT:
@@ -236,6 +240,7 @@ def with_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc"), pa.array(model.probability(near).astype(np.float64))],
                 names=["doc", "score"])
+        _SIMILARITY[key].shrink()
 
     rows = docs.select(F.struct("*").alias("doc"), "text")
     return rows.mapInArrow(run, f"doc {dict(rows.dtypes)['doc']}, score double")

@@ -22,3 +22,12 @@ def test_ids_are_those_of_the_library(name, spaces):
         block = texts[at:at + 400]
         assert [x.tolist() for x in encoder.encode(block)] == [
             e.ids for e in library.encode_batch(block, add_special_tokens=False)]
+
+
+def test_few_words_stay_when_a_task_ends():
+    encoder = WordEncoder(tokenizer_path("word_bpe_49k.json"), spaces=False, limit=1000)
+    texts = [" ".join(f"w{i}" for i in range(900)), " ".join(f"w{i % 100}" for i in range(900))]
+    before = [x.tolist() for x in encoder.encode(texts)]
+    encoder.shrink()
+    assert 100 <= len(encoder.words) <= 250
+    assert [x.tolist() for x in encoder.encode(texts)] == before
