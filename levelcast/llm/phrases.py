@@ -21,6 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,6 +103,10 @@ def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
+def _numbers(value: int, n: int) -> pa.Array:
+    return pa.array(np.full(n, value, np.int32))
+
+
 def count_words(docs: DataFrame) -> DataFrame:
     """Occurrences of each word (key, n), and of all words of a language (lang, n)."""
     @returning_memory
@@ -140,62 +145,81 @@ def word_relation(docs: DataFrame, frequent: KeyFilter) -> DataFrame:
                 [lists(_longs(keys), [0, *ends]), lists(_longs(found[new]), named),
                  lists(pa.array(words, pa.binary()).cast(pa.string()), named),
                  lists(pa.array([langs[i] for i in np.searchsorted(ends, places[first[new]], "right")], pa.string()),
-                       named)],
-                names=["keys", "new", "words", "langs"])
+                       named), _numbers(TaskContext.get().partitionId(), len(texts))],
+                names=["keys", "new", "words", "langs", "part"])
 
-    return docs.mapInArrow(run, "keys array<long>, new array<long>, words array<string>, langs array<string>")
+    return docs.mapInArrow(
+        run, "keys array<long>, new array<long>, words array<string>, langs array<string>, part int")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The keys of about ``limit`` places at a time, in whole texts, with the places where the texts end."""
+def _blocks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """The keys of about ``limit`` places at a time, in whole texts of one part of the
+    relation, with the places where the texts end and the number of the part."""
     for batch in batches:
         ends = np.cumsum(batch.column("keys").value_lengths().to_numpy())
+        parts = batch.column("part").to_numpy()
+        edges = np.append(np.flatnonzero(np.diff(parts)) + 1, len(parts))
         start = 0
         while start < len(ends):
             base = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, base + limit, "right")))
+            stop = min(stop, int(edges[np.searchsorted(edges, start, "right")]))
             keys = batch.column("keys").slice(start, stop - start).flatten().to_numpy().view(np.uint64)
-            yield keys, ends[start:stop] - base
+            yield keys, ends[start:stop] - base, int(parts[start])
             start = stop
 
 
+def _in_part(keys: np.ndarray, part: int) -> np.ndarray:
+    """Keys that stand for phrases together with a part of the relation; see ``IN_PART``."""
+    return keys ^ np.uint64(part << 1) ^ np.uint64(part << 33)
+
+
+IN_PART = "key ^ shiftleft(cast(part as long), 1) ^ shiftleft(cast(part as long), 33)"
+
+
 def count_longer(relation: DataFrame, least: int) -> DataFrame:
-    """The phrases (key, n) one word longer than those of ``relation`` that occur ``least`` times."""
+    """The phrases one word longer than those of ``relation`` that occur ``least`` times.
+
+    Returns key, n, and one ``part`` of the relation that has the phrase.
+    """
     @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, _ in _blocks(batches, 2_000_000):
+        for keys, _, part in _blocks(batches, 2_000_000):
             longer = _longer(keys)
             found, n = np.unique(longer[longer != 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([_longs(found), pa.array(n)], names=["key", "n"])
+            yield pa.RecordBatch.from_arrays([_longs(found), pa.array(n), _numbers(part, len(found))],
+                                             names=["key", "n", "part"])
 
     # Counts are summed per block above, so no phrase is hot, and rows go straight to the shuffle.
-    return relation.select("keys").mapInArrow(run, "key long, n long").repartition("key").groupBy("key").agg(
-        F.sum("n").alias("n")).where(f"n >= {least}")
+    return relation.select("keys", "part").mapInArrow(run, "key long, n long, part int").repartition("key").groupBy(
+        "key").agg(F.sum("n").alias("n"), F.max("part").alias("part")).where(f"n >= {least}")
 
 
-def longer_relation(relation: DataFrame, frequent: KeyFilter) -> DataFrame:
+def longer_relation(relation: DataFrame, frequent: KeyFilter, named: KeyFilter) -> DataFrame:
     """The relation one word longer, without the phrases that are not frequent.
 
-    With the phrases that a task meets first come the keys of their two parts:
-    ``first`` lacks the last word, ``last`` the first.
+    With the phrases that a task meets first come the keys of their two halves:
+    ``first`` lacks the last word, ``last`` the first. Each phrase is named so by the
+    part that ``named`` holds for it, and rarely by another.
     """
     @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
-        for keys, ends in _blocks(batches, 1_000_000):
+        for keys, ends, part in _blocks(batches, 1_000_000):
             longer = _longer(keys)
             longer[~frequent.has(longer)] = 0
             found, at = np.unique(longer, return_index=True)
-            new = (found != 0) & ~np.isin(found, seen, assume_unique=True)
+            new = (found != 0) & named.has(_in_part(found, part)) & ~np.isin(found, seen, assume_unique=True)
             seen, at = np.union1d(seen, found[new]), at[new]
-            parts = pa.array([0, *[len(at)] * len(ends)], pa.int32())
+            halves = pa.array([0, *[len(at)] * len(ends)], pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), _longs(longer)),
-                 *(pa.ListArray.from_arrays(parts, _longs(x)) for x in (found[new], keys[at], keys[at + 1]))],
-                names=["keys", "new", "first", "last"])
+                 *(pa.ListArray.from_arrays(halves, _longs(x)) for x in (found[new], keys[at], keys[at + 1])),
+                 _numbers(part, len(ends))],
+                names=["keys", "new", "first", "last", "part"])
 
-    return relation.select("keys").mapInArrow(
-        run, "keys array<long>, new array<long>, first array<long>, last array<long>")
+    return relation.select("keys", "part").mapInArrow(
+        run, "keys array<long>, new array<long>, first array<long>, last array<long>, part int")
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
@@ -225,7 +249,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     phrases = found
     for size in range(2, longest + 1):
         grown = materialize(count_longer(relation, least))
-        relation = longer_relation(relation, KeyFilter(grown))
+        relation = longer_relation(relation, KeyFilter(grown), KeyFilter(grown.select(F.expr(IN_PART).alias("key"))))
         if size < longest:
             relation = stored(relation, size)
             discard(spark, f"{folder}/{size - 1}")

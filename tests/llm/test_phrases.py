@@ -7,8 +7,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from levelcast.llm.phrases import collocations
+from levelcast.llm.phrases import IN_PART, KeyFilter, collocations, count_longer, longer_relation
 
 TABLE = "doc_id long, text string, lang string, key string, n string, words string, phrase string"
 
@@ -58,3 +59,11 @@ def test_phrases_equal_a_plain_count(spark, top):
 def test_no_words_give_no_phrases(spark):
     assert collocations(spark.createDataFrame([], TABLE)).count() == 0
     assert collocations(spark.createDataFrame([(1, None, None, *"abcd")], TABLE)).count() == 0
+
+
+def test_a_phrase_is_named_by_one_part_of_the_texts(spark):
+    relation = spark.createDataFrame([([5, 7], part) for part in range(40)], "keys array<long>, part int").repartition(8)
+    grown = count_longer(relation, 30)
+    found = longer_relation(relation, KeyFilter(grown), KeyFilter(grown.select(F.expr(IN_PART).alias("key"))))
+    assert [tuple(r) for r in found.select(F.explode(F.arrays_zip("first", "last")).alias("p")).select("p.*").collect()] == [
+        (5, 7)]
