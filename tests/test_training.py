@@ -193,3 +193,16 @@ def test_scaler_is_the_same_for_any_partitions(spark):
         column = np.array(values)[:, i]
         assert mean == pytest.approx(column.mean(), rel=1e-12)
         assert scale == pytest.approx(column.std() or 1.0, rel=1e-10)
+
+
+def test_a_fitted_vocabulary_and_scaler_are_stored_without_a_second_fit(spark, tmp_path):
+    """The prices are made up for the test."""
+    rows = [(f"k{i % 3}", "bali", schema.LEVELS[i % 3], *[float(i * j) for j in range(len(schema.NUMERIC_FEATURES))])
+            for i in range(30)]
+    types = [f"{f} string" for f in training.FIELDS] + [f"{f} double" for f in schema.NUMERIC_FEATURES]
+    spark.createDataFrame(rows, ", ".join(types)).write.parquet(str(tmp_path / "train"))
+    train = spark.read.parquet(str(tmp_path / "train"))
+    _, vocab, scaler = training.preliminary_bundle(spark, train, "b")
+    assert not vocab.inputFiles() and not scaler.inputFiles()
+    assert sorted(vocab.collect()) == sorted(training.fit_vocabulary_frame(train).collect())
+    assert sorted(scaler.collect()) == sorted(training.fit_scaler_frame(train).collect())
